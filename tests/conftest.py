@@ -1,0 +1,42 @@
+import os
+import sys
+import tempfile
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+
+
+@pytest.fixture(scope="session")
+def spark():
+    scratch = tempfile.mkdtemp(prefix="harvestry-tests-")
+    session = (
+        SparkSession.builder.master("local[4]")
+        .appName("harvestry-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sf001(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture
+def scratch():
+    return tempfile.mkdtemp(prefix="harvestry-case-")
