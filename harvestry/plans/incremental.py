@@ -19,6 +19,7 @@ are reused after a write are checkpointed to the shared folder first.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -67,23 +68,33 @@ def read_state(spark: SparkSession, root: str, schema: T.StructType, before: int
 
 
 def merge_state(spark: SparkSession, root: str, batch_id: int, updates: DataFrame, schema: T.StructType,
-                reduce_state: Callable[[DataFrame], DataFrame]) -> None:
-    """Commit the snapshot ``reduce_state(previous ∪ updates)`` as ``batch_id``."""
-    previous = read_state(spark, root, schema, before=batch_id)
+                reduce_state: Callable[[DataFrame], DataFrame], previous_id: int | None = -1) -> int:
+    """Commit the snapshot ``reduce_state(previous ∪ updates)`` as ``batch_id``.
+
+    ``previous_id`` names the snapshot to start from when the caller already
+    knows it (None for no snapshot); by default the commit log is read.
+    Returns ``batch_id``.
+    """
+    if previous_id == -1:
+        ids = [b for b in committed_batches(spark, root) if b < batch_id]
+        previous_id = ids[-1] if ids else None
     merged = updates.select(*schemas.names(schema))
-    if previous is not None:
-        merged = previous.unionByName(merged)
+    if previous_id is not None:
+        merged = tables.read_table(spark, _snapshot_path(root, previous_id), schema).unionByName(merged)
     tables.overwrite(reduce_state(merged).select(*schemas.names(schema)), _snapshot_path(root, batch_id))
     spark.createDataFrame([(batch_id,)], COMMIT_SCHEMA).write.mode("append").parquet(f"{root}/{COMMITS}")
+    return batch_id
 
 
-def merge_status_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
+def merge_status_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
+                       previous_id: int | None = -1) -> int:
     """Merge a batch of raw readings into the current-status state.
 
     The later timestamp wins per farm and crop, NULL losing to any time; a
     late or repeated reading leaves the stored row in place.
     """
-    merge_state(spark, root, batch_id, clean.silver_rows(batch), schemas.SILVER, rollups.latest_status)
+    return merge_state(spark, root, batch_id, clean.silver_rows(batch), schemas.SILVER, rollups.latest_status,
+                       previous_id)
 
 
 def read_status(spark: SparkSession, root: str) -> DataFrame:
@@ -104,23 +115,36 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Colum
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def stored_keys(spark: SparkSession, path: str, schema: T.StructType, partition: str, values: list,
+                key: str) -> DataFrame | None:
+    """(partition, key) pairs already stored in the given partitions, or None."""
+    stored = try_read(spark, path, schema)
+    if stored is None or not values:
+        return None
+    return stored.where(in_values(partition, values)).select(partition, key)
+
+
+def without_known(rows: DataFrame, known: DataFrame | None, partition: str, key: str) -> DataFrame:
+    if known is None:
+        return rows
+    same = rows[partition].eqNullSafe(known[partition]) & (rows[key] == known[key])
+    return rows.join(known, same, "left_anti")
+
+
 def append_once(spark: SparkSession, rows: DataFrame, path: str, key: str, partition: str,
-                schema: T.StructType) -> DataFrame:
+                schema: T.StructType, reuse: bool = True) -> DataFrame:
     """Append the rows whose ``key`` the table does not hold yet.
 
     The table is partitioned by ``partition``, a column every repeat of a
     row shares, so only the partitions the batch touches are read to find
-    keys already stored. Returns the appended rows, checkpointed so they stay
-    the same after the write.
+    keys already stored. With ``reuse`` the appended rows are checkpointed
+    and returned, so they stay the same after the write.
     """
     rows = rows.select(*schemas.names(schema)).distinct()
     values = [r[0] for r in rows.select(partition).distinct().collect()]
-    stored = try_read(spark, path, schema)
-    if stored is not None and values:
-        known = stored.where(in_values(partition, values)).select(partition, key)
-        rows = rows.join(known, (rows[partition].eqNullSafe(known[partition])) & (rows[key] == known[key]),
-                         "left_anti")
-    fresh = rows.checkpoint()
+    fresh = without_known(rows, stored_keys(spark, path, schema, partition, values, key), partition, key)
+    if reuse:
+        fresh = fresh.checkpoint()
     fresh.write.mode("append").partitionBy(partition).parquet(path)
     return fresh
 
@@ -132,32 +156,39 @@ DAILY = "daily_stats"
 def merge_daily_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
     """Fold a batch of raw readings into daily stats kept under ``root``.
 
-    New clean readings join the silver history; every group holding a
-    reading of the batch is recomputed over the whole history and replaces
-    its stored row. Groups of the touched dates that the batch does not
-    touch keep their stored row; a group missing from the store (after an
-    interrupted write) is recomputed, so a rerun repairs the table.
+    Every group holding a clean reading of the batch is recomputed over the
+    stored history plus the batch's new readings and replaces its stored
+    row; the touched dates are the only partitions read or rewritten. Groups
+    of those dates that the batch does not touch keep their stored row, and
+    a group missing from the store (after an interrupted write) is
+    recomputed, so running a batch again repairs the table. The new readings
+    join the history last; a stop before that simply repeats the batch.
     """
+    history_path, daily_path = f"{root}/{HISTORY}", f"{root}/{DAILY}"
     silver = clean.silver_rows(batch)
-    append_once(spark, silver, f"{root}/{HISTORY}", "reading_id", "date", schemas.SILVER)
     touched = silver.select(*rollups.DAILY_KEYS).distinct()
     dates = [r[0] for r in touched.select("date").distinct().collect()]
     if not dates:
         return
-    history = tables.read_table(spark, f"{root}/{HISTORY}", schemas.SILVER).where(in_values("date", dates))
-    recomputed = rollups.daily_stats(history)
-    stored = try_read(spark, f"{root}/{DAILY}", schemas.DAILY_STATS)
+    known = stored_keys(spark, history_path, schemas.SILVER, "date", dates, "reading_id")
+    fresh = without_known(silver, known, "date", "reading_id").checkpoint()
+    history = try_read(spark, history_path, schemas.SILVER)
+    rows = fresh if history is None else history.where(in_values("date", dates)).unionByName(fresh)
+    recomputed = rollups.daily_stats(rows)
+    stored = try_read(spark, daily_path, schemas.DAILY_STATS)
     if stored is None:
         part = recomputed
     else:
         stored_part = stored.where(in_values("date", dates))
         keep = stored_part.join(touched, _null_safe_keys(stored_part, touched, rollups.DAILY_KEYS), "left_anti")
         kept_keys = keep.select(*rollups.DAILY_KEYS)
-        fresh = recomputed.join(kept_keys, _null_safe_keys(recomputed, kept_keys, rollups.DAILY_KEYS), "left_anti")
-        part = keep.unionByName(fresh)
+        fresh_groups = recomputed.join(kept_keys, _null_safe_keys(recomputed, kept_keys, rollups.DAILY_KEYS),
+                                       "left_anti")
+        part = keep.unionByName(fresh_groups)
     snapshot = part.checkpoint()
     (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(f"{root}/{DAILY}"))
+     .partitionBy("date").parquet(daily_path))
+    fresh.write.mode("append").partitionBy("date").parquet(history_path)
 
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -171,19 +202,26 @@ def sent_days(readings: DataFrame) -> list:
 
 
 def day_batches(readings: DataFrame):
-    """(batch id, rows) for each UTC delivery day, in day order."""
+    """(batch id, rows) for each UTC delivery day, in day order.
+
+    Each batch is a half-open ``sent_at`` range, which reaches the Parquet
+    scan, so a batch reads only the row groups of its own day.
+    """
     for day in sent_days(readings):
+        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
         batch_id = day.year * 10_000 + day.month * 100 + day.day
-        yield batch_id, readings.where(utc_date("sent_at") == F.lit(day))
+        in_day = (F.col("sent_at") >= F.lit(start)) & (F.col("sent_at") < F.lit(start + timedelta(days=1)))
+        yield batch_id, readings.where(in_day)
 
 
 def status_upsert(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
     """Merge each delivery day into the status state, resuming after the last
     committed day; returns the status after the last batch."""
-    done = set(committed_batches(spark, root))
+    done = committed_batches(spark, root)
+    last = done[-1] if done else None
     for batch_id, batch in day_batches(readings):
         if batch_id not in done:
-            merge_status_batch(spark, batch, root, batch_id)
+            last = merge_status_batch(spark, batch, root, batch_id, previous_id=last)
     return read_status(spark, root)
 
 
