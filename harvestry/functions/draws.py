@@ -26,3 +26,18 @@ def uniform(seed: int, name: str, *keys: Column | str) -> Column:
 def symmetric(seed: int, name: str, half_width: float, *keys: Column | str) -> Column:
     """A draw in [-half_width, half_width)."""
     return uniform(seed, name, *keys) * F.lit(2.0 * half_width) - F.lit(half_width)
+
+
+def fast_uniform(seed: int, name: str, *keys: Column | str) -> Column:
+    """A draw in [0, 1) from the top 32 bits of ``xxhash64(seed, name, keys)``.
+
+    It hashes the key columns' binary values directly, with no text
+    rendering, so it is far cheaper than ``uniform``; use it where no other
+    engine needs to reproduce the draw.
+    """
+    cols = [F.lit(seed), F.lit(name)] + [F.col(k) if isinstance(k, str) else k for k in keys]
+    return F.shiftrightunsigned(F.xxhash64(*cols), 32) / F.lit(TWO_POW_32)
+
+
+def fast_symmetric(seed: int, name: str, half_width: float, *keys: Column | str) -> Column:
+    return fast_uniform(seed, name, *keys) * F.lit(2.0 * half_width) - F.lit(half_width)

@@ -83,15 +83,18 @@ def reading_quarantine(readings: DataFrame) -> DataFrame:
     return dedupe_readings(rejected).select(*schemas.names(schemas.QUARANTINE))
 
 
-def geotag(rows: DataFrame, keys: list[str], seed: int = SEED,
-           centre: tuple[float, float] = CENTRE, spread: float = SPREAD) -> DataFrame:
+def geotag(rows: DataFrame, keys: list, seed: int = SEED, centre: tuple[float, float] = CENTRE,
+           spread: float = SPREAD, portable: bool = True) -> DataFrame:
     """Scatter each row within +-spread degrees of the centre.
 
     Latitude and longitude come from independent hashed draws keyed on
     ``keys``, so a reading keeps its position whenever it is recomputed.
+    ``portable`` draws use md5, which other engines reproduce; otherwise the
+    cheaper xxhash64 draw is used.
     """
-    lat = F.lit(centre[0]) + draws.symmetric(seed, "lat", spread, *keys)
-    lon = F.lit(centre[1]) + draws.symmetric(seed, "lon", spread, *keys)
+    draw = draws.symmetric if portable else draws.fast_symmetric
+    lat = F.lit(centre[0]) + draw(seed, "lat", spread, *keys)
+    lon = F.lit(centre[1]) + draw(seed, "lon", spread, *keys)
     return rows.withColumn("lat", lat).withColumn("lon", lon)
 
 
@@ -109,6 +112,5 @@ def silver_from_keyless(bronze: DataFrame, region: str = REGION, seed: int = SEE
     own farm, time and measures; identical rows share a position.
     """
     refined = refine(bronze, region)
-    key = [F.col(c) for c in ("farm_id", "timestamp", "label", "n", "p", "k",
-                               "temperature", "humidity", "ph", "rainfall")]
-    return geotag(refined, key, seed).select(*schemas.names(schemas.SILVER_FROM_SAMPLES))
+    key = ["farm_id", "timestamp", "label", "n", "p", "k", "temperature", "humidity", "ph", "rainfall"]
+    return geotag(refined, key, seed, portable=False).select(*schemas.names(schemas.SILVER_FROM_SAMPLES))

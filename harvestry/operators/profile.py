@@ -92,41 +92,63 @@ def _render(column: str, data_type: T.DataType):
     return F.col(column).cast("string")
 
 
+def _distinct_counts(name: str, df: DataFrame) -> DataFrame:
+    """Distinct non-NULL values per column: one single-column aggregation per
+    column, unioned into one plan. Each reads only its own column, and
+    partial aggregation leaves one row per value and task before the
+    shuffle; NaN values group together."""
+    parts = [
+        df.where(F.col(f.name).isNotNull()).select(f.name).distinct()
+        .agg(F.count(F.lit(1)).alias("distinct_values"))
+        .select(F.lit(f.name).alias("column_name"), "distinct_values")
+        for f in df.schema.fields
+    ]
+    return reduce(DataFrame.unionByName, parts).withColumn("table_name", F.lit(name))
+
+
+def _column_stats(name: str, df: DataFrame) -> DataFrame:
+    """Rows, NULLs, NaN and range of every column in one aggregation pass."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        is_float = isinstance(field.dataType, (T.DoubleType, T.FloatType))
+        ranged = without_nan(c) if is_float else c
+        aggs += [
+            F.count_if(c.isNull()).alias(f"{field.name}__nulls"),
+            (F.count_if(F.isnan(c)) if is_float else F.lit(0).cast("bigint")).alias(f"{field.name}__nans"),
+            F.min(ranged).alias(f"{field.name}__min"),
+            F.max(ranged).alias(f"{field.name}__max"),
+        ]
+    rows = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.col(f"{field.name}__nulls").cast("bigint").alias("nulls"),
+            F.col(f"{field.name}__nans").cast("bigint").alias("nans"),
+            _render(f"{field.name}__min", field.dataType).alias("min_value"),
+            _render(f"{field.name}__max", field.dataType).alias("max_value"),
+        )
+        for field in df.schema.fields
+    ]
+    wide = df.agg(*aggs)
+    return wide.select(F.col("_rows").alias("row_count"), F.explode(F.array(*rows)).alias("c")).select(
+        F.lit(name).alias("table_name"), "row_count", "c.*")
+
+
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, NaN, distinct values and range of every column.
 
-    One aggregation pass per table; all NaN count as one distinct value, and
-    the range leaves NaN out.
+    All NaN count as one distinct value, strings compare exactly, and the
+    range leaves NaN out.
     """
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for field in df.schema.fields:
-            c = F.col(field.name)
-            is_float = isinstance(field.dataType, (T.DoubleType, T.FloatType))
-            ranged = without_nan(c) if is_float else c
-            aggs += [
-                F.sum(F.when(c.isNull(), 1).otherwise(0)).alias(f"{field.name}__nulls"),
-                (F.sum(F.when(F.isnan(c), 1).otherwise(0)) if is_float else F.lit(0)).alias(f"{field.name}__nans"),
-                F.count_distinct(c).alias(f"{field.name}__distinct"),
-                F.min(ranged).alias(f"{field.name}__min"),
-                F.max(ranged).alias(f"{field.name}__max"),
-            ]
-        wide = df.agg(*aggs)
-        rows = [
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.col(f"{field.name}__nulls").cast("bigint").alias("nulls"),
-                F.col(f"{field.name}__nans").cast("bigint").alias("nans"),
-                F.col(f"{field.name}__distinct").cast("bigint").alias("distinct_values"),
-                _render(f"{field.name}__min", field.dataType).alias("min_value"),
-                _render(f"{field.name}__max", field.dataType).alias("max_value"),
-            )
-            for field in df.schema.fields
-        ]
-        long = wide.select(F.col("_rows").alias("row_count"), F.explode(F.array(*rows)).alias("c"))
-        parts.append(long.select(F.lit(name).alias("table_name"), "c.column_name", "row_count",
-                                 "c.nulls", "c.nans", "c.distinct_values", "c.min_value", "c.max_value"))
+        stats = _column_stats(name, df)
+        distinct = _distinct_counts(name, df)
+        joined = stats.join(distinct, ["table_name", "column_name"], "left")
+        parts.append(joined.select(
+            "table_name", "column_name", "row_count", "nulls", "nans",
+            F.coalesce(F.col("distinct_values"), F.lit(0).cast("bigint")).alias("distinct_values"),
+            "min_value", "max_value"))
     return reduce(DataFrame.unionByName, parts)
 
 
