@@ -324,3 +324,19 @@ SELECT 'dashboard_summary' AS table_name, count(*) AS row_count FROM spine_figur
 UNION ALL SELECT 'nutrient_series', count(*) FROM selection
 UNION ALL SELECT 'ph_series', count(*) FROM selection
 UNION ALL SELECT 'map_points', count(*) FROM selection"""
+
+LAYER_REPORT_SQL = "WITH " + LATEST_STATUS_CTE + """,
+layers AS (
+  SELECT 'bronze' AS layer, label FROM farm_readings
+  UNION ALL SELECT 'silver', label FROM silver
+  UNION ALL SELECT 'gold', label FROM latest_status
+),
+counts AS (SELECT layer, label, count(*) AS label_rows FROM layers GROUP BY layer, label),
+ranked AS (
+  SELECT layer, label, label_rows,
+    CAST(row_number() OVER (PARTITION BY layer ORDER BY label_rows DESC, label ASC NULLS FIRST) AS INTEGER) AS rank
+  FROM counts
+),
+totals AS (SELECT layer, count(*) AS row_count FROM layers GROUP BY layer)
+SELECT t.layer, 'ok' AS status, t.row_count, r.rank, r.label, r.label_rows
+FROM totals t JOIN ranked r ON r.layer = t.layer WHERE r.rank <= 20"""

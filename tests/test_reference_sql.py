@@ -58,6 +58,7 @@ CASES = {
     "stream_current_status": (jobs.stream_current_status, R.LATEST_STATUS_SQL),
     "stream_daily_stats": (jobs.stream_daily_stats, R.DAILY_STATS_SQL),
     "stream_weather_latest": (jobs.stream_weather_latest, R.STREAM_WEATHER_LATEST_SQL),
+    "layer_report": (jobs.layer_report, R.LAYER_REPORT_SQL),
 }
 
 
