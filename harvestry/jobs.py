@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestry import schemas, workspace
+from harvestry.functions.time import DEFAULT_AS_OF
 from harvestry.operators import clean, dashboard, expand, profile, rollups
 from harvestry.operators import advisory as advice
 from harvestry.operators import weather as wx
@@ -155,6 +156,16 @@ def daily_stats_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.daily_stats_late_merge(spark, readings(spark, data_dir), root)
 
 
+def historical_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20-day temperature and pH means per farm and crop, ending at as_of."""
+    return rollups.historical_averages(daily(spark, data_dir), DEFAULT_AS_OF)
+
+
+def status_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each farm and crop has been silent at as_of."""
+    return rollups.status_staleness(status(spark, data_dir), DEFAULT_AS_OF)
+
+
 # Profiles
 
 

@@ -340,3 +340,13 @@ ranked AS (
 totals AS (SELECT layer, count(*) AS row_count FROM layers GROUP BY layer)
 SELECT t.layer, 'ok' AS status, t.row_count, r.rank, r.label, r.label_rows
 FROM totals t JOIN ranked r ON r.layer = t.layer WHERE r.rank <= 20"""
+
+HISTORICAL_AVERAGES_SQL = "WITH " + DAILY_STATS_CTE + """
+SELECT farm_id, label, count(*) AS days, avg(CASE WHEN NOT isnan(avg_temp) THEN avg_temp END) AS avg_temp,
+  avg(CASE WHEN NOT isnan(avg_ph) THEN avg_ph END) AS avg_ph
+FROM daily_stats WHERE date BETWEEN DATE '2026-04-06' AND DATE '2026-04-25' GROUP BY farm_id, label"""
+
+STATUS_STALENESS_SQL = "WITH " + LATEST_STATUS_CTE + """
+SELECT farm_id, label, "timestamp", hours_since, hours_since IS NULL OR hours_since > 48 AS stale FROM (
+  SELECT *, (epoch_us(TIMESTAMPTZ '2026-04-25 12:00:00+00') - epoch_us("timestamp")) / 3600000000.0 AS hours_since
+  FROM latest_status)"""

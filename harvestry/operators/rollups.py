@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestry import schemas
+from harvestry.functions.text import without_nan
+from harvestry.functions.time import instant, utc_today
 
 DAILY_KEYS = ["farm_id", "region", "label", "date"]
 STATUS_KEYS = ["farm_id", "label"]
@@ -60,3 +64,30 @@ def latest_status(silver: DataFrame) -> DataFrame:
         tie_break = ("temperature", "humidity", "ph", "n", "p", "k", "rainfall", "lat", "lon")
         columns = schemas.names(schemas.SILVER_FROM_SAMPLES)
     return latest_per_key(silver, STATUS_KEYS, "timestamp", tie_break).select(*columns)
+
+
+HISTORY_DAYS = 20
+STALE_AFTER_HOURS = 48.0
+
+
+def historical_averages(daily: DataFrame, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
+    """Per farm and crop, the means of the daily mean temperature and pH over
+    the ``days`` days ending on as_of's UTC date, each day weighing the same;
+    NaN days are left out. The date range reaches the scan of stored daily
+    stats, and the aggregation is partial before the shuffle."""
+    today = utc_today(as_of)
+    window = daily.where(F.col("date").between(F.lit(today - timedelta(days=days - 1)), F.lit(today)))
+    return window.groupBy("farm_id", "label").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(without_nan("avg_temp")).alias("avg_temp"),
+        F.avg(without_nan("avg_ph")).alias("avg_ph"),
+    )
+
+
+def status_staleness(status: DataFrame, as_of: datetime, stale_after_hours: float = STALE_AFTER_HOURS) -> DataFrame:
+    """Hours between each farm and crop's newest reading and as_of, and
+    whether that exceeds ``stale_after_hours`` (a missing time is stale)."""
+    at = int(instant(as_of).timestamp() * 1_000_000)
+    hours = (F.lit(at) - F.unix_micros("timestamp")) / F.lit(3_600_000_000.0)
+    return status.select("farm_id", "label", "timestamp", hours.alias("hours_since"),
+                         (hours.isNull() | (hours > F.lit(stale_after_hours))).alias("stale"))

@@ -59,6 +59,8 @@ CASES = {
     "stream_daily_stats": (jobs.stream_daily_stats, R.DAILY_STATS_SQL),
     "stream_weather_latest": (jobs.stream_weather_latest, R.STREAM_WEATHER_LATEST_SQL),
     "layer_report": (jobs.layer_report, R.LAYER_REPORT_SQL),
+    "historical_averages": (jobs.historical_averages, R.HISTORICAL_AVERAGES_SQL),
+    "status_staleness": (jobs.status_staleness, R.STATUS_STALENESS_SQL),
 }
 
 
