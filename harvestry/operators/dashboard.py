@@ -48,6 +48,13 @@ def selection_rows(daily: DataFrame) -> DataFrame:
     return dated.select(F.explode(options).alias("crop"), *daily.columns).where(F.col("crop").isNotNull())
 
 
+def select_day_crop(daily: DataFrame, day, crop: str = ALL) -> DataFrame:
+    """The daily-stats rows of one date, and of one crop unless ``crop`` is
+    'All'; both filters reach the scan of stored daily stats."""
+    chosen = daily.where(F.col("date") == F.lit(day))
+    return chosen if crop == ALL else chosen.where(F.col("label") == F.lit(crop))
+
+
 def day_crop_selection(daily: DataFrame) -> DataFrame:
     return selection_rows(daily).select("crop", *schemas.names(schemas.DAILY_STATS))
 

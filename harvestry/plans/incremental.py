@@ -156,25 +156,24 @@ DAILY = "daily_stats"
 def merge_daily_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
     """Fold a batch of raw readings into daily stats kept under ``root``.
 
-    Every group holding a clean reading of the batch is recomputed over the
-    stored history plus the batch's new readings and replaces its stored
-    row; the touched dates are the only partitions read or rewritten. Groups
-    of those dates that the batch does not touch keep their stored row, and
-    a group missing from the store (after an interrupted write) is
-    recomputed, so running a batch again repairs the table. The new readings
-    join the history last; a stop before that simply repeats the batch.
+    The batch's new clean readings join the silver history first. Then every
+    group holding a clean reading of the batch is recomputed over the
+    history and replaces its stored row; the touched dates are the only
+    partitions read or rewritten. Groups of those dates that the batch does
+    not touch keep their stored row, and a group missing from the store
+    (after an interrupted write) is recomputed. The touched groups come from
+    the batch itself, not from what was new, so running a batch again, after
+    a stop at any point, leaves the same table.
     """
     history_path, daily_path = f"{root}/{HISTORY}", f"{root}/{DAILY}"
     silver = clean.silver_rows(batch)
+    append_once(spark, silver, history_path, "reading_id", "date", schemas.SILVER, reuse=False)
     touched = silver.select(*rollups.DAILY_KEYS).distinct()
     dates = [r[0] for r in touched.select("date").distinct().collect()]
     if not dates:
         return
-    known = stored_keys(spark, history_path, schemas.SILVER, "date", dates, "reading_id")
-    fresh = without_known(silver, known, "date", "reading_id").checkpoint()
-    history = try_read(spark, history_path, schemas.SILVER)
-    rows = fresh if history is None else history.where(in_values("date", dates)).unionByName(fresh)
-    recomputed = rollups.daily_stats(rows)
+    history = tables.read_table(spark, history_path, schemas.SILVER).where(in_values("date", dates))
+    recomputed = rollups.daily_stats(history)
     stored = try_read(spark, daily_path, schemas.DAILY_STATS)
     if stored is None:
         part = recomputed
@@ -188,7 +187,6 @@ def merge_daily_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
     snapshot = part.checkpoint()
     (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(daily_path))
-    fresh.write.mode("append").partitionBy("date").parquet(history_path)
 
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -39,20 +39,26 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def read_samples(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw sample file with its declared schema, checked first, and a
-    ``sample_key`` naming each row's file and position."""
+    ``sample_key`` naming each row's file and position.
+
+    Parquet rows are named by file and row index. A CSV sample file (with a
+    header) has no row index, so its rows are numbered in read order, which
+    holds as long as the file's splits stay the same.
+    """
+    if fmt == "csv":
+        raw = tables.read_csv(spark, path, schemas.SAMPLES)
+        keyed = raw.withColumn("sample_key", F.monotonically_increasing_id().cast("string"))
+        return keyed.select(*schemas.names(schemas.SAMPLES), "sample_key")
     stored = spark.read.format(fmt).load(path)
     tables.check_schema(stored.schema, schemas.SAMPLES)
     raw = spark.read.format(fmt).schema(schemas.SAMPLES).load(path)
-    if fmt == "parquet":
-        return expand.sample_identity(raw).select(*schemas.names(schemas.SAMPLES), "sample_key")
-    keyed = raw.withColumn("sample_key", F.monotonically_increasing_id().cast("string"))
-    return keyed.select(*schemas.names(schemas.SAMPLES), "sample_key")
+    return expand.sample_identity(raw).select(*schemas.names(schemas.SAMPLES), "sample_key")
 
 
 def bronze_ingest(spark: SparkSession, samples_path: str, bronze_path: str, copies: int = expand.COPIES,
-                  as_of: datetime = DEFAULT_AS_OF, seed: int = expand.SEED) -> int:
+                  as_of: datetime = DEFAULT_AS_OF, seed: int = expand.SEED, fmt: str = "parquet") -> int:
     """Write the bronze history, laid out by label; returns the rows written."""
-    samples = read_samples(spark, samples_path)
+    samples = read_samples(spark, samples_path, fmt)
     bronze = expand.bronze_rows(samples, copies, as_of, seed)
     return write_counted(bronze, bronze_path, by_value="label")
 

@@ -57,6 +57,23 @@ def read_checked(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return spark.read.format(fmt).schema(schema).load(path).select(*[f.name for f in schema.fields])
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A CSV file or folder with a header row.
+
+    With a declared schema the header is checked against it and no
+    inference pass runs; without one, types are inferred, which reads the
+    file an extra time.
+    """
+    reader = spark.read.option("header", "true")
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    header = reader.option("inferSchema", "false").csv(path).columns
+    missing = [f.name for f in schema.fields if f.name not in header]
+    if missing:
+        raise SchemaMismatch(f"column {missing[0]} is missing")
+    return reader.option("enforceSchema", "false").schema(schema).csv(path).select(*[f.name for f in schema.fields])
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a table with its declared schema, columns in declared order."""
     return spark.read.format(fmt).schema(schema).load(path).select(*[f.name for f in schema.fields])

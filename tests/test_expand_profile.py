@@ -201,3 +201,28 @@ def test_overwrite_replaces_every_partition(spark, sf001, scratch):
     back = refresh.read_silver(spark, target)
     assert back.select("region").distinct().collect()[0][0] == "India"
     assert back.exceptAll(silver).count() == 0 and silver.exceptAll(back).count() == 0
+
+
+def test_csv_samples_with_header(spark, sf001, scratch):
+    samples = jobs.load(spark, sf001, "crop_samples")
+    samples.coalesce(1).write.option("header", "true").csv(f"{scratch}/samples_csv")
+    back = tables.read_csv(spark, f"{scratch}/samples_csv", schemas.SAMPLES)
+    assert back.schema == schemas.SAMPLES and back.count() == samples.count()
+    inferred = tables.read_csv(spark, f"{scratch}/samples_csv")
+    assert inferred.columns == back.columns
+    written = refresh.bronze_ingest(spark, f"{scratch}/samples_csv", f"{scratch}/bronze", copies=3, fmt="csv")
+    assert written == 3 * samples.count()
+    samples.drop("ph").coalesce(1).write.option("header", "true").csv(f"{scratch}/short_csv")
+    with pytest.raises(tables.SchemaMismatch, match="ph"):
+        tables.read_csv(spark, f"{scratch}/short_csv", schemas.SAMPLES)
+
+
+def test_single_selection_matches_the_all_selections_table(spark, sf001):
+    import datetime
+
+    daily = jobs.daily(spark, sf001)
+    day = datetime.date(2026, 4, 20)
+    for crop in ("All", "lentil"):
+        one = dashboard.select_day_crop(daily, day, crop)
+        many = dashboard.day_crop_selection(daily).where((F.col("date") == day) & (F.col("crop") == crop)).drop("crop")
+        assert one.count() == many.count() > 0 and one.exceptAll(many).count() == 0
