@@ -166,12 +166,13 @@ def merge_daily_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
     a stop at any point, leaves the same table.
     """
     history_path, daily_path = f"{root}/{HISTORY}", f"{root}/{DAILY}"
-    silver = clean.silver_rows(batch)
-    append_once(spark, silver, history_path, "reading_id", "date", schemas.SILVER, reuse=False)
-    touched = silver.select(*rollups.DAILY_KEYS).distinct()
-    dates = [r[0] for r in touched.select("date").distinct().collect()]
+    silver = clean.silver_rows(batch).checkpoint()
+    dates = [r[0] for r in silver.select("date").distinct().collect()]
     if not dates:
         return
+    known = stored_keys(spark, history_path, schemas.SILVER, "date", dates, "reading_id")
+    without_known(silver, known, "date", "reading_id").write.mode("append").partitionBy("date").parquet(history_path)
+    touched = silver.select(*rollups.DAILY_KEYS).distinct()
     history = tables.read_table(spark, history_path, schemas.SILVER).where(in_values("date", dates))
     recomputed = rollups.daily_stats(history)
     stored = try_read(spark, daily_path, schemas.DAILY_STATS)

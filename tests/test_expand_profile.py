@@ -4,7 +4,6 @@ round trips, including the untidy odd tables."""
 import math
 import os
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,18 +56,6 @@ def test_bronze_noise_bounds_and_times(spark, sf001, scratch):
     assert back.columns == schemas.names(schemas.BRONZE_FROM_SAMPLES) and back.count() == written
 
 
-def _brute_profile(pdf):
-    out = {}
-    for column in pdf.columns:
-        values = pdf[column]
-        non_null = [v for v in values if v is not None and not (isinstance(v, float) and math.isnan(v))]
-        nans = sum(1 for v in values if isinstance(v, float) and math.isnan(v))
-        nulls = sum(1 for v in values if v is None or (v is pd.NaT))
-        distinct = len(set(non_null)) + (1 if nans else 0)
-        out[column] = (nulls, nans, distinct)
-    return out
-
-
 def test_column_profile_matches_brute_force(spark, odd):
     stored = {name: jobs.load(spark, odd, name) for name in ("crop_samples", "advice_requests")}
     got = {(r.table_name, r.column_name): r for r in profile.column_profile(stored).collect()}
