@@ -54,3 +54,15 @@ def shortest_decimal_text(c: Column | str) -> Column:
     picked = F.coalesce(*candidates)
     trimmed = F.regexp_replace(F.regexp_replace(picked, r"(\.\d*?)0+$", "$1"), r"\.$", "")
     return F.when(c.isNotNull() & ~F.isnan(c), trimmed)
+
+
+def stable_round(c: Column | str, places: int = 6) -> Column:
+    """Round half up to ``places`` decimals through decimal(28, 12).
+
+    Going through twelve decimals first absorbs differences in the last bits
+    of a double (sums added in another order), so equal means round the same
+    way in every engine. NaN stays NaN; infinities become NULL.
+    """
+    c = col(c)
+    rounded = F.round(c.try_cast("decimal(28,12)"), places).cast("double")
+    return F.when(F.isnan(c), c).otherwise(rounded)

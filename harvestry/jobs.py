@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestry import schemas, workspace
+from harvestry.functions.text import stable_round
 from harvestry.functions.time import DEFAULT_AS_OF
 from harvestry.operators import clean, dashboard, expand, profile, rollups
 from harvestry.operators import advisory as advice
@@ -27,6 +28,17 @@ INPUTS = {
 }
 
 
+# Means are reported to six decimal places: engines add in different orders,
+# and six places make the reported value independent of that order.
+MEAN_PLACES = 6
+DAILY_MEANS = ("avg_temp", "avg_humidity", "avg_ph", "avg_n", "avg_p", "avg_k")
+
+
+def report_means(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with the named mean columns rounded to six decimal places."""
+    return df.withColumns({c: stable_round(c, MEAN_PLACES) for c in columns})
+
+
 def path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
@@ -128,7 +140,7 @@ def silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily(spark, data_dir)
+    return report_means(daily(spark, data_dir), *DAILY_MEANS)
 
 
 def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,12 +165,12 @@ def status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_stats_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     root = workspace.run_folder(spark, "daily_stats_late_merge")
-    return incremental.daily_stats_late_merge(spark, readings(spark, data_dir), root)
+    return report_means(incremental.daily_stats_late_merge(spark, readings(spark, data_dir), root), *DAILY_MEANS)
 
 
 def historical_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-day temperature and pH means per farm and crop, ending at as_of."""
-    return rollups.historical_averages(daily(spark, data_dir), DEFAULT_AS_OF)
+    return report_means(rollups.historical_averages(daily(spark, data_dir), DEFAULT_AS_OF), "avg_temp", "avg_ph")
 
 
 def status_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +262,7 @@ def crop_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_crop_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.day_crop_selection(daily(spark, data_dir))
+    return report_means(dashboard.day_crop_selection(daily(spark, data_dir)), *DAILY_MEANS)
 
 
 def view_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,19 +270,19 @@ def view_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centroid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.centroid(daily(spark, data_dir))
+    return report_means(dashboard.centroid(daily(spark, data_dir)), "lat", "lon")
 
 
 def historical_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.historical_weather(daily(spark, data_dir))
+    return report_means(dashboard.historical_weather(daily(spark, data_dir)), "temperature", "humidity")
 
 
 def nutrient_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.nutrient_series(daily(spark, data_dir))
+    return report_means(dashboard.nutrient_series(daily(spark, data_dir)), "avg_n", "avg_p", "avg_k")
 
 
 def ph_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.ph_series(daily(spark, data_dir))
+    return report_means(dashboard.ph_series(daily(spark, data_dir)), "avg_ph")
 
 
 def crop_color(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +294,7 @@ def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.regional_summary(daily(spark, data_dir), replies(spark, data_dir))
+    return report_means(dashboard.regional_summary(daily(spark, data_dir), replies(spark, data_dir)), "lat", "lon")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,7 +397,7 @@ def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     query = feeds.stream_daily_stats(spark, stream_source(data_dir, "farm_readings"), f"{root}/daily",
                                      f"{root}/checkpoint")
     query.awaitTermination()
-    return incremental.read_daily(spark, f"{root}/daily")
+    return report_means(incremental.read_daily(spark, f"{root}/daily"), *DAILY_MEANS)
 
 
 def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
