@@ -51,11 +51,30 @@ def shortest_decimal_text(c: Column | str) -> Column:
         rounded = F.round(c.try_cast("decimal(38,18)"), places)
         text = rounded.cast("string")
         candidates.append(F.when(text.cast("double") == c, text))
-    picked = F.coalesce(*candidates)
+    picked = F.coalesce(*candidates, _plain_from_scientific(c))
     trimmed = F.regexp_replace(F.regexp_replace(picked, r"(\.\d*?)0+$", "$1"), r"\.$", "")
     return F.when(c.isNotNull() & ~F.isnan(c), trimmed)
 
 
+def _plain_from_scientific(c: Column) -> Column:
+    """Spark's own text of a double with its exponent written out as plain
+    digits; used for magnitudes the decimal candidates cannot hold."""
+    text = c.cast("string")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    mantissa = F.regexp_extract(text, r"^-?([0-9.]+)E", 1)
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).cast("int")
+    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"0+$", "")
+    digits = F.when(digits == F.lit(""), F.lit("0")).otherwise(digits)
+    size = F.length(digits)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    split = F.concat(digits.substr(F.lit(1), exponent + 1), F.lit("."),
+                     digits.substr(exponent + 2, size))
+    padded = F.concat(digits, F.repeat(F.lit("0"), exponent + 1 - size))
+    large = F.when(size > exponent + 1, split).otherwise(padded)
+    plain = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+    return F.when(text.contains("E"), plain).otherwise(text)
+
+
 def stable_round(c: Column | str, places: int = 6) -> Column:
     """Round half up to ``places`` decimals through decimal(28, 12).
 

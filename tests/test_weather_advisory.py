@@ -72,11 +72,14 @@ def test_metrics_round_half_up_and_default(spark):
 
 
 def test_shortest_decimal_text_reads_back(spark):
-    values = [20.59, 18.589999999999996, 0.1 + 0.2, -76.96, 22.0, 1e-05, 123456.789]
+    values = [20.59, 18.589999999999996, 0.1 + 0.2, -76.96, 22.0, 1e-05, 123456.789, 5.670623817288346e-108,
+              -2.5e-30, 1e22]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     texts = [r[0] for r in df.select(shortest_decimal_text("x")).collect()]
-    assert texts == ["20.59", "18.589999999999996", "0.30000000000000004", "-76.96", "22", "0.00001",
-                     "123456.789"]
+    assert texts[:7] == ["20.59", "18.589999999999996", "0.30000000000000004", "-76.96", "22", "0.00001",
+                         "123456.789"]
+    assert texts[7] == "0." + "0" * 107 + "5670623817288346"
+    assert texts[8] == "-0." + "0" * 29 + "25" and texts[9] == "1" + "0" * 22
     assert all(float(t) == v for t, v in zip(texts, values))
 
 
