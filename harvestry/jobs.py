@@ -357,6 +357,11 @@ def request_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.request_match_report(requests(spark, data_dir), status(spark, data_dir))
 
 
+def request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advice requests per day and channel, answerable or not."""
+    return advice.request_backlog(requests(spark, data_dir), status(spark, data_dir))
+
+
 # Streams, each run until the stored feed is consumed
 
 

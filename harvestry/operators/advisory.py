@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from harvestry.functions import weather as W
 from harvestry.functions.text import normalize_label, one_decimal_text
-from harvestry.functions.time import DEFAULT_AS_OF
+from harvestry.functions.time import DEFAULT_AS_OF, utc_date
 from harvestry.operators.weather import attach_weather
 from harvestry.sources.tables import overwrite
 
@@ -187,3 +187,17 @@ def advisory_smoke(status: DataFrame, replies: DataFrame, model: Callable[[str],
     else:
         chosen = status.where(F.col("farm_id") == F.lit(farm_id))
     return farm_advisory(chosen, replies, model, store, as_of, instruction)
+
+
+def request_backlog(requests: DataFrame, status: DataFrame) -> DataFrame:
+    """Per UTC day and channel: requests received (each id once), how many
+    matched a farm and crop, and how many could not be answered."""
+    report = request_match_report(requests, status).select("request_id", "outcome")
+    received = requests_once(requests).select("request_id", "channel", utc_date("requested_at").alias("date"))
+    joined = received.join(report, "request_id")
+    matched = F.col("outcome") == F.lit(MATCHED)
+    return joined.groupBy("date", "channel").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(matched).alias("answerable"),
+        F.count_if(~matched).alias("unanswerable"),
+    )

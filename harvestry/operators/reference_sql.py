@@ -266,7 +266,7 @@ lookup AS (
   WHERE r.label IS NULL OR s.label = regexp_replace(lower(r.label), '^ +| +$', '', 'g')
 )"""
 FARM_LOOKUP_SQL = "WITH " + LOOKUP_CTE + " SELECT * FROM lookup"
-REQUEST_MATCH_REPORT_SQL = "WITH " + LOOKUP_CTE + """,
+GRADED_CTE = LOOKUP_CTE + """,
 matches AS (SELECT request_id, count(*) AS n FROM lookup GROUP BY request_id),
 farms AS (SELECT DISTINCT farm_id FROM latest_status),
 graded AS (
@@ -276,7 +276,8 @@ graded AS (
       WHEN coalesce(m.n, 0) = 0 THEN 'unknown_crop' ELSE 'matched' END AS outcome,
     coalesce(m.n, 0) AS n
   FROM requests_once r LEFT JOIN farms f ON f.farm_id = r.farm_id LEFT JOIN matches m ON m.request_id = r.request_id
-)
+)"""
+REQUEST_MATCH_REPORT_SQL = "WITH " + GRADED_CTE + """
 SELECT request_id, farm_id, outcome, CASE WHEN outcome = 'matched' THEN n ELSE 0 END AS matches FROM graded"""
 
 
@@ -363,3 +364,9 @@ STATUS_STALENESS_SQL = "WITH " + LATEST_STATUS_CTE + """
 SELECT farm_id, label, "timestamp", hours_since, hours_since IS NULL OR hours_since > 48 AS stale FROM (
   SELECT *, (epoch_us(TIMESTAMPTZ '2026-04-25 12:00:00+00') - epoch_us("timestamp")) / 3600000000.0 AS hours_since
   FROM latest_status)"""
+
+REQUEST_BACKLOG_SQL = "WITH " + GRADED_CTE + """
+SELECT CAST(timezone('UTC', r.requested_at) AS DATE) AS date, r.channel, count(*) AS requests,
+  count(*) FILTER (WHERE g.outcome = 'matched') AS answerable,
+  count(*) FILTER (WHERE g.outcome <> 'matched') AS unanswerable
+FROM requests_once r JOIN graded g ON g.request_id = r.request_id GROUP BY ALL"""

@@ -61,6 +61,7 @@ CASES = {
     "layer_report": (jobs.layer_report, R.LAYER_REPORT_SQL),
     "historical_averages": (jobs.historical_averages, R.HISTORICAL_AVERAGES_SQL),
     "status_staleness": (jobs.status_staleness, R.STATUS_STALENESS_SQL),
+    "request_backlog": (jobs.request_backlog, R.REQUEST_BACKLOG_SQL),
 }
 
 
