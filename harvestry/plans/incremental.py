@@ -166,7 +166,17 @@ def merge_daily_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
     a stop at any point, leaves the same table.
     """
     history_path, daily_path = f"{root}/{HISTORY}", f"{root}/{DAILY}"
-    silver = clean.silver_rows(batch).checkpoint()
+    # The batch's rows depend only on its input slice, never on the tables
+    # this batch writes, so keeping them in memory is safe: a lost block is
+    # recomputed from the same input.
+    silver = clean.silver_rows(batch).persist()
+    try:
+        _merge_daily_rows(spark, silver, history_path, daily_path)
+    finally:
+        silver.unpersist()
+
+
+def _merge_daily_rows(spark: SparkSession, silver: DataFrame, history_path: str, daily_path: str) -> None:
     dates = [r[0] for r in silver.select("date").distinct().collect()]
     if not dates:
         return
