@@ -1,5 +1,6 @@
-"""Hand-written readings that exercise the cleaning and gold rules: NULLs, NaN,
-both pH bounds, a tie, midnight, untidy labels and a NULL label."""
+"""Hand-written readings, made up for the tests, that exercise the cleaning
+and gold rules: NULLs, NaN, both pH bounds, a tie, midnight, untidy labels and
+a NULL label."""
 
 from datetime import datetime, timezone
 

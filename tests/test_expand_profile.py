@@ -128,6 +128,7 @@ def test_guarded_scan_statuses(spark, sf001, scratch):
     assert ok.status == "ok" and ok.frame.columns == schemas.names(schemas.READINGS)
     missing = tables.guarded_scan(spark, f"{scratch}/nothing", schemas.READINGS)
     assert missing.status == "missing" and missing.frame.count() == 0
+    # A file made up for the test: named like Parquet but holding plain text.
     junk = f"{scratch}/junk"
     os.makedirs(junk)
     with open(f"{junk}/part-0.parquet", "w") as handle:
@@ -139,6 +140,7 @@ def test_guarded_scan_statuses(spark, sf001, scratch):
 
 
 def test_sample_scan_names_the_bad_column(spark, sf001, scratch):
+    # Sample files made up for the test: one stores pH as text, one lacks K.
     wrong = jobs.load(spark, sf001, "crop_samples").withColumn("ph", F.col("ph").cast("string"))
     wrong.write.parquet(f"{scratch}/wrong")
     with pytest.raises(tables.SchemaMismatch, match="ph"):
@@ -149,6 +151,7 @@ def test_sample_scan_names_the_bad_column(spark, sf001, scratch):
 
 
 def test_layer_report_survives_bad_layers(spark, sf001, scratch):
+    # A corrupt layer made up for the test: a Parquet name over plain text.
     os.makedirs(f"{scratch}/junk")
     with open(f"{scratch}/junk/x.parquet", "w") as handle:
         handle.write("garbage")
@@ -171,6 +174,7 @@ def test_dashboard_load_fails_on_bad_text_and_falls_back(spark, sf001, scratch):
     daily = jobs.daily(spark, sf001)
     as_text = daily.select(*[F.col(c).cast("string").alias(c) if c in ("date", "lat", "lon") else F.col(c)
                              for c in daily.columns])
+    # The test corrupts one farm's latitude into text that cannot convert.
     bad = as_text.withColumn("lat", F.when(F.col("farm_id") == "FARM_0", F.lit("north")).otherwise(F.col("lat")))
     bad.write.parquet(f"{scratch}/bad")
     with pytest.raises(Exception, match="cannot convert lat"):

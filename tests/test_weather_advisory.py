@@ -90,6 +90,7 @@ def test_request_text_has_no_key(spark):
 
 
 def _fake_client():
+    # A made-up weather client: each 1-degree latitude band answers in a different way.
     def fetch(lat, lon):
         cell = int(lat)
         if cell == 20:
@@ -118,6 +119,7 @@ def test_live_fetch_statuses(spark):
 
 
 def _status(spark):
+    # Status rows made up for the tests, with a NaN temperature, a NULL label and the -99 error code.
     ts = datetime.datetime(2026, 4, 25, 8, tzinfo=UTC)
     rows = [
         (1, 90, 40, 40, 20.45, 80.0, 6.04, 100.0, "rice", 0, "FARM_0", ts, ts, "India", 20.5, 78.5,
