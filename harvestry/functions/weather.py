@@ -53,9 +53,23 @@ def json_text(parsed: Column, path: str) -> Column:
     )
 
 
-def reply_columns(http_status: Column, body: Column) -> list[Column]:
-    """weather_status, temp, humidity and description of one reply."""
-    parsed = parsed_body(body)
+PARSED = "_reply"
+
+
+def with_parsed_body(df, body: str = "body"):
+    """``df`` with the reply body parsed once into the ``_reply`` column.
+
+    Every field is read from that column; written inline, the parse would
+    run again for each field, since expressions inside conditional branches
+    are not shared.
+    """
+    return df.withColumn(PARSED, parsed_body(F.col(body)))
+
+
+def reply_columns(http_status: Column, parsed: Column | None = None) -> list[Column]:
+    """weather_status, temp, humidity and description of one reply, read
+    from the parsed body column made by ``with_parsed_body``."""
+    parsed = F.col(PARSED) if parsed is None else parsed
     status = reply_status(http_status, parsed)
     ok = status == F.lit(OK)
     return [

@@ -27,9 +27,8 @@ def weather_fields(replies: DataFrame) -> DataFrame:
     Repeated rows are exact copies, so a distinct over the whole row leaves
     one reply per cell and fetch time.
     """
-    return replies.distinct().select(
-        *CELL_KEYS, "fetched_at", *W.reply_columns(F.col("http_status"), F.col("body"))
-    )
+    parsed = W.with_parsed_body(replies.distinct())
+    return parsed.select(*CELL_KEYS, "fetched_at", *W.reply_columns(F.col("http_status")))
 
 
 def weather_status_counts(replies: DataFrame) -> DataFrame:
@@ -132,8 +131,8 @@ def stored_service_replies(locations: DataFrame, replies: DataFrame, as_of: date
     deduped = replies.distinct().where(F.col("fetched_at") <= F.lit(at))
     ranked = deduped.withColumn(
         "_rank", F.row_number().over(Window.partitionBy(*CELL_KEYS).orderBy(F.col("fetched_at").desc())))
-    latest = ranked.where(F.col("_rank") == 1).select(
-        *CELL_KEYS, "body", W.reply_status(F.col("http_status"), W.parsed_body(F.col("body"))).alias("weather_status"))
+    latest = W.with_parsed_body(ranked.where(F.col("_rank") == 1)).select(
+        *CELL_KEYS, "body", W.reply_status(F.col("http_status"), F.col(W.PARSED)).alias("weather_status"))
     cells = F.broadcast(_grid_cells(latest).select(
         F.col("grid_lat").alias("_glat"), F.col("grid_lon").alias("_glon"), "weather_status", "body"))
     keyed = locations.withColumn("_glat", F.floor("lat").cast("int")).withColumn("_glon", F.floor("lon").cast("int"))
@@ -188,10 +187,10 @@ def fetch_live_weather(locations: DataFrame, fetch: Callable[[float, float], tup
 
 def reply_values(fetched: DataFrame) -> DataFrame:
     """temp, humidity and description of fetched replies, as in stored ones."""
-    parsed = W.parsed_body(F.col("body"))
+    parsed = F.col(W.PARSED)
     ok = F.col("weather_status") == F.lit(W.OK)
-    return fetched.select(
-        "*",
+    return W.with_parsed_body(fetched).select(
+        *fetched.columns,
         F.when(ok, W.json_number(parsed, "$.main.temp")).alias("temp"),
         F.when(ok, W.json_number(parsed, "$.main.humidity")).alias("humidity"),
         F.when(ok, W.json_text(parsed, "$.weather[0].description")).alias("description"),
