@@ -34,7 +34,9 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
         tables.write_partitioned_by_value(observed, path, by_value)
     else:
         tables.overwrite(observed, path, partition_by=partition_by)
-    return int(seen.get["rows"])
+    rows = int(seen.get["rows"])
+    tables.LOG.info("wrote %d rows to %s", rows, path)
+    return rows
 
 
 def read_samples(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

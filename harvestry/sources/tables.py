@@ -9,6 +9,7 @@ ordinary column.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+LOG = logging.getLogger("harvestry")
+
 OK = "ok"
 MISSING = "missing"
 UNREADABLE = "unreadable"
@@ -103,13 +106,15 @@ def guarded_scan(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     failure never propagates.
     """
     try:
-        frame = read_checked(spark, path, schema, fmt)
-        return Scan(frame, OK)
+        scan = Scan(read_checked(spark, path, schema, fmt), OK)
     except AnalysisException as error:
         status = MISSING if _condition(error) in _MISSING_CONDITIONS else UNREADABLE
-        return Scan(empty(spark, schema), status, str(error).splitlines()[0])
+        scan = Scan(empty(spark, schema), status, str(error).splitlines()[0])
     except Exception as error:
-        return Scan(empty(spark, schema), UNREADABLE, str(error).splitlines()[0])
+        scan = Scan(empty(spark, schema), UNREADABLE, str(error).splitlines()[0])
+    LOG.log(logging.INFO if scan.status == OK else logging.WARNING, "scan %s: %s%s", path, scan.status,
+            f" ({scan.detail})" if scan.detail else "")
+    return scan
 
 
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
