@@ -62,8 +62,13 @@ def silver(spark, data_dir):
     return clean.silver_rows(readings(spark, data_dir))
 
 
+# Raw columns daily stats need besides those cleaning keeps; the rest of the
+# feed does not cross the de-duplication shuffle.
+DAILY_INPUT = ["farm_id", "temperature", "humidity"]
+
+
 def daily(spark, data_dir):
-    return rollups.daily_stats(silver(spark, data_dir))
+    return rollups.daily_stats(clean.silver_rows(readings(spark, data_dir), columns=DAILY_INPUT))
 
 
 def status(spark, data_dir):

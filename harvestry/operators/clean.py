@@ -52,28 +52,42 @@ def reject_reason(n: str = "N", p: str = "P", k: str = "K", ph: str = "ph") -> C
     )
 
 
+def _kept_rows(rows: DataFrame) -> DataFrame:
+    """Filter, rename N, P, K and normalise the label."""
+    kept = rows.where(keep_condition())
+    return kept.withColumnsRenamed({"N": "n", "P": "p", "K": "k"}).withColumn("label", normalize_label("label"))
+
+
+def _with_region_and_date(rows: DataFrame, region: str) -> DataFrame:
+    return rows.withColumn("region", F.lit(region)).withColumn("date", utc_date("timestamp"))
+
+
 def refine(rows: DataFrame, region: str = REGION) -> DataFrame:
     """Filter, rename N, P, K, normalise the label, add region and date.
 
     Works on any bronze rows, with or without a reading id.
     """
-    kept = rows.where(keep_condition())
-    return (
-        kept.withColumnsRenamed({"N": "n", "P": "p", "K": "k"})
-        .withColumn("label", normalize_label("label"))
-        .withColumn("region", F.lit(region))
-        .withColumn("date", utc_date("timestamp"))
-    )
+    return _with_region_and_date(_kept_rows(rows), region)
+
 
+def _present(df: DataFrame, schema) -> list[str]:
+    return [c for c in schemas.names(schema) if c in df.columns]
 
-def clean_readings(readings: DataFrame, region: str = REGION) -> DataFrame:
+
+def clean_readings(readings: DataFrame, region: str = REGION, columns: list[str] | None = None) -> DataFrame:
     """Each reading once, incomplete and out-of-range rows dropped.
 
     The filter runs before the de-duplication so it reaches the Parquet scan
     and fewer rows cross the shuffle; repeats are copies, so the order of the
-    two steps does not change the result.
+    two steps does not change the result. ``columns`` keeps only those raw
+    columns (plus the ones cleaning needs) through the shuffle, for callers
+    that use a few of them; a projection of exact copies is still a copy.
     """
-    return dedupe_readings(refine(readings, region)).select(*schemas.names(schemas.CLEAN))
+    if columns is not None:
+        needed = ["reading_id", "N", "P", "K", "ph", "label", "timestamp"]
+        readings = readings.select(*dict.fromkeys(needed + list(columns)))
+    refined = _with_region_and_date(dedupe_readings(_kept_rows(readings)), region)
+    return refined.select(*_present(refined, schemas.CLEAN))
 
 
 def reading_quarantine(readings: DataFrame) -> DataFrame:
@@ -98,11 +112,12 @@ def geotag(rows: DataFrame, keys: list, seed: int = SEED, centre: tuple[float, f
     return rows.withColumn("lat", lat).withColumn("lon", lon)
 
 
-def silver_rows(readings: DataFrame, region: str = REGION, seed: int = SEED) -> DataFrame:
-    """Clean readings with per-reading coordinates, in the silver layout."""
-    return geotag(clean_readings(readings, region), ["reading_id"], seed).select(
-        *schemas.names(schemas.SILVER)
-    )
+def silver_rows(readings: DataFrame, region: str = REGION, seed: int = SEED,
+                columns: list[str] | None = None) -> DataFrame:
+    """Clean readings with per-reading coordinates, in the silver layout
+    (restricted to ``columns`` and what cleaning needs, when given)."""
+    tagged = geotag(clean_readings(readings, region, columns), ["reading_id"], seed)
+    return tagged.select(*_present(tagged, schemas.SILVER))
 
 
 def silver_from_keyless(bronze: DataFrame, region: str = REGION, seed: int = SEED) -> DataFrame:
