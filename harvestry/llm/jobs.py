@@ -93,10 +93,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pii.find_personal_data(load(spark, data_dir, "documents").select("doc_id", "text"))
     base = pii.KINDS[:4]
 
+    def of_kinds(*kinds):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    spans = F.col("spans")
     return found.select(
-        "doc_id", *(F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base),
-        F.sha2(listed(F.filter(spans, lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"), listed(spans).alias("spans"))
+        "doc_id", *(F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -131,5 +131,6 @@ def mix_sources(documents: DataFrame, target: Target, budget: int | None = None,
     pass_no = F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1)).otherwise(F.array().cast("array<int>")))
     chance = F.xxhash64(F.lit(seed), F.col("pass_no").cast("long"), F.col(mine)["source"], block) / F.lit(2.0 ** 64) + 0.5
     rows = rows.select("*", pass_no.alias("pass_no"))
-    return rows.withColumn("position", (F.col("pass_no") + chance) / F.greatest(F.col(ours)["passes"], F.lit(1e-9))) \
+    passes = F.col(ours)["passes"]
+    return rows.withColumn("position", (F.col("pass_no") + F.least(chance, passes - F.col("pass_no"))) / passes) \
         .select(*(field(c) for c in kept), "pass_no", "position")

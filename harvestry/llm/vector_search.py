@@ -101,8 +101,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
     rows, asked = scaled(vectors, key, vector, scale), scaled(queries, key, vector, scale)
     parts = -(-vectors.count() // VECTORS) or 1
     turns = -(-queries.count() // QUERIES) or 1
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts))).withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
-    asked = asked.withColumn("turn", F.pmod(F.xxhash64("id"), F.lit(turns)).cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("long"))
+    place = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    rows = rows.withColumn("part", place(parts)).withColumn("turn", every(turns))
+    asked = asked.withColumn("turn", place(turns)).withColumn("part", every(parts))
 
     def best(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         width = max([1, *(len(x) // 8 for x in asked["x"]), *(len(x) // 8 for x in rows["x"])])
