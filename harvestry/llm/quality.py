@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from harvestry.llm.rows import field
 from harvestry.workspace import run_folder
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_stops")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_stops",
+            "n_odd_ends")
 BLANKS = " \t\n\v\f\r"
 WINDOW = 5
+ODD_ENDS = frozenset(b"#*$%&|<>=~^_/\\+@{}[]")  # prose words do not end so
 
 
 def repeated_words(words: list) -> int:
@@ -48,6 +50,7 @@ def measure(text: str | None) -> tuple[int, ...]:
         len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, "#*$%&|<>")),
         len(lines) - len(set(lines)), repeated_words(words), len(lines),
         sum(w.isupper() and len(w) > 1 for w in words), sum(w.endswith((b".", b"!", b"?")) for w in words),
+        sum(w[-1] in ODD_ENDS for w in words),
     )
 
 
@@ -56,35 +59,34 @@ def votes() -> dict[str, Column]:
     def rule(poor: str, good: str) -> Column:
         return F.when(F.expr(poor), -1).when(F.expr(good), 1).otherwise(0)
 
+    never = "false"
     return {
         "length": rule("n_words < 10", "n_words >= 40"),
-        "repetition": rule("n_repeat_words > 0.1 * n_words", "n_repeat_words <= 0.02 * n_words and n_words >= 10"),
-        "symbols": rule("n_symbols > 0.1 * n_words", "n_symbols <= 0.02 * n_words and n_words >= 10"),
-        "lines": rule("n_dup_lines > 0.2 * n_lines", "n_dup_lines = 0 and n_lines >= 3"),
-        "word_length": rule("word_chars < 2.5 * n_words or word_chars > 14 * n_words",
-                            "word_chars between 3 * n_words and 10 * n_words and n_words >= 10"),
-        "capitals": rule("n_upper > 0.3 * n_words", "n_upper <= 0.05 * n_words and n_words >= 10"),
-        "sentences": rule("n_words >= 40 and n_stops < 0.005 * n_words or n_stops > 0.5 * n_words",
-                          "n_words >= 10 and n_stops between 0.02 * n_words and 0.3 * n_words"),
+        "repetition": rule("n_repeat_words > 0.15 * n_words", never),
+        "lines": rule("n_dup_lines > 2 and n_dup_lines > 0.3 * n_lines", never),
+        "symbols": rule("n_symbols > 0.1 * n_words", never),
+        "endings": rule("n_odd_ends > 0.1 * n_words", never),
+        "capitals": rule("n_upper > 0.3 * n_words", never),
+        "sentences": rule("n_stops > 0.5 * n_words", "n_words >= 10 and n_stops >= 0.01 * n_words"),
+        "word_length": rule("word_chars < 2.5 * n_words or word_chars > 14 * n_words", never),
     }
 
 
-def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
+def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """The probability that a text is good, for each row of votes, by expectation-maximisation.
 
-    The start is the share of votes in favour, so "good" keeps its meaning.
-    Votes in favour never count as evidence against a text, nor the reverse.
+    The start is the share of votes in favour, which settles which of the two
+    groups that emerge is the good one.
     """
     cast = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
+    usual = np.einsum("n,nrv->rv", counts / max(counts.sum(), 1), cast)
     good = (1 + (patterns == 1).sum(1)) / (2 + (patterns != 0).sum(1))
     for _ in range(rounds):
         weights = np.stack([counts * (1 - good), counts * good])
-        rates = np.einsum("yn,nrv->yrv", weights, cast) + 1
-        rates /= rates.sum(2, keepdims=True)
-        evidence = np.log(rates[1]) - np.log(rates[0])
-        evidence = np.stack([np.minimum(evidence[:, 0], 0), np.zeros(len(evidence)), np.maximum(evidence[:, 2], 0)], axis=1)
+        rates = np.einsum("yn,nrv->yrv", weights, cast) + 5 * usual
+        rates = np.log(rates / (weights.sum(1) + 5)[:, None, None] + 1e-12)
         prior = np.log((weights[1].sum() + 1) / (weights[0].sum() + 1))
-        good = 1 / (1 + np.exp(-np.clip(prior + np.einsum("nrv,rv->n", cast, evidence), -30, 30)))
+        good = 1 / (1 + np.exp(-np.clip(prior + np.einsum("nrv,rv->n", cast, rates[1] - rates[0]), -30, 30)))
     return good
 
 
