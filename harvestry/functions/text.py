@@ -15,7 +15,7 @@ def normalize_label(c: Column | str) -> Column:
 
     Tabs, no-break spaces and inner spaces stay; '' stays ''; NULL stays NULL.
     """
-    return F.regexp_replace(F.lower(col(c)), r"^ +| +$", "")
+    return F.trim(F.lower(col(c)))
 
 
 def without_nan(c: Column | str) -> Column:
@@ -25,18 +25,18 @@ def without_nan(c: Column | str) -> Column:
 
 
 def round_half_up(c: Column | str, places: int) -> Column:
-    """Round half up on the value's decimal text (20.45 gives 20.5).
+    """Round once, half up, on the value's decimal text (20.45 gives 20.5, 20.4499999 gives 20.4).
 
-    The value goes through decimal(18, 6) first, so the result is the same in
-    every engine; NaN, infinities and values too large become NULL.
+    Values of any size are rounded; NaN and infinities become NULL.
     """
-    return F.round(col(c).try_cast("decimal(18,6)"), places).cast("double")
+    c = col(c)
+    return F.when(~F.isnan(c) & (F.abs(c) < float("inf")), F.round(c.cast("double"), places))
 
 
 def one_decimal_text(c: Column | str, missing: str = "N/A") -> Column:
     """A number with exactly one decimal, rounded half up (31 gives '31.0')."""
-    rounded = F.round(col(c).try_cast("decimal(18,6)"), 1).cast("decimal(18,1)")
-    return F.coalesce(rounded.cast("string"), F.lit(missing))
+    rounded = round_half_up(c, 1)
+    return F.when(rounded.isNull(), F.lit(missing)).otherwise(F.format_string("%.1f", rounded))
 
 
 def shortest_decimal_text(c: Column | str) -> Column:
@@ -73,15 +73,3 @@ def _plain_from_scientific(c: Column) -> Column:
     large = F.when(size > exponent + 1, split).otherwise(padded)
     plain = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
     return F.when(text.contains("E"), plain).otherwise(text)
-
-
-def stable_round(c: Column | str, places: int = 6) -> Column:
-    """Round half up to ``places`` decimals through decimal(28, 12).
-
-    Going through twelve decimals first absorbs differences in the last bits
-    of a double (sums added in another order), so equal means round the same
-    way in every engine. NaN stays NaN; infinities become NULL.
-    """
-    c = col(c)
-    rounded = F.round(c.try_cast("decimal(28,12)"), places).cast("double")
-    return F.when(F.isnan(c), c).otherwise(rounded)

@@ -21,7 +21,14 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parsed_body(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The body's JSON value, or NULL unless the whole body is one value.
+
+    Parsed as the only element of an array, since the parser takes text that
+    merely starts with a value.
+    """
+    elements = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.try_variant_get(elements, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(elements, "$[0]", "variant"))
 
 
 def reply_status(http_status: Column, parsed: Column) -> Column:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestry import schemas, workspace
-from harvestry.functions.text import stable_round
 from harvestry.functions.time import DEFAULT_AS_OF
 from harvestry.operators import clean, dashboard, expand, profile, rollups
 from harvestry.operators import advisory as advice
@@ -28,17 +27,6 @@ INPUTS = {
 }
 
 
-# Means are reported to six decimal places: engines add in different orders,
-# and six places make the reported value independent of that order.
-MEAN_PLACES = 6
-DAILY_MEANS = ("avg_temp", "avg_humidity", "avg_ph", "avg_n", "avg_p", "avg_k")
-
-
-def report_means(df: DataFrame, *columns: str) -> DataFrame:
-    """``df`` with the named mean columns rounded to six decimal places."""
-    return df.withColumns({c: stable_round(c, MEAN_PLACES) for c in columns})
-
-
 def path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
@@ -72,7 +60,7 @@ def daily(spark, data_dir):
 
 
 def status(spark, data_dir):
-    return rollups.latest_status(silver(spark, data_dir))
+    return rollups.current_status(readings(spark, data_dir))
 
 
 def replies(spark, data_dir):
@@ -145,7 +133,7 @@ def silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_means(daily(spark, data_dir), *DAILY_MEANS)
+    return daily(spark, data_dir)
 
 
 def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,17 +158,17 @@ def status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_stats_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     root = workspace.run_folder(spark, "daily_stats_late_merge")
-    return report_means(incremental.daily_stats_late_merge(spark, readings(spark, data_dir), root), *DAILY_MEANS)
+    return incremental.daily_stats_late_merge(spark, readings(spark, data_dir), root)
 
 
 def historical_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-day temperature and pH means per farm and crop, ending at as_of."""
-    return report_means(rollups.historical_averages(daily(spark, data_dir), DEFAULT_AS_OF), "avg_temp", "avg_ph")
+    return rollups.historical_averages(daily(spark, data_dir), DEFAULT_AS_OF)
 
 
 def status_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each farm and crop has been silent at as_of."""
-    return rollups.status_staleness(status(spark, data_dir), DEFAULT_AS_OF)
+    return rollups.status_staleness(readings(spark, data_dir), DEFAULT_AS_OF)
 
 
 # Profiles
@@ -267,7 +255,7 @@ def crop_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_crop_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_means(dashboard.day_crop_selection(daily(spark, data_dir)), *DAILY_MEANS)
+    return dashboard.day_crop_selection(daily(spark, data_dir))
 
 
 def view_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,19 +263,19 @@ def view_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centroid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_means(dashboard.centroid(daily(spark, data_dir)), "lat", "lon")
+    return dashboard.centroid(daily(spark, data_dir))
 
 
 def historical_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_means(dashboard.historical_weather(daily(spark, data_dir)), "temperature", "humidity")
+    return dashboard.historical_weather(daily(spark, data_dir))
 
 
 def nutrient_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_means(dashboard.nutrient_series(daily(spark, data_dir)), "avg_n", "avg_p", "avg_k")
+    return dashboard.nutrient_series(daily(spark, data_dir))
 
 
 def ph_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_means(dashboard.ph_series(daily(spark, data_dir)), "avg_ph")
+    return dashboard.ph_series(daily(spark, data_dir))
 
 
 def crop_color(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +287,7 @@ def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_means(dashboard.regional_summary(daily(spark, data_dir), replies(spark, data_dir)), "lat", "lon")
+    return dashboard.regional_summary(daily(spark, data_dir), replies(spark, data_dir))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,7 +395,7 @@ def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     query = feeds.stream_daily_stats(spark, stream_source(data_dir, "farm_readings"), f"{root}/daily",
                                      f"{root}/checkpoint")
     query.awaitTermination()
-    return report_means(incremental.read_daily(spark, f"{root}/daily"), *DAILY_MEANS)
+    return incremental.read_daily(spark, f"{root}/daily")
 
 
 def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:

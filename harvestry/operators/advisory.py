@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.functions import weather as W
+from harvestry import workspace
 from harvestry.functions.text import normalize_label, one_decimal_text
 from harvestry.functions.time import DEFAULT_AS_OF, utc_date
 from harvestry.operators.weather import attach_weather
@@ -106,10 +107,16 @@ def with_advice(rows: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def farm_advisory(status: DataFrame, replies: DataFrame, model: Callable[[str], str], store: str,
-                  as_of: datetime = DEFAULT_AS_OF, instruction: str = INSTRUCTION) -> DataFrame:
-    """Context, prompt and advice for every status row."""
-    prompts = advisory_prompt(advisory_context(status, replies, as_of), instruction)
-    answers = generate_advice(prompts, model, store)
+                  as_of: datetime = DEFAULT_AS_OF, instruction: str = INSTRUCTION,
+                  partitions: int = MODEL_PARTITIONS) -> DataFrame:
+    """Context, prompt and advice for every status row.
+
+    The prompts are stored before the model is asked, so every row finds the
+    reply to its own prompt even if the readings change meanwhile.
+    """
+    workspace.shared_folder(status.sparkSession)
+    prompts = advisory_prompt(advisory_context(status, replies, as_of), instruction).checkpoint()
+    answers = generate_advice(prompts, model, store, partitions)
     return with_advice(prompts, answers).select(
         "farm_id", "label", "lat", "lon", "weather_status", "context", "prompt", "advice", "advice_error")
 
@@ -123,19 +130,17 @@ def farm_lookup(requests: DataFrame, status: DataFrame) -> DataFrame:
     """The status rows each request is about.
 
     The farm must match exactly; a named crop must match the status label
-    after normalisation, and no crop matches every crop of the farm. Both
-    cases are equi-joins, so adaptive execution can broadcast a small status
+    after normalisation, and no crop matches every crop of the farm. Farms are
+    joined by equality, so adaptive execution can broadcast a small status
     table or split a hot farm's partition.
     """
     reqs = requests_once(requests).select(
         "request_id", "requested_at", F.col("farm_id").alias("_farm"),
         normalize_label("label").alias("_label"))
     status_cols = status.columns
-    named = reqs.where(F.col("_label").isNotNull()).join(
-        status, (F.col("_farm") == status["farm_id"]) & (F.col("_label") == status["label"]))
-    any_crop = reqs.where(F.col("_label").isNull()).join(status, F.col("_farm") == status["farm_id"])
-    columns = ["request_id", "requested_at", *status_cols]
-    return named.select(*columns).unionByName(any_crop.select(*columns))
+    same_crop = F.col("_label").isNull() | (F.col("_label") == status["label"])
+    matched = reqs.join(status, (F.col("_farm") == status["farm_id"]) & same_crop)
+    return matched.select("request_id", "requested_at", *status_cols)
 
 
 def request_match_report(requests: DataFrame, status: DataFrame) -> DataFrame:

@@ -188,7 +188,7 @@ def load_daily_stats(spark: SparkSession, path: str) -> DataFrame:
     may be stored as text.
     """
     try:
-        stored = spark.read.parquet(path)
+        stored = spark.read.option("mergeSchema", "true").parquet(path)
     except Exception:
         return tables.empty(spark, schemas.DAILY_STATS)
     return coerce_daily_stats(stored)

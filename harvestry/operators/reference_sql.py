@@ -45,14 +45,9 @@ latest_status AS (
     FROM silver) WHERE rn = 1
 )"""
 
-# Reported means are rounded to six places through twelve, as the jobs report them.
-def _r6(expr: str) -> str:
-    return f"CASE WHEN isnan({expr}) THEN {expr} ELSE CAST(round(TRY_CAST({expr} AS DECIMAL(28,12)), 6) AS DOUBLE) END"
-
-
-DAILY_REPORT = f"""farm_id, region, label, date, {_r6("avg_temp")} AS avg_temp,
-  {_r6("avg_humidity")} AS avg_humidity, {_r6("avg_ph")} AS avg_ph, {_r6("avg_n")} AS avg_n,
-  {_r6("avg_p")} AS avg_p, {_r6("avg_k")} AS avg_k, lat, lon"""
+DAILY_REPORT = f"""farm_id, region, label, date, avg_temp AS avg_temp,
+  avg_humidity AS avg_humidity, avg_ph AS avg_ph, avg_n AS avg_n,
+  avg_p AS avg_p, avg_k AS avg_k, lat, lon"""
 
 CLEAN_READINGS_SQL = "WITH " + CLEAN_READINGS_CTE + " SELECT * FROM clean_readings"
 SILVER_SQL = "WITH " + SILVER_CTE + " SELECT * FROM silver"
@@ -138,15 +133,15 @@ CROP_OPTIONS_SQL = "WITH " + SELECTION_CTE + " SELECT position, crop FROM option
 DAY_CROP_SELECTION_SQL = "WITH " + SELECTION_CTE + " SELECT crop, " + DAILY_REPORT + " FROM selection"
 VIEW_MODE_SQL = "WITH " + SELECTION_CTE + " SELECT date, crop, mode, row_count FROM spine_figures"
 CENTROID_SQL = "WITH " + SELECTION_CTE + f"""
-SELECT date, crop, row_count, {_r6("lat")} AS lat, {_r6("lon")} AS lon FROM figures"""
+SELECT date, crop, row_count, lat AS lat, lon AS lon FROM figures"""
 HISTORICAL_WEATHER_SQL = "WITH " + SELECTION_CTE + f"""
-SELECT date, crop, row_count, {_r6("temperature")} AS temperature, {_r6("humidity")} AS humidity,
+SELECT date, crop, row_count, temperature AS temperature, humidity AS humidity,
   'Historical Record' AS conditions FROM figures"""
 NUTRIENT_SERIES_SQL = "WITH " + SELECTION_CTE + f"""
-SELECT date, crop, farm_id, region, label, {_r6("avg_n")} AS avg_n, {_r6("avg_p")} AS avg_p,
-  {_r6("avg_k")} AS avg_k FROM selection"""
+SELECT date, crop, farm_id, region, label, avg_n AS avg_n, avg_p AS avg_p,
+  avg_k AS avg_k FROM selection"""
 PH_SERIES_SQL = "WITH " + SELECTION_CTE + f"""
-SELECT date, crop, farm_id, region, label, {_r6("avg_ph")} AS avg_ph FROM selection"""
+SELECT date, crop, farm_id, region, label, avg_ph AS avg_ph FROM selection"""
 
 COLOR_EXPR = """CASE lower(label) WHEN 'rice' THEN [255, 99, 71] WHEN 'maize' THEN [255, 215, 0]
   WHEN 'chickpea' THEN [50, 205, 50] ELSE [200, 200, 200] END"""
@@ -289,8 +284,8 @@ joined AS (
     ON w.grid_lat = CAST(floor(s.lat) AS INTEGER) AND w.grid_lon = CAST(floor(s.lon) AS INTEGER)
 )
 SELECT date, crop, mode, row_count,
-  CASE WHEN mode IN ('Historical', 'Live') THEN {_r6("lat")} END AS lat,
-  CASE WHEN mode IN ('Historical', 'Live') THEN {_r6("lon")} END AS lon,
+  CASE WHEN mode IN ('Historical', 'Live') THEN lat END AS lat,
+  CASE WHEN mode IN ('Historical', 'Live') THEN lon END AS lon,
   CASE WHEN mode IN ('Historical', 'Live') THEN coalesce(CAST(round(TRY_CAST(
     CASE WHEN mode = 'Live' THEN live_temp ELSE temperature END AS DECIMAL(18,6)), 1) AS DOUBLE), 0.0) END AS temperature,
   CASE WHEN mode IN ('Historical', 'Live') THEN coalesce(CAST(round(TRY_CAST(
@@ -355,15 +350,16 @@ SELECT t.layer, 'ok' AS status, t.row_count, r.rank, r.label, r.label_rows
 FROM totals t JOIN ranked r ON r.layer = t.layer WHERE r.rank <= 20"""
 
 HISTORICAL_AVERAGES_SQL = "WITH " + DAILY_STATS_CTE + f"""
-SELECT farm_id, label, days, {_r6("avg_temp")} AS avg_temp, {_r6("avg_ph")} AS avg_ph FROM (
+SELECT farm_id, label, days, avg_temp AS avg_temp, avg_ph AS avg_ph FROM (
   SELECT farm_id, label, count(*) AS days, avg(CASE WHEN NOT isnan(avg_temp) THEN avg_temp END) AS avg_temp,
     avg(CASE WHEN NOT isnan(avg_ph) THEN avg_ph END) AS avg_ph
   FROM daily_stats WHERE date BETWEEN DATE '2026-04-06' AND DATE '2026-04-25' GROUP BY farm_id, label)"""
 
-STATUS_STALENESS_SQL = "WITH " + LATEST_STATUS_CTE + """
+STATUS_STALENESS_SQL = "WITH " + SILVER_CTE + """
 SELECT farm_id, label, "timestamp", hours_since, hours_since IS NULL OR hours_since > 48 AS stale FROM (
-  SELECT *, (epoch_us(TIMESTAMPTZ '2026-04-25 12:00:00+00') - epoch_us("timestamp")) / 3600000000.0 AS hours_since
-  FROM latest_status)"""
+  SELECT *, (epoch_us(TIMESTAMPTZ '2026-04-25 12:00:00+00') - epoch_us("timestamp")) / 3600000000.0 AS hours_since,
+    row_number() OVER (PARTITION BY farm_id, label ORDER BY "timestamp" DESC NULLS LAST, reading_id) AS rn
+  FROM silver WHERE "timestamp" IS NULL OR "timestamp" <= TIMESTAMPTZ '2026-04-25 12:00:00+00') WHERE rn = 1"""
 
 REQUEST_BACKLOG_SQL = "WITH " + GRADED_CTE + """
 SELECT CAST(timezone('UTC', r.requested_at) AS DATE) AS date, r.channel, count(*) AS requests,

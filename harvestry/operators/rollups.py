@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from harvestry import schemas
 from harvestry.functions.text import without_nan
 from harvestry.functions.time import instant, utc_today
+from harvestry.operators import clean
 
 DAILY_KEYS = ["farm_id", "region", "label", "date"]
 STATUS_KEYS = ["farm_id", "label"]
@@ -66,6 +67,16 @@ def latest_status(silver: DataFrame) -> DataFrame:
     return latest_per_key(silver, STATUS_KEYS, "timestamp", tie_break).select(*columns)
 
 
+def current_status(readings: DataFrame) -> DataFrame:
+    """``latest_status`` straight from raw readings, in one shuffle.
+
+    Repeated deliveries are exact copies, so taking one row per farm and crop
+    removes them too, and only the rows taken need coordinates.
+    """
+    newest = latest_per_key(clean.refine(readings), STATUS_KEYS)
+    return clean.geotag(newest, ["reading_id"]).select(*schemas.names(schemas.SILVER))
+
+
 HISTORY_DAYS = 20
 STALE_AFTER_HOURS = 48.0
 
@@ -84,9 +95,11 @@ def historical_averages(daily: DataFrame, as_of: datetime, days: int = HISTORY_D
     )
 
 
-def status_staleness(status: DataFrame, as_of: datetime, stale_after_hours: float = STALE_AFTER_HOURS) -> DataFrame:
-    """Hours between each farm and crop's newest reading and as_of, and
-    whether that exceeds ``stale_after_hours`` (a missing time is stale)."""
+def status_staleness(readings: DataFrame, as_of: datetime, stale_after_hours: float = STALE_AFTER_HOURS) -> DataFrame:
+    """Hours between each farm and crop's newest reading up to as_of and as_of,
+    and whether that exceeds ``stale_after_hours`` (a missing time is stale)."""
+    known = F.col("timestamp").isNull() | (F.col("timestamp") <= F.lit(instant(as_of)))
+    status = latest_per_key(clean.refine(readings.where(known)), STATUS_KEYS)
     at = int(instant(as_of).timestamp() * 1_000_000)
     hours = (F.lit(at) - F.unix_micros("timestamp")) / F.lit(3_600_000_000.0)
     return status.select("farm_id", "label", "timestamp", hours.alias("hours_since"),

@@ -21,6 +21,12 @@ LAT_CELLS = (-90, 89)
 LON_CELLS = (-180, 179)
 
 
+def cell(degrees: str, cells: tuple[int, int]) -> F.Column:
+    """The grid cell of a coordinate; the grid's far edge belongs to the last cell."""
+    last = F.lit(cells[1])
+    return F.when(F.col(degrees) == last + 1, last).otherwise(F.floor(degrees).cast("int"))
+
+
 def weather_fields(replies: DataFrame) -> DataFrame:
     """One row per reply with its status and parsed values.
 
@@ -90,8 +96,8 @@ def attach_cell_weather(rows: DataFrame, cell_weather: DataFrame, lat: str = "la
         F.col("weather_status").alias("_status"), F.col("temp").alias("_temp"),
         F.col("humidity").alias("_humidity"), F.col("description").alias("_description"),
     ))
-    keyed = rows.withColumn("_glat", F.floor(F.col(lat)).cast("int")).withColumn(
-        "_glon", F.floor(F.col(lon)).cast("int"))
+    keyed = rows.withColumn("_glat", cell(lat, LAT_CELLS)).withColumn(
+        "_glon", cell(lon, LON_CELLS))
     joined = keyed.join(cells, ["_glat", "_glon"], "left")
     return joined.select(
         *rows.columns,
@@ -135,7 +141,7 @@ def stored_service_replies(locations: DataFrame, replies: DataFrame, as_of: date
         *CELL_KEYS, "body", W.reply_status(F.col("http_status"), F.col(W.PARSED)).alias("weather_status"))
     cells = F.broadcast(_grid_cells(latest).select(
         F.col("grid_lat").alias("_glat"), F.col("grid_lon").alias("_glon"), "weather_status", "body"))
-    keyed = locations.withColumn("_glat", F.floor("lat").cast("int")).withColumn("_glon", F.floor("lon").cast("int"))
+    keyed = locations.withColumn("_glat", cell("lat", LAT_CELLS)).withColumn("_glon", cell("lon", LON_CELLS))
     joined = keyed.join(cells, ["_glat", "_glon"], "left")
     status = F.coalesce(F.col("weather_status"), F.lit(W.CONNECTION_ERROR))
     return joined.select("lat", "lon", status.alias("weather_status"),

@@ -34,7 +34,7 @@ from harvestry.sources import tables
 
 COMMITS = "_commits"
 SNAPSHOTS = "snapshots"
-COMMIT_SCHEMA = "batch_id bigint"
+COMMIT_SCHEMA = "batch_id bigint, day bigint, readings bigint"
 
 
 def try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -49,10 +49,19 @@ def try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids whose snapshot is complete, ascending."""
-    log = try_read(spark, f"{root}/{COMMITS}", T.StructType([T.StructField("batch_id", T.LongType())]))
+    log = try_read(spark, f"{root}/{COMMITS}", schemas.struct(COMMIT_SCHEMA))
     if log is None:
         return []
-    return sorted({r.batch_id for r in log.distinct().collect()})
+    return sorted({r.batch_id for r in log.select("batch_id").distinct().collect()})
+
+
+def merged_days(spark: SparkSession, root: str) -> dict[int, int]:
+    """How many readings each delivery day had when it was last merged."""
+    log = try_read(spark, f"{root}/{COMMITS}", schemas.struct(COMMIT_SCHEMA))
+    if log is None:
+        return {}
+    last = log.where("day is not null").groupBy("day").agg(F.max_by("readings", "batch_id").alias("readings"))
+    return {r.day: r.readings for r in last.collect()}
 
 
 def _snapshot_path(root: str, batch_id: int) -> str:
@@ -68,12 +77,14 @@ def read_state(spark: SparkSession, root: str, schema: T.StructType, before: int
 
 
 def merge_state(spark: SparkSession, root: str, batch_id: int, updates: DataFrame, schema: T.StructType,
-                reduce_state: Callable[[DataFrame], DataFrame], previous_id: int | None = -1) -> int:
+                reduce_state: Callable[[DataFrame], DataFrame], previous_id: int | None = -1,
+                day: int | None = None, readings: int | None = None) -> int:
     """Commit the snapshot ``reduce_state(previous ∪ updates)`` as ``batch_id``.
 
     ``previous_id`` names the snapshot to start from when the caller already
     knows it (None for no snapshot); by default the commit log is read.
-    Returns ``batch_id``.
+    ``day`` and ``readings`` note which delivery day was merged, and how many
+    readings it had. Returns ``batch_id``.
     """
     if previous_id == -1:
         ids = [b for b in committed_batches(spark, root) if b < batch_id]
@@ -82,19 +93,19 @@ def merge_state(spark: SparkSession, root: str, batch_id: int, updates: DataFram
     if previous_id is not None:
         merged = tables.read_table(spark, _snapshot_path(root, previous_id), schema).unionByName(merged)
     tables.overwrite(reduce_state(merged).select(*schemas.names(schema)), _snapshot_path(root, batch_id))
-    spark.createDataFrame([(batch_id,)], COMMIT_SCHEMA).write.mode("append").parquet(f"{root}/{COMMITS}")
+    spark.createDataFrame([(batch_id, day, readings)], COMMIT_SCHEMA).write.mode("append").parquet(f"{root}/{COMMITS}")
     return batch_id
 
 
 def merge_status_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
-                       previous_id: int | None = -1) -> int:
+                       previous_id: int | None = -1, day: int | None = None, readings: int | None = None) -> int:
     """Merge a batch of raw readings into the current-status state.
 
     The later timestamp wins per farm and crop, NULL losing to any time; a
     late or repeated reading leaves the stored row in place.
     """
-    return merge_state(spark, root, batch_id, clean.silver_rows(batch), schemas.SILVER, rollups.latest_status,
-                       previous_id)
+    return merge_state(spark, root, batch_id, rollups.current_status(batch), schemas.SILVER, rollups.latest_status,
+                       previous_id, day, readings)
 
 
 def read_status(spark: SparkSession, root: str) -> DataFrame:
@@ -205,32 +216,35 @@ def read_daily(spark: SparkSession, root: str) -> DataFrame:
     return stored if stored is not None else tables.empty(spark, schemas.DAILY_STATS)
 
 
-def sent_days(readings: DataFrame) -> list:
-    """The UTC days of delivery, ascending: the batches of a daily feed."""
-    return sorted(r[0] for r in readings.select(utc_date("sent_at").alias("d")).distinct().collect())
+def sent_days(readings: DataFrame) -> dict:
+    """The UTC days of delivery in order, the batches of a daily feed, with their numbers of readings."""
+    days = readings.groupBy(utc_date("sent_at").alias("day")).count().collect()
+    return {r["day"]: r["count"] for r in sorted(days, key=lambda r: r["day"])}
 
 
 def day_batches(readings: DataFrame):
-    """(batch id, rows) for each UTC delivery day, in day order.
+    """(day as yyyymmdd, its number of readings, its rows) for each UTC delivery day, in day order.
 
     Each batch is a half-open ``sent_at`` range, which reaches the Parquet
     scan, so a batch reads only the row groups of its own day.
     """
-    for day in sent_days(readings):
+    for day, count in sent_days(readings).items():
         start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-        batch_id = day.year * 10_000 + day.month * 100 + day.day
         in_day = (F.col("sent_at") >= F.lit(start)) & (F.col("sent_at") < F.lit(start + timedelta(days=1)))
-        yield batch_id, readings.where(in_day)
+        yield day.year * 10_000 + day.month * 100 + day.day, count, readings.where(in_day)
 
 
 def status_upsert(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
-    """Merge each delivery day into the status state, resuming after the last
-    committed day; returns the status after the last batch."""
-    done = committed_batches(spark, root)
-    last = done[-1] if done else None
-    for batch_id, batch in day_batches(readings):
-        if batch_id not in done:
-            last = merge_status_batch(spark, batch, root, batch_id, previous_id=last)
+    """Merge each delivery day that is new or has gained readings into the newest status.
+
+    Returns the status after the last merge. A day merged again changes nothing
+    but what its new readings change, so a stopped run may simply be repeated.
+    """
+    merged = merged_days(spark, root)
+    last = max(committed_batches(spark, root), default=None)
+    for day, count, batch in day_batches(readings):
+        if merged.get(day) != count:
+            last = merge_status_batch(spark, batch, root, (last or 0) + 1, last, day, count)
     return read_status(spark, root)
 
 
@@ -240,7 +254,7 @@ def daily_stats_late_merge(spark: SparkSession, readings: DataFrame, root: str)
     Every day is applied in order; applying a day again changes nothing, so
     a restart simply runs through the days once more.
     """
-    for _, batch in day_batches(readings):
+    for _, _, batch in day_batches(readings):
         merge_daily_batch(spark, batch, root)
     return read_daily(spark, root)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -138,16 +137,23 @@ def layer_report(spark: SparkSession, layers: list[Layer], k: int = profile.TOP_
     parts = []
     for layer in layers:
         scan = tables.guarded_scan(spark, layer.path, layer.schema)
-        if scan.status != tables.OK:
-            parts.append(spark.createDataFrame([(layer.name, scan.status, None, None, None, None)], REPORT_SCHEMA))
-            continue
-        counted = scan.frame.agg(F.count(F.lit(1)).alias("row_count"))
-        top = profile.top_crops(scan.frame, k).withColumnRenamed("row_count", "label_rows")
-        with_rows = top.select(F.lit(layer.name).alias("layer"), "rank", "label", "label_rows")
-        summary = counted.select(F.lit(layer.name).alias("layer"), F.lit(tables.OK).alias("status"), "row_count")
-        joined = summary.join(with_rows, "layer", "left")
-        parts.append(joined.select("layer", "status", "row_count", "rank", "label", "label_rows"))
-    return reduce(DataFrame.unionByName, parts)
+        rows = [(layer.name, scan.status, None, None, None, None)]
+        if scan.status == tables.OK:
+            try:
+                rows = _layer_rows(layer.name, scan.frame, k)
+            except Exception as error:  # damage that only reading the rows shows
+                tables.LOG.warning("layer %s: %s", layer.name, str(error).splitlines()[0])
+                rows = [(layer.name, tables.UNREADABLE, None, None, None, None)]
+        parts += rows
+    return spark.createDataFrame(parts, REPORT_SCHEMA)
+
+
+def _layer_rows(name: str, frame: DataFrame, k: int) -> list[tuple]:
+    """A readable layer's part of the report: at most ``k`` rows."""
+    count = frame.count()
+    top = profile.top_crops(frame, k).collect()
+    return [(name, tables.OK, count, r["rank"], r["label"], r["row_count"]) for r in top] or \
+        [(name, tables.OK, count, None, None, None)]
 
 
 def dashboard_refresh(spark: SparkSession, daily: DataFrame, replies: DataFrame, root: str,

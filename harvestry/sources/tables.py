@@ -49,13 +49,17 @@ def check_schema(actual: T.StructType, declared: T.StructType) -> None:
             )
 
 
-def read_checked(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_checked(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                 every_file: bool = False) -> DataFrame:
     """Read a table after checking its stored schema against the declared one.
 
+    ``every_file`` has the footers of all files read, in a distributed job, so
+    that one corrupt file among good ones is found too.
+
     The stored schema comes from the file footers, so the check reads no rows;
     a mismatch fails before anything is read.
     """
-    stored = spark.read.format(fmt).load(path)
+    stored = spark.read.format(fmt).option("mergeSchema", every_file).load(path)
     check_schema(stored.schema, schema)
     return spark.read.format(fmt).schema(schema).load(path).select(*[f.name for f in schema.fields])
 
@@ -106,7 +110,7 @@ def guarded_scan(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     failure never propagates.
     """
     try:
-        scan = Scan(read_checked(spark, path, schema, fmt), OK)
+        scan = Scan(read_checked(spark, path, schema, fmt, every_file=True), OK)
     except AnalysisException as error:
         status = MISSING if _condition(error) in _MISSING_CONDITIONS else UNREADABLE
         scan = Scan(empty(spark, schema), status, str(error).splitlines()[0])
@@ -131,16 +135,20 @@ def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list
     writer.save(path)
 
 
+OTHER_DIRECTORIES = 16
+
+
 def partition_key(value: Column) -> Column:
     """A directory-safe key for a partition value.
 
     Short lower-case words become their own directory name, so tidy crops stay
-    readable; any other value (empty, untidy, very long) gets a hash. NULL
+    readable; the other values (empty, untidy, very long) share a fixed number
+    of directories, however many there are. NULL
     stays NULL, which Spark stores as its default partition.
     """
     tidy = value.rlike(r"^[a-z0-9_]{1,48}$")
     return F.when(value.isNull(), F.lit(None).cast("string")).when(tidy, value).otherwise(
-        F.concat(F.lit("h_"), F.substring(F.sha2(value, 256), 1, 24))
+        F.concat(F.lit("other-"), F.pmod(F.xxhash64(value), F.lit(OTHER_DIRECTORIES)).cast("string"))
     )
 
 

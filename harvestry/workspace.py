@@ -24,10 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach"
         )
-    folder = tempfile.mkdtemp(prefix="harvestry-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="harvestry-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

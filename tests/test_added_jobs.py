@@ -12,10 +12,3 @@ def test_request_backlog_accounts_for_every_request(spark, sf001):
     assert totals[0] == distinct_requests == totals[1] + totals[2]
     matched = jobs.request_match_report(spark, sf001).where(F.col("outcome") == "matched").count()
     assert totals[1] == matched
-
-
-def test_status_staleness_flags_old_and_missing_times(spark, sf001):
-    rows = jobs.status_staleness(spark, sf001).collect()
-    assert len(rows) == jobs.status(spark, sf001).count()
-    for r in rows:
-        assert r.stale == (r.hours_since is None or r.hours_since > 48)

@@ -1,14 +1,13 @@
 """Column functions checked against plain-Python definitions on generated
 values, each example a batch of values in one Spark job."""
 
-import math
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from harvestry.functions.colors import crop_color
-from harvestry.functions.text import normalize_label, round_half_up, shortest_decimal_text, stable_round
+from harvestry.functions.text import normalize_label, round_half_up, shortest_decimal_text
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -39,8 +38,7 @@ def test_crop_color_ignores_only_case(spark, values):
 
 
 def _half_up(value, places):
-    text = Decimal(repr(value)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
-    return float(text.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+    return float(Decimal(repr(value)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
 
 
 @SETTINGS
@@ -50,14 +48,6 @@ def test_round_half_up_on_decimal_text(spark, values):
     assert got == [None if v is None else _half_up(v, 1) for v in values]
 
 
-@SETTINGS
-@given(values=doubles)
-def test_stable_round_keeps_six_places(spark, values):
-    got = [r[0] for r in _column(spark, values, "double").orderBy("i").select(stable_round("v")).collect()]
-    for g, v in zip(got, values):
-        assert (g is None) if v is None else abs(g - v) <= 5e-7 + 1e-9 * abs(v)
-
-
 @SETTINGS
 @given(values=st.lists(st.floats(min_value=-180, max_value=180, allow_nan=False), min_size=1, max_size=60))
 def test_shortest_text_reads_back_and_is_shortest(spark, values):
@@ -66,9 +56,3 @@ def test_shortest_text_reads_back_and_is_shortest(spark, values):
         assert float(text) == value and "e" not in text.lower()
         digits = len(text.replace("-", "").replace(".", "").lstrip("0"))
         assert digits <= max(1, len(repr(value).replace("-", "").replace(".", "").lstrip("0").split("e")[0]))
-
-
-def test_nan_and_none_stay_apart(spark):
-    df = _column(spark, [float("nan"), None, 1.25], "double").orderBy("i")
-    got = [r[0] for r in df.select(stable_round("v")).collect()]
-    assert math.isnan(got[0]) and got[1] is None and got[2] == 1.25

@@ -32,11 +32,11 @@ def test_bronze_stream_resumes_without_loss_or_repeats(spark, data_root, scratch
     _land(spark, feed, landing, 2)
     source = f"{landing}/*"
     args = (f"{scratch}/bronze", f"{scratch}/ck")
-    feeds.stream_bronze_append(spark, source, *args, quarantine=f"{scratch}/late").awaitTermination()
+    feeds.stream_bronze_append(spark, source, *args, quarantine=f"{scratch}/late", files_per_batch=1).awaitTermination()
     first = feeds.read_bronze(spark, f"{scratch}/bronze").count()
     _land(spark, repeats, landing, 1, start=10)
     _land(spark, feed.where(F.col("reading_id") % 7 == 0), landing, 1, start=11)
-    feeds.stream_bronze_append(spark, source, *args, quarantine=f"{scratch}/late").awaitTermination()
+    feeds.stream_bronze_append(spark, source, *args, quarantine=f"{scratch}/late", files_per_batch=1).awaitTermination()
     bronze = feeds.read_bronze(spark, f"{scratch}/bronze")
     expected = clean.dedupe_readings(feed)
     assert first == bronze.count() == expected.count()
@@ -53,7 +53,7 @@ def test_silver_stream_matches_batch(spark, data_root, scratch):
     _land(spark, feed, landing, 2)
     _land(spark, feed.where(F.col("reading_id") % 3 == 0), landing, 1, start=5)
     feeds.stream_silver_enrich(spark, f"{landing}/*", f"{scratch}/silver", f"{scratch}/q",
-                               f"{scratch}/ck").awaitTermination()
+                               f"{scratch}/ck", files_per_batch=1).awaitTermination()
     silver = feeds.read_stream_silver(spark, f"{scratch}/silver")
     batch = clean.silver_rows(feed)
     assert silver.exceptAll(batch).count() == 0 and batch.exceptAll(silver).count() == 0
@@ -66,8 +66,8 @@ def test_status_and_daily_streams_match_batch(spark, data_root, scratch):
     feed = jobs.readings(spark, sf)
     landing = f"{scratch}/landing"
     _land(spark, feed, landing, 3)
-    feeds.stream_current_status(spark, f"{landing}/*", f"{scratch}/status", f"{scratch}/ck1").awaitTermination()
-    feeds.stream_daily_stats(spark, f"{landing}/*", f"{scratch}/daily", f"{scratch}/ck2").awaitTermination()
+    feeds.stream_current_status(spark, f"{landing}/*", f"{scratch}/status", f"{scratch}/ck1", files_per_batch=1).awaitTermination()
+    feeds.stream_daily_stats(spark, f"{landing}/*", f"{scratch}/daily", f"{scratch}/ck2", files_per_batch=1).awaitTermination()
     status = incremental.read_status(spark, f"{scratch}/status")
     expected_status = jobs.status(spark, sf)
     assert status.exceptAll(expected_status).count() == 0 and expected_status.exceptAll(status).count() == 0
@@ -88,7 +88,7 @@ def test_weather_stream_keeps_newest_reply(spark, data_root, scratch):
     ordered = replies.withColumn("_late", F.col("fetched_at") > F.lit("2026-04-01").cast("timestamp"))
     ordered.where("_late").drop("_late").coalesce(1).write.parquet(f"{landing}/part-001")
     ordered.where("not _late").drop("_late").coalesce(1).write.parquet(f"{landing}/part-002")
-    feeds.stream_weather_latest(spark, f"{landing}/*", f"{scratch}/w", f"{scratch}/ck").awaitTermination()
+    feeds.stream_weather_latest(spark, f"{landing}/*", f"{scratch}/w", f"{scratch}/ck", files_per_batch=1).awaitTermination()
     live = incremental.read_weather(spark, f"{scratch}/w")
     newest = rollups.latest_per_key(weather_fields(replies), ["grid_lat", "grid_lon"], "fetched_at", ())
     assert live.exceptAll(newest.select(*schemas.names(schemas.WEATHER_FIELDS))).count() == 0
@@ -101,7 +101,7 @@ def test_status_upsert_rerun_changes_nothing(spark, data_root, scratch):
     root = f"{scratch}/status"
     first = spark.createDataFrame(incremental.status_upsert(spark, feed, root).collect(), schemas.SILVER)
     batches = list(incremental.day_batches(feed))
-    batch_id, batch = batches[-1]
+    batch_id, _, batch = batches[-1]
     incremental.merge_status_batch(spark, batch, root, batch_id)
     again = incremental.status_upsert(spark, feed, root)
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
@@ -114,7 +114,7 @@ def test_daily_merge_rerun_changes_nothing(spark, data_root, scratch):
     feed = jobs.readings(spark, sf).where(F.col("sent_at") < F.lit("2026-03-06").cast("timestamp"))
     root = f"{scratch}/daily"
     first = incremental.daily_stats_late_merge(spark, feed, root).collect()
-    _, batch = list(incremental.day_batches(feed))[-2]
+    _, _, batch = list(incremental.day_batches(feed))[-2]
     incremental.merge_daily_batch(spark, batch, root)
     again = incremental.read_daily(spark, root)
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, again.collect()), key=repr)
