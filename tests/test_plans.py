@@ -27,7 +27,7 @@ def test_cleaning_filters_reach_the_scan(spark, sf001):
 
 
 def test_daily_batches_push_their_delivery_range(spark, sf001):
-    _, batch = next(incremental.day_batches(jobs.readings(spark, sf001)))
+    _, _, batch = next(incremental.day_batches(jobs.readings(spark, sf001)))
     text = plan(batch)
     assert "GreaterThanOrEqual(sent_at" in text and "LessThan(sent_at" in text
 
