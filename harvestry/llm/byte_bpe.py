@@ -30,6 +30,7 @@ from harvestry.llm.words import Kept, Words
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 FAN = 16  # children of a node
+KEPT = 120_000  # entries of each of a worker's two caches
 NO_PAIR = 1 << 62
 
 
@@ -84,9 +85,9 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.ranks = ranks
         self.bytes_of = {rank: piece for piece, rank in ranks.items()}
-        pieces = Kept(lambda piece: array("I", merge(piece.encode(), ranks)).tobytes())
+        pieces = Kept(lambda piece: array("I", merge(piece.encode(), ranks)).tobytes(), KEPT)
         split = regex.compile(pattern).findall
-        self.encode = Words(lambda word: b"".join(map(pieces.__getitem__, split(word))), b"".join)
+        self.encode = Words(lambda word: b"".join(map(pieces.__getitem__, split(word))), b"".join, most=KEPT)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, array("I", ids)))

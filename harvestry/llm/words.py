@@ -13,7 +13,7 @@ from collections.abc import Callable
 # Characters with the Unicode property White_Space.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-KEPT = 400_000  # entries of a cache; about 60 MB
+KEPT = 400_000  # entries of a cache; about 90 MB
 KEPT_LENGTH = 64
 
 
@@ -23,15 +23,15 @@ def parts_of(text: str) -> list[str]:
 
 
 class Kept(dict):
-    """The results of ``make`` by string, kept for the first KEPT short strings asked for."""
+    """The results of ``make`` by string, kept for the first ``most`` short strings asked for."""
 
-    def __init__(self, make: Callable):
+    def __init__(self, make: Callable, most: int = KEPT):
         super().__init__()
-        self.make = make
+        self.make, self.most = make, most
 
     def __missing__(self, string: str):
         value = self.make(string)
-        if len(string) <= KEPT_LENGTH and len(self) < KEPT:
+        if len(string) <= KEPT_LENGTH and len(self) < self.most:
             self[string] = value
         return value
 
@@ -44,12 +44,12 @@ class Words:
     texts with longer runs of white space are split by a pattern.
     """
 
-    def __init__(self, make: Callable, join: Callable, white: str = WHITE):
-        self.units = Kept(make)
+    def __init__(self, make: Callable, join: Callable, white: str = WHITE, most: int = KEPT):
+        self.units = Kept(make, most)
         self.split = re.compile(f"[{white}]*[^{white}]+|[{white}]+").findall
         plain = re.compile(f"[ \n][^{white}]+(?:[{white}]+[^{white}]+)*").fullmatch
         # None, for a part whose white space runs on into the next, makes join() fail.
-        self.parts = Kept(lambda part: make(unit) if plain(unit := part if part[:1] == "\n" else f" {part}") else None)
+        self.parts = Kept(lambda part: make(unit) if plain(unit := part if part[:1] == "\n" else f" {part}") else None, most)
         self.ends_white = re.compile(f"[{white}]$").search
         self.join = join
 
