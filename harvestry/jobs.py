@@ -2,20 +2,22 @@
 
 Each function takes a Spark session and the folder holding the Parquet tables
 crop_samples, farm_readings, weather_replies and advice_requests, and returns
-the job's result as a DataFrame. Jobs that write tables put them in a new
-run folder under the session's shared folder (``spark.checkpoint.dir``).
+the job's result as a DataFrame. Jobs that write tables put them under
+``root``, where the next run replaces or continues them; without it they use a
+new folder under the session's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harvestry import schemas, workspace
 from harvestry.functions.time import DEFAULT_AS_OF
-from harvestry.operators import clean, dashboard, expand, profile, rollups
+from harvestry.operators import clean, dashboard, expand, profile, rollups, suitability
 from harvestry.operators import advisory as advice
 from harvestry.operators import weather as wx
-from harvestry.plans import incremental, refresh
+from harvestry.plans import incremental, layers, refresh
 from harvestry.sources import tables
 from harvestry.streaming import feeds
 
@@ -84,9 +86,9 @@ def guarded_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.guarded_scan(spark, path(data_dir, "farm_readings"), schemas.READINGS).frame
 
 
-def layer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The reading feed written laid out by label and read back."""
-    target = f"{workspace.run_folder(spark, 'layer_scan')}/readings_by_label"
+    target = f"{root or workspace.run_folder(spark, 'layer_scan')}/readings_by_label"
     tables.write_partitioned_by_value(readings(spark, data_dir), target, "label")
     return tables.read_partitioned_by_value(spark, target, schemas.READINGS, "label")
 
@@ -99,8 +101,8 @@ def expand_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand.expand_samples(samples).drop("sample_key")
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = f"{workspace.run_folder(spark, 'bronze_ingest')}/bronze"
+def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    target = f"{root or workspace.run_folder(spark, 'bronze_ingest')}/bronze"
     refresh.bronze_ingest(spark, path(data_dir, "crop_samples"), target)
     return refresh.read_bronze(spark, target)
 
@@ -116,15 +118,15 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_readings(readings(spark, data_dir))
 
 
-def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rejected readings with their reasons, written next to silver."""
-    root = workspace.run_folder(spark, "reading_quarantine")
+    root = root or workspace.run_folder(spark, "reading_quarantine")
     refresh.write_counted(clean.reading_quarantine(readings(spark, data_dir)), f"{root}/quarantine")
     return tables.read_table(spark, f"{root}/quarantine", schemas.QUARANTINE)
 
 
-def silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = f"{workspace.run_folder(spark, 'silver_enrich')}/silver"
+def silver_enrich(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    target = f"{root or workspace.run_folder(spark, 'silver_enrich')}/silver"
     refresh.silver_enrich(spark, readings(spark, data_dir), target)
     return refresh.read_silver(spark, target)
 
@@ -140,30 +142,64 @@ def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status(spark, data_dir)
 
 
-def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace.run_folder(spark, "gold_build")
+def gold_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or workspace.run_folder(spark, "gold_build")
     refresh.silver_enrich(spark, readings(spark, data_dir), f"{root}/silver")
     return refresh.gold_build(spark, f"{root}/silver", f"{root}/{refresh.DAILY_STATS}",
                               f"{root}/{refresh.CURRENT_STATUS}")
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.full_refresh(spark, path(data_dir, "crop_samples"), workspace.run_folder(spark, "full_refresh"))
+def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return refresh.full_refresh(spark, path(data_dir, "crop_samples"),
+                                root or workspace.run_folder(spark, "full_refresh"))
 
 
-def status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace.run_folder(spark, "status_upsert")
+def status_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or workspace.run_folder(spark, "status_upsert")
     return incremental.status_upsert(spark, readings(spark, data_dir), root)
 
 
-def daily_stats_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace.run_folder(spark, "daily_stats_late_merge")
+def daily_stats_late_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or workspace.run_folder(spark, "daily_stats_late_merge")
     return incremental.daily_stats_late_merge(spark, readings(spark, data_dir), root)
 
 
 def historical_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-day temperature and pH means per farm and crop, ending at as_of."""
-    return rollups.historical_averages(daily(spark, data_dir), DEFAULT_AS_OF)
+    recent = rollups.taken_within(readings(spark, data_dir), DEFAULT_AS_OF)
+    return rollups.historical_averages(rollups.daily_stats(clean.silver_rows(recent, columns=DAILY_INPUT)), DEFAULT_AS_OF)
+
+
+def nutrient_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each farm's soil over 20 days relative to the samples of its crops."""
+    recent = rollups.taken_within(readings(spark, data_dir), DEFAULT_AS_OF)
+    stats = rollups.daily_stats(clean.silver_rows(recent, columns=DAILY_INPUT))
+    return rollups.nutrient_levels(stats, load(spark, data_dir, "crop_samples"))
+
+
+def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of more than 48 hours without a reading, per farm."""
+    return rollups.device_outages(readings(spark, data_dir))
+
+
+def crop_recommendation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The crop that suits each farm's latest reading, by a model learnt from the samples and stored."""
+    root = root or workspace.run_folder(spark, "crop_recommendation")
+    model = suitability.learn_crops(load(spark, data_dir, "crop_samples"), root)
+    return suitability.crop_recommendation(status(spark, data_dir), model)
+
+
+def crop_history(spark: SparkSession, data_dir: str, crop: str = "rice", root: str | None = None) -> DataFrame:
+    """One crop's readings from bronze stored by label."""
+    target = f"{root or workspace.run_folder(spark, 'crop_history')}/bronze"
+    refresh.write_counted(clean.dedupe_readings(readings(spark, data_dir)), target, by_value="label")
+    return refresh.crop_history(spark, target, crop)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """All layers brought up to date in three runs."""
+    root = root or workspace.run_folder(spark, "incremental_refresh")
+    return layers.incremental_refresh(spark, readings(spark, data_dir), root)
 
 
 def status_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,17 +270,17 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_measure_quantiles(clean.clean_readings(readings(spark, data_dir)))
 
 
-def layer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bronze is the stored feed; silver and gold are refreshed into a run folder."""
-    root = workspace.run_folder(spark, "layer_report")
+    root = root or workspace.run_folder(spark, "layer_report")
     refresh.silver_enrich(spark, readings(spark, data_dir), f"{root}/silver")
     refresh.gold_build(spark, f"{root}/silver", f"{root}/{refresh.DAILY_STATS}", f"{root}/{refresh.CURRENT_STATUS}")
-    layers = [
+    stored = [
         refresh.Layer("bronze", path(data_dir, "farm_readings"), schemas.READINGS),
         refresh.Layer("silver", f"{root}/silver", schemas.SILVER),
         refresh.Layer("gold", f"{root}/{refresh.CURRENT_STATUS}", schemas.SILVER),
     ]
-    return refresh.layer_report(spark, layers)
+    return refresh.layer_report(spark, stored)
 
 
 # Dashboard
@@ -290,11 +326,17 @@ def regional_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.regional_summary(daily(spark, data_dir), replies(spark, data_dir))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace.run_folder(spark, "dashboard_refresh")
+def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or workspace.run_folder(spark, "dashboard_refresh")
     return refresh.dashboard_refresh(spark, daily(spark, data_dir), replies(spark, data_dir), root)
 
 
+def climate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected weather per crop for the ten days after as_of, from what had been delivered by then."""
+    known = readings(spark, data_dir).where(F.col("sent_at") <= F.lit(DEFAULT_AS_OF))
+    return dashboard.climate_forecast(rollups.daily_stats(clean.silver_rows(known, columns=DAILY_INPUT + ["sent_at"])))
+
+
 # Weather
 
 
@@ -322,9 +364,9 @@ def weather_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.weather_request(profile.distinct_locations(status(spark, data_dir)))
 
 
-def fetch_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_weather(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Service replies for every distinct status location, stored before use."""
-    target = f"{workspace.run_folder(spark, 'fetch_weather')}/weather_replies"
+    target = f"{root or workspace.run_folder(spark, 'fetch_weather')}/weather_replies"
     locations = profile.distinct_locations(status(spark, data_dir))
     refresh.write_counted(wx.stored_service_replies(locations, replies(spark, data_dir)), target)
     return spark.read.parquet(target).select("lat", "lon", "weather_status", "body")
@@ -355,51 +397,56 @@ def request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.request_backlog(requests(spark, data_dir), status(spark, data_dir))
 
 
+def request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status and weather known when each advice request came in."""
+    return advice.request_replay(requests(spark, data_dir), readings(spark, data_dir), replies(spark, data_dir))
+
+
 # Streams, each run until the stored feed is consumed
 
 
-def stream_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace.run_folder(spark, "stream_bronze_append")
+def stream_bronze_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or workspace.run_folder(spark, "stream_bronze_append")
     query = feeds.stream_bronze_append(spark, stream_source(data_dir, "farm_readings"), f"{root}/bronze",
                                        f"{root}/checkpoint")
     query.awaitTermination()
     return feeds.read_bronze(spark, f"{root}/bronze")
 
 
-def late_reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace.run_folder(spark, "late_reading_quarantine")
+def late_reading_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or workspace.run_folder(spark, "late_reading_quarantine")
     query = feeds.stream_bronze_append(spark, stream_source(data_dir, "farm_readings"), f"{root}/bronze",
                                        f"{root}/checkpoint", quarantine=f"{root}/late")
     query.awaitTermination()
     return feeds.read_late_quarantine(spark, f"{root}/late")
 
 
-def stream_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace.run_folder(spark, "stream_silver_enrich")
+def stream_silver_enrich(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or workspace.run_folder(spark, "stream_silver_enrich")
     query = feeds.stream_silver_enrich(spark, stream_source(data_dir, "farm_readings"), f"{root}/silver",
                                        f"{root}/quarantine", f"{root}/checkpoint")
     query.awaitTermination()
     return feeds.read_stream_silver(spark, f"{root}/silver")
 
 
-def stream_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace.run_folder(spark, "stream_current_status")
+def stream_current_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or workspace.run_folder(spark, "stream_current_status")
     query = feeds.stream_current_status(spark, stream_source(data_dir, "farm_readings"), f"{root}/status",
                                         f"{root}/checkpoint")
     query.awaitTermination()
     return incremental.read_status(spark, f"{root}/status")
 
 
-def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace.run_folder(spark, "stream_daily_stats")
+def stream_daily_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or workspace.run_folder(spark, "stream_daily_stats")
     query = feeds.stream_daily_stats(spark, stream_source(data_dir, "farm_readings"), f"{root}/daily",
                                      f"{root}/checkpoint")
     query.awaitTermination()
     return incremental.read_daily(spark, f"{root}/daily")
 
 
-def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = workspace.run_folder(spark, "stream_weather_latest")
+def stream_weather_latest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or workspace.run_folder(spark, "stream_weather_latest")
     query = feeds.stream_weather_latest(spark, stream_source(data_dir, "weather_replies"), f"{root}/weather",
                                         f"{root}/checkpoint")
     query.awaitTermination()

@@ -18,7 +18,10 @@ from harvestry.functions import weather as W
 from harvestry import workspace
 from harvestry.functions.text import normalize_label, one_decimal_text
 from harvestry.functions.time import DEFAULT_AS_OF, utc_date
-from harvestry.operators.weather import attach_weather
+from harvestry.operators.asof import latest_known
+from harvestry.operators.clean import geotag, refine
+from harvestry.operators.rollups import historical_averages
+from harvestry.operators.weather import CELL_KEYS, LAT_CELLS, LON_CELLS, attach_weather, cell, weather_fields
 from harvestry.sources.tables import overwrite
 
 INSTRUCTION = (
@@ -35,22 +38,28 @@ def _text(column: str) -> F.Column:
     return F.coalesce(F.col(column), F.lit("N/A"))
 
 
-def context_column() -> F.Column:
+def context_column(averages: bool = False) -> F.Column:
     """Eight lines: identity, the latest reading and the live weather.
 
     Values are the latest reading's; live values show only for an OK reply.
+    With ``averages`` two more lines follow the reading's: its 20-day means.
     """
     ok = F.col("weather_status") == F.lit(W.OK)
 
     def live(column: str) -> F.Column:
         return F.when(ok, F.col(column))
 
+    history = [
+        F.concat(F.lit("Average temperature, last 20 days: "), one_decimal_text("avg_temp_20d"), F.lit("°C")),
+        F.concat(F.lit("Average soil pH, last 20 days: "), one_decimal_text("avg_ph_20d")),
+    ] if averages else []
     lines = [
         F.concat(F.lit("Farm ID: "), _text("farm_id")),
         F.concat(F.lit("Crop: "), _text("label")),
         F.concat(F.lit("Region: "), _text("region")),
         F.concat(F.lit("Latest reading temperature: "), one_decimal_text("temperature"), F.lit("°C")),
         F.concat(F.lit("Latest reading soil pH: "), one_decimal_text("ph")),
+        *history,
         F.concat(F.lit("Current temperature: "), one_decimal_text(live("live_temp")), F.lit("°C")),
         F.concat(F.lit("Conditions: "), F.coalesce(live("conditions"), F.lit("N/A"))),
         F.concat(F.lit("Humidity: "), one_decimal_text(live("live_humidity")), F.lit("%")),
@@ -121,6 +130,52 @@ def farm_advisory(status: DataFrame, replies: DataFrame, model: Callable[[str],
         "farm_id", "label", "lat", "lon", "weather_status", "context", "prompt", "advice", "advice_error")
 
 
+def farm_briefing(status: DataFrame, daily: DataFrame, replies: DataFrame, model: Callable[[str], str], store: str,
+                  as_of: datetime = DEFAULT_AS_OF, instruction: str = INSTRUCTION,
+                  partitions: int = MODEL_PARTITIONS) -> DataFrame:
+    """Advice for every stored status row, its prompt naming the 20-day means of
+    the stored daily stats, which the instruction asks to compare with.
+
+    ``status`` and ``daily`` are the gold tables as they are stored; nothing is
+    rebuilt from readings. The prompts are stored before the model is asked.
+    """
+    workspace.shared_folder(status.sparkSession)
+    means = historical_averages(daily, as_of).select(
+        F.col("farm_id").alias("_farm"), F.col("label").alias("_label"),
+        F.col("avg_temp").alias("avg_temp_20d"), F.col("avg_ph").alias("avg_ph_20d"))
+    known = status.join(means, status["farm_id"].eqNullSafe(means["_farm"]) & status["label"].eqNullSafe(means["_label"]),
+                        "left").drop("_farm", "_label")
+    contexts = attach_weather(known, replies, as_of).select(
+        "farm_id", "label", "lat", "lon", "avg_temp_20d", "avg_ph_20d", context_column(averages=True).alias("context"))
+    prompts = advisory_prompt(contexts, instruction).checkpoint()
+    return with_advice(prompts, generate_advice(prompts, model, store, partitions)).select(
+        *prompts.columns, "advice", "advice_error")
+
+
+def request_replay(requests: DataFrame, readings: DataFrame, replies: DataFrame) -> DataFrame:
+    """What was known when each request came in: the farm's status from the
+    readings delivered by then, and the weather reply fetched last by then.
+
+    A request without a crop asks about every crop its farm ever reports; crops
+    without a clean reading delivered by then give no row.
+    """
+    clean_rows = refine(readings).select("farm_id", "label", "reading_id", "timestamp", "sent_at", "temperature", "ph")
+    crops = clean_rows.select("farm_id", "label").distinct()
+    asks = farm_lookup(requests, crops)
+    # Repeated deliveries are exact copies, so the newest of them is the reading itself.
+    found = latest_known(asks, clean_rows, ["farm_id", "label"], "requested_at", "sent_at",
+                         [F.col("timestamp"), -F.col("reading_id")]).where(F.col("fact").isNotNull())
+    status = geotag(found.select("request_id", "requested_at", "farm_id", "label", "fact.reading_id", "fact.timestamp",
+                                 "fact.temperature", "fact.ph"), ["reading_id"])
+    located = status.withColumn("grid_lat", cell("lat", LAT_CELLS)).withColumn("grid_lon", cell("lon", LON_CELLS))
+    answered = latest_known(located, weather_fields(replies), CELL_KEYS, "requested_at", "fetched_at",
+                            [F.col("fetched_at")])
+    return answered.select(
+        *status.columns, F.coalesce("fact.weather_status", F.lit(W.CONNECTION_ERROR)).alias("weather_status"),
+        F.col("fact.temp").alias("live_temp"), F.col("fact.humidity").alias("live_humidity"),
+        F.col("fact.description").alias("conditions"))
+
+
 def requests_once(requests: DataFrame) -> DataFrame:
     """Each request id once; repeated submissions are exact copies."""
     return requests.distinct()

@@ -135,6 +135,32 @@ def regional_summary(daily: DataFrame, replies: DataFrame, as_of: datetime = DEF
     )
 
 
+FORECAST_HALF_LIFE = 10.0
+
+
+def climate_forecast(daily: DataFrame, as_of: datetime = DEFAULT_AS_OF, days: int = DAYS_AROUND,
+                     half_life: float = FORECAST_HALF_LIFE) -> DataFrame:
+    """Expected temperature and humidity of each crop option for the next days.
+
+    The forecast is the mean of all past days, weighted by how many farms a day
+    speaks for and halved every ``half_life`` days back, so a crop that was last
+    seen long ago still gets one.
+    """
+    today = utc_today(as_of)
+    past = selection_figures(daily.where(F.col("date") <= F.lit(today)))
+    age = F.datediff(F.lit(today), F.col("date"))
+    weight = F.greatest(F.pow(F.lit(0.5), age / half_life), F.lit(1e-200)) * F.col("row_count")
+
+    def expected(measure: str):
+        value = F.col(measure)
+        return (F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight))).alias(measure)
+
+    levels = past.groupBy("crop").agg(expected("temperature"), expected("humidity"))
+    ahead = F.array(*[F.lit(today + timedelta(days=i)) for i in range(1, days + 1)])
+    options = crop_options(daily).select("crop")
+    return options.join(levels, "crop", "left").select(F.explode(ahead).alias("date"), "crop", "temperature", "humidity")
+
+
 def nutrient_series(daily: DataFrame) -> DataFrame:
     """Raw N, P and K means per selected row; the chart computes no ratio."""
     return selection_rows(daily).select("date", "crop", "farm_id", "region", "label", "avg_n", "avg_p", "avg_k")

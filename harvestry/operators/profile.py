@@ -152,26 +152,19 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def measures_long(clean: DataFrame) -> DataFrame:
-    """(label, measure, value) rows, NaN turned into NULL."""
-    pairs = F.array(*[
-        F.struct(F.lit(m).alias("measure"), without_nan(F.col(m).cast("double")).alias("value"))
-        for m in MEASURES
-    ])
-    return clean.select("label", F.explode(pairs).alias("m")).select("label", "m.measure", "m.value")
-
-
 def approx_measure_quantiles(clean: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate quartiles of each measure per label, with exact counts.
+    """Approximate quartiles of each measure per label, with exact counts; NaN counts as missing.
 
-    percentile_approx keeps a bounded sketch per group and merges the
-    per-task sketches, so no group is ever gathered in one place.
+    One aggregation keeps a bounded sketch per label and measure and merges the
+    per-task sketches; only its small result is turned into a row per measure.
     """
-    quartiles = F.percentile_approx("value", list(QUARTILES), accuracy)
-    out = measures_long(clean).groupBy("label", "measure").agg(
-        F.count("value").alias("value_count"), quartiles.alias("q"))
-    return out.select("label", "measure", "value_count",
-                      F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))
+    value = {m: without_nan(F.col(m).cast("double")) for m in MEASURES}
+    sketches = [F.struct(F.lit(m).alias("measure"), F.count(v).alias("value_count"),
+                         F.percentile_approx(v, list(QUARTILES), accuracy).alias("q")).alias(m)
+                for m, v in value.items()]
+    out = clean.groupBy("label").agg(*sketches).select("label", F.explode(F.array(*MEASURES)).alias("m"))
+    return out.select("label", "m.measure", "m.value_count",
+                      F.col("m.q")[0].alias("q25"), F.col("m.q")[1].alias("q50"), F.col("m.q")[2].alias("q75"))
 
 
 def approx_distinct_farms(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -366,3 +366,77 @@ SELECT CAST(timezone('UTC', r.requested_at) AS DATE) AS date, r.channel, count(*
   count(*) FILTER (WHERE g.outcome = 'matched') AS answerable,
   count(*) FILTER (WHERE g.outcome <> 'matched') AS unanswerable
 FROM requests_once r JOIN graded g ON g.request_id = r.request_id GROUP BY ALL"""
+
+DEVICE_OUTAGES_SQL = """
+SELECT farm_id, silent_from, silent_until, (epoch_us(silent_until) - epoch_us(silent_from)) / 3600000000.0 AS hours
+FROM (SELECT farm_id, lag("timestamp") OVER (PARTITION BY farm_id ORDER BY "timestamp") AS silent_from,
+        "timestamp" AS silent_until
+      FROM farm_readings WHERE "timestamp" IS NOT NULL)
+WHERE silent_until > silent_from + INTERVAL 48 HOUR"""
+
+NUTRIENT_LEVELS_SQL = "WITH " + DAILY_STATS_CTE + """,
+soil AS (
+  SELECT farm_id, label, count(*) AS days, avg(avg_n) AS n, avg(avg_p) AS p, avg(avg_k) AS k, avg(avg_ph) AS avg_ph
+  FROM daily_stats WHERE date BETWEEN DATE '2026-04-06' AND DATE '2026-04-25' GROUP BY farm_id, label),
+usual AS (
+  SELECT regexp_replace(lower(label), '^ +| +$', '', 'g') AS name, avg("N") AS n, avg("P") AS p, avg("K") AS k,
+    avg(ph) AS sample_ph
+  FROM crop_samples WHERE "N" IS NOT NULL AND "P" IS NOT NULL AND "K" IS NOT NULL AND ph IS NOT NULL
+    AND NOT isnan(ph) AND ph BETWEEN 0 AND 14 GROUP BY name)
+SELECT s.farm_id, s.label, s.days, s.n / nullif(u.n, 0) AS n_level, s.p / nullif(u.p, 0) AS p_level,
+  s.k / nullif(u.k, 0) AS k_level, s.avg_ph, u.sample_ph
+FROM soil s LEFT JOIN usual u ON u.name = s.label"""
+
+CROP_HISTORY_SQL = "WITH " + READINGS_ONCE_CTE + """
+SELECT * FROM readings_once WHERE regexp_replace(lower(label), '^ +| +$', '', 'g') = 'rice'"""
+
+# The statements above over the readings sent by the moment asked about.
+_SENT_BY_AS_OF = "FROM (SELECT * FROM farm_readings WHERE sent_at <= TIMESTAMPTZ '2026-04-25 12:00:00+00')"
+
+
+def _as_of(sql: str) -> str:
+    return sql.replace("FROM farm_readings", _SENT_BY_AS_OF)
+
+
+STALE_GOLD_SQL = "WITH " + DAILY_STATS_CTE + ", stored AS (" + _as_of(DAILY_STATS_SQL) + """)
+SELECT farm_id, region, label, date, problem FROM (
+  SELECT c.farm_id, c.region, c.label, c.date, CASE WHEN s.farm_id IS NULL THEN 'missing'
+    WHEN """ + " OR ".join(
+        f"NOT (c.{m} IS NOT DISTINCT FROM s.{m} OR coalesce(NOT isnan(c.{m}) AND NOT isnan(s.{m})"
+        f" AND abs(c.{m} - s.{m}) <= 1e-9 * abs(c.{m}), false))"
+        for m in ("avg_temp", "avg_humidity", "avg_ph", "avg_n", "avg_p", "avg_k")) + """ THEN 'stale' END AS problem
+  FROM daily_stats c LEFT JOIN stored s ON s.farm_id = c.farm_id AND s.region = c.region
+    AND s.label IS NOT DISTINCT FROM c.label AND s.date IS NOT DISTINCT FROM c.date)
+WHERE problem IS NOT NULL"""
+
+_BRIEFING_EXPR = CONTEXT_EXPR.replace("  'Current temperature: '", f"""  'Average temperature, last 20 days: ' || {_one_decimal('avg_temp_20d')} || '°C',
+  'Average soil pH, last 20 days: ' || {_one_decimal('avg_ph_20d')},
+  'Current temperature: '""")
+FARM_BRIEFING_SQL = "WITH " + _as_of(STATUS_WEATHER_CTE) + ", means AS (" + _as_of(HISTORICAL_AVERAGES_SQL) + f"""),
+contexts AS (
+  SELECT farm_id, label, lat, lon, avg_temp_20d, avg_ph_20d, {_BRIEFING_EXPR} AS context
+  FROM (SELECT s.*, m.avg_temp AS avg_temp_20d, m.avg_ph AS avg_ph_20d FROM status_weather s
+        LEFT JOIN means m ON m.farm_id = s.farm_id AND m.label IS NOT DISTINCT FROM s.label))
+SELECT *, '{INSTRUCTION_TEXT}' || chr(10) || context AS prompt FROM contexts"""
+
+REQUEST_REPLAY_SQL = "WITH " + SILVER_CTE + "," + WEATHER_FIELDS_CTE + """,
+matched AS (
+  SELECT r.request_id, r.requested_at, s.farm_id, s.label, s.reading_id, s."timestamp", s.temperature, s.ph, s.lat, s.lon,
+    row_number() OVER (PARTITION BY r.request_id, s.label ORDER BY s."timestamp" DESC NULLS LAST, s.reading_id) AS rn
+  FROM (SELECT DISTINCT * FROM advice_requests) r JOIN silver s ON s.farm_id = r.farm_id AND s.sent_at <= r.requested_at
+  WHERE r.label IS NULL OR s.label = regexp_replace(lower(r.label), '^ +| +$', '', 'g'))
+SELECT m.* EXCLUDE (rn, glat, glon), coalesce(w.weather_status, 'Connection Error') AS weather_status, w.temp AS live_temp,
+  w.humidity AS live_humidity, w.description AS conditions
+FROM (SELECT *, CAST(floor(lat) AS INTEGER) AS glat, CAST(floor(lon) AS INTEGER) AS glon FROM matched WHERE rn = 1) m
+ASOF LEFT JOIN weather_fields w ON w.grid_lat = m.glat AND w.grid_lon = m.glon AND m.requested_at >= w.fetched_at"""
+
+INCREMENTAL_REFRESH_SQL = " UNION ALL ".join(f"""
+SELECT TIMESTAMPTZ '{cutoff}+00' AS cutoff, layer, row_count FROM (
+  WITH {LATEST_STATUS_CTE}
+  SELECT 'bronze' AS layer, (SELECT count(DISTINCT reading_id) FROM farm_readings) AS row_count
+  UNION ALL SELECT 'silver', count(*) FROM silver
+  UNION ALL SELECT 'quarantine', (SELECT count(DISTINCT reading_id) FROM farm_readings) - count(*) FROM silver
+  UNION ALL SELECT 'farm_daily_stats', count(*) FROM (SELECT DISTINCT farm_id, label, date FROM silver)
+  UNION ALL SELECT 'farm_current_status', count(*) FROM latest_status)""".replace(
+    "FROM farm_readings", f"FROM (SELECT * FROM farm_readings WHERE sent_at < TIMESTAMPTZ '{cutoff}+00')")
+    for cutoff in ("2026-04-01 00:00:00", "2026-04-25 12:00:00", "2026-06-01 00:00:00"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestry import schemas
-from harvestry.functions.text import without_nan
+from harvestry.functions.text import normalize_label, without_nan
 from harvestry.functions.time import instant, utc_today
 from harvestry.operators import clean
 
@@ -79,6 +80,14 @@ def current_status(readings: DataFrame) -> DataFrame:
 
 HISTORY_DAYS = 20
 STALE_AFTER_HOURS = 48.0
+MAX_GAP = timedelta(hours=48)
+
+
+def taken_within(readings: DataFrame, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
+    """Readings taken in the ``days`` UTC days that end with as_of's date; the range reaches the scan."""
+    today = utc_today(as_of)
+    end = datetime(today.year, today.month, today.day, tzinfo=timezone.utc) + timedelta(days=1)
+    return readings.where((F.col("timestamp") >= F.lit(end - timedelta(days=days))) & (F.col("timestamp") < F.lit(end)))
 
 
 def historical_averages(daily: DataFrame, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
@@ -104,3 +113,62 @@ def status_staleness(readings: DataFrame, as_of: datetime, stale_after_hours: fl
     hours = (F.lit(at) - F.unix_micros("timestamp")) / F.lit(3_600_000_000.0)
     return status.select("farm_id", "label", "timestamp", hours.alias("hours_since"),
                          (hours.isNull() | (hours > F.lit(stale_after_hours))).alias("stale"))
+
+
+def nutrient_levels(daily: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each farm and crop's mean nutrients over its days, relative to the samples
+    of the crop: 1 means as in the samples, less a shortage.
+
+    A crop without samples, or without a name, has no levels; neither has a
+    nutrient whose sample mean is 0.
+    """
+    soil = daily.groupBy("farm_id", "label").agg(
+        F.count(F.lit(1)).alias("days"), F.avg("avg_n").alias("n"), F.avg("avg_p").alias("p"),
+        F.avg("avg_k").alias("k"), F.avg("avg_ph").alias("avg_ph"))
+    usual = samples.where(clean.keep_condition()).groupBy(normalize_label("label").alias("label")).agg(
+        F.avg("N").alias("sample_n"), F.avg("P").alias("sample_p"), F.avg("K").alias("sample_k"),
+        F.avg("ph").alias("sample_ph"))
+    levels = [F.try_divide(F.col(m), F.col(f"sample_{m}")).alias(f"{m}_level") for m in ("n", "p", "k")]
+    return soil.join(usual, "label", "left").select("farm_id", "label", "days", *levels, "avg_ph", "sample_ph")
+
+
+def device_outages(readings: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+    """Stretches of more than ``max_gap`` in which a farm took no reading.
+
+    Times less than ``max_gap`` apart can't bound an outage, so each farm's time
+    line is cut into spans of that length and only their first and last times
+    are compared: a hot farm sends two times per span and task, not its readings.
+    """
+    gap = max(round(max_gap.total_seconds() * 1_000_000), 1)
+    micros = F.unix_micros("timestamp")
+    spans = readings.where(F.col("timestamp").isNotNull()).groupBy(
+        "farm_id", ((micros - F.pmod(micros, F.lit(gap))) / gap).cast("bigint").alias("span")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("farm_id").orderBy("span"))
+    silent = F.unix_micros("silent_until") - F.unix_micros("silent_from")
+    return spans.select("farm_id", before.alias("silent_from"), F.col("first").alias("silent_until")).where(
+        silent > F.lit(round(max_gap.total_seconds() * 1_000_000))).withColumn("hours", silent / F.lit(3_600_000_000.0))
+
+
+MEANS = ("avg_temp", "avg_humidity", "avg_ph", "avg_n", "avg_p", "avg_k")
+TOLERANCE = 1e-9
+
+
+def stale_groups(stored: DataFrame, current: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Groups of the ``current`` daily stats that the ``stored`` ones lack
+    (``missing``) or hold with other means (``stale``).
+
+    Means may differ by ``tolerance`` relative to the current value, since sums
+    depend on the order of their terms. NULL equals NULL and NaN equals NaN.
+    """
+    def differs(mean: str):
+        now, then = F.col(f"c.{mean}"), F.col(f"s.{mean}")
+        number = now.isNotNull() & then.isNotNull() & ~F.isnan(now) & ~F.isnan(then)
+        close = number & (F.abs(now - then) <= F.abs(now) * tolerance)
+        return ~(now.eqNullSafe(then) | close)
+
+    same_group = reduce(lambda a, b: a & b, [F.col(f"c.{k}").eqNullSafe(F.col(f"s.{k}")) for k in DAILY_KEYS])
+    joined = current.alias("c").join(stored.withColumn("_stored", F.lit(True)).alias("s"), same_group, "left")
+    problem = F.when(F.col("s._stored").isNull(), F.lit("missing")).when(
+        reduce(lambda a, b: a | b, map(differs, MEANS)), F.lit("stale"))
+    return joined.select(*[f"c.{k}" for k in DAILY_KEYS], problem.alias("problem")).where("problem is not null")

@@ -164,7 +164,8 @@ HISTORY = "silver_history"
 DAILY = "daily_stats"
 
 
-def merge_daily_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
+def merge_daily_batch(spark: SparkSession, batch: DataFrame, root: str, history: str = HISTORY,
+                      daily: str = DAILY) -> None:
     """Fold a batch of raw readings into daily stats kept under ``root``.
 
     The batch's new clean readings join the silver history first. Then every
@@ -176,7 +177,7 @@ def merge_daily_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
     the batch itself, not from what was new, so running a batch again, after
     a stop at any point, leaves the same table.
     """
-    history_path, daily_path = f"{root}/{HISTORY}", f"{root}/{DAILY}"
+    history_path, daily_path = f"{root}/{history}", f"{root}/{daily}"
     # The batch's rows depend only on its input slice, never on the tables
     # this batch writes, so keeping them in memory is safe: a lost block is
     # recomputed from the same input.
@@ -195,17 +196,15 @@ def _merge_daily_rows(spark: SparkSession, silver: DataFrame, history_path: str,
     without_known(silver, known, "date", "reading_id").write.mode("append").partitionBy("date").parquet(history_path)
     touched = silver.select(*rollups.DAILY_KEYS).distinct()
     history = tables.read_table(spark, history_path, schemas.SILVER).where(in_values("date", dates))
-    recomputed = rollups.daily_stats(history)
     stored = try_read(spark, daily_path, schemas.DAILY_STATS)
     if stored is None:
-        part = recomputed
+        part = rollups.daily_stats(history)
     else:
         stored_part = stored.where(in_values("date", dates))
         keep = stored_part.join(touched, _null_safe_keys(stored_part, touched, rollups.DAILY_KEYS), "left_anti")
         kept_keys = keep.select(*rollups.DAILY_KEYS)
-        fresh_groups = recomputed.join(kept_keys, _null_safe_keys(recomputed, kept_keys, rollups.DAILY_KEYS),
-                                       "left_anti")
-        part = keep.unionByName(fresh_groups)
+        changed = history.join(kept_keys, _null_safe_keys(history, kept_keys, rollups.DAILY_KEYS), "left_anti")
+        part = keep.unionByName(rollups.daily_stats(changed))
     snapshot = part.checkpoint()
     (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(daily_path))

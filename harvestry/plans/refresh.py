@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harvestry import schemas
+from harvestry.functions.text import normalize_label
 from harvestry.functions.time import DEFAULT_AS_OF
 from harvestry.operators import clean, dashboard, expand, profile, rollups
 from harvestry.sources import tables
@@ -26,11 +27,15 @@ DAILY_STATS, CURRENT_STATUS = "farm_daily_stats", "farm_current_status"
 
 def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   by_value: str | None = None) -> int:
-    """Replace the table at ``path`` and return how many rows were written."""
+    """Replace the table at ``path`` and return how many rows were written.
+
+    ``by_value`` names a label column to lay the table out by; spellings of one
+    crop that cleaning makes equal share a directory.
+    """
     seen = Observation()
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     if by_value:
-        tables.write_partitioned_by_value(observed, path, by_value)
+        tables.write_partitioned_by_value(observed, path, by_value, group=normalize_label)
     else:
         tables.overwrite(observed, path, partition_by=partition_by)
     rows = int(seen.get["rows"])
@@ -68,6 +73,14 @@ def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     return tables.read_partitioned_by_value(spark, bronze_path, schemas.BRONZE_FROM_SAMPLES, "label")
 
 
+def crop_history(spark: SparkSession, bronze_path: str, crop: str,
+                 schema: T.StructType = schemas.READINGS) -> DataFrame:
+    """Every stored reading of one crop, as delivered, read from the crop's own directory."""
+    wanted = normalize_label(F.lit(crop))
+    stored = tables.read_partitioned_by_value(spark, bronze_path, schema, "label", only=wanted)
+    return stored.where(normalize_label("label") == wanted)
+
+
 def silver_enrich(spark: SparkSession, readings: DataFrame, silver_path: str, seed: int = clean.SEED) -> int:
     """Write silver partitioned by region; returns the rows written.
 

@@ -10,6 +10,7 @@ ordinary column.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -152,19 +153,28 @@ def partition_key(value: Column) -> Column:
     )
 
 
-def write_partitioned_by_value(df: DataFrame, path: str, column: str, fmt: str = "parquet") -> None:
+def write_partitioned_by_value(df: DataFrame, path: str, column: str, fmt: str = "parquet",
+                               group: Callable[[Column], Column] = lambda value: value) -> None:
     """Replace the table, laid out by the value of ``column``.
 
     The directory level is ``<column>_key``; the value itself stays in the data
-    files, so it reads back exactly as written.
+    files, so it reads back exactly as written. Values with the same ``group``
+    share a directory.
     """
-    keyed = df.withColumn(f"{column}_key", partition_key(F.col(column)))
+    keyed = df.withColumn(f"{column}_key", partition_key(group(F.col(column))))
     overwrite(keyed, path, fmt, [f"{column}_key"])
 
 
 def read_partitioned_by_value(
-    spark: SparkSession, path: str, schema: T.StructType, column: str, fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: T.StructType, column: str, fmt: str = "parquet", only: Column | None = None
 ) -> DataFrame:
-    """Read back a table written by ``write_partitioned_by_value``."""
+    """Read back a table written by ``write_partitioned_by_value``.
+
+    With ``only``, a constant, just the directory of that group is read; it may
+    hold other untidy values too.
+    """
     with_key = T.StructType(schema.fields + [T.StructField(f"{column}_key", T.StringType(), True)])
-    return read_table(spark, path, with_key, fmt).select(*[f.name for f in schema.fields])
+    stored = read_table(spark, path, with_key, fmt)
+    if only is not None:
+        stored = stored.where(F.col(f"{column}_key") == partition_key(only))
+    return stored.select(*[f.name for f in schema.fields])

@@ -88,9 +88,9 @@ def test_approx_distinct_farms_accuracy(spark, sf001):
 def test_approx_quantiles_rank_error(spark, sf001):
     clean_rows = clean.clean_readings(jobs.readings(spark, sf001))
     out = profile.approx_measure_quantiles(clean_rows).where(F.col("label") == "lentil").collect()
-    values = profile.measures_long(clean_rows.where(F.col("label") == "lentil")).toPandas()
+    values = clean_rows.where(F.col("label") == "lentil").toPandas()
     for r in out:
-        series = values[values.measure == r.measure]["value"].dropna().sort_values().to_numpy()
+        series = values[r.measure].dropna().sort_values().to_numpy()
         assert r.value_count == len(series)
         for q, got in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
             ranks = [i for i, v in enumerate(series, start=1) if v == got]

@@ -62,6 +62,11 @@ CASES = {
     "historical_averages": (jobs.historical_averages, R.HISTORICAL_AVERAGES_SQL),
     "status_staleness": (jobs.status_staleness, R.STATUS_STALENESS_SQL),
     "request_backlog": (jobs.request_backlog, R.REQUEST_BACKLOG_SQL),
+    "incremental_refresh": (jobs.incremental_refresh, R.INCREMENTAL_REFRESH_SQL),
+    "request_replay": (jobs.request_replay, R.REQUEST_REPLAY_SQL),
+    "nutrient_levels": (jobs.nutrient_levels, R.NUTRIENT_LEVELS_SQL),
+    "crop_history": (jobs.crop_history, R.CROP_HISTORY_SQL),
+    "device_outages": (jobs.device_outages, R.DEVICE_OUTAGES_SQL),
 }
 
 
