@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.llm import byte_bpe, jobs, language, mixing, pii, simhash
+from harvestry.llm.rows import small_batches
 from harvestry.workspace import run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; ``lang`` becomes the language found."""
+    small_batches(spark)
     found = language.identify(docs, language.fit(docs))
     return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
+    small_batches(spark)
     groups = simhash.near_duplicates(docs, words=4, distance=4)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
@@ -30,6 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind; ``n_chars`` follows the new text."""
+    small_batches(spark)
     return pii.redact_personal_data(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -40,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add every document's token ids, packed as unsigned 32-bit little-endian integers."""
+    small_batches(spark)
     return byte_bpe.encode(docs, jobs.tokenizer("byte_bpe_multi_50k.tiktoken"))
 
 

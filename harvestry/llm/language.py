@@ -25,7 +25,7 @@ UNKNOWN = "und"
 SIZE = 2048  # buckets for letter sequences
 PER_LANGUAGE = 400  # training texts for each language, about
 CLOSE = 0.6  # a score below this is ambiguous
-BLOCK = 1 << 20  # letters at a time
+BLOCK = 1 << 18  # letters at a time
 
 
 @lru_cache(maxsize=1)

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH = 500  # texts
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python workers at most ``BATCH`` rows at a time from now on in this session.
+
+    Texts are far longer than the values Spark's default is made for, and a
+    worker keeps the memory of its largest batch. A smaller setting stays.
+    """
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH:
+        spark.conf.set(BATCH_SETTING, BATCH)
+
+
 def field(name: str) -> Column:
     """The column ``name`` whatever characters its name holds."""
     return F.col(f"`{name}`")
