@@ -57,7 +57,10 @@ def silver(spark, data_dir):
 DAILY_INPUT = ["farm_id", "temperature", "humidity"]
 
 
-def daily(spark, data_dir):
+def daily(spark, data_dir, gold=None):
+    """Daily stats from the table stored at ``gold``, or from the feed where no table is named."""
+    if gold:
+        return dashboard.load_daily_stats(spark, gold)
     return rollups.daily_stats(clean.silver_rows(readings(spark, data_dir), columns=DAILY_INPUT))
 
 
@@ -271,10 +274,10 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Bronze is the stored feed; silver and gold are refreshed into a run folder."""
-    root = root or workspace.run_folder(spark, "layer_report")
-    refresh.silver_enrich(spark, readings(spark, data_dir), f"{root}/silver")
-    refresh.gold_build(spark, f"{root}/silver", f"{root}/{refresh.DAILY_STATS}", f"{root}/{refresh.CURRENT_STATUS}")
+    """Bronze is the stored feed; silver and gold are those under ``root`` as they are, or else built first."""
+    if root is None:
+        root = workspace.run_folder(spark, "layer_report")
+        gold_build(spark, data_dir, root)
     stored = [
         refresh.Layer("bronze", path(data_dir, "farm_readings"), schemas.READINGS),
         refresh.Layer("silver", f"{root}/silver", schemas.SILVER),
@@ -283,52 +286,53 @@ def layer_report(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return refresh.layer_report(spark, stored)
 
 
-# Dashboard
+# Dashboard: over the daily stats stored at ``gold``, if given
 
 
-def crop_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.crop_options(daily(spark, data_dir))
+def crop_options(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    return dashboard.crop_options(daily(spark, data_dir, gold))
 
 
-def day_crop_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.day_crop_selection(daily(spark, data_dir))
+def day_crop_selection(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    return dashboard.day_crop_selection(daily(spark, data_dir, gold))
 
 
-def view_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.view_mode(daily(spark, data_dir))
+def view_mode(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    return dashboard.view_mode(daily(spark, data_dir, gold))
 
 
-def centroid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.centroid(daily(spark, data_dir))
+def centroid(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    return dashboard.centroid(daily(spark, data_dir, gold))
 
 
-def historical_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.historical_weather(daily(spark, data_dir))
+def historical_weather(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    return dashboard.historical_weather(daily(spark, data_dir, gold))
 
 
-def nutrient_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.nutrient_series(daily(spark, data_dir))
+def nutrient_series(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    return dashboard.nutrient_series(daily(spark, data_dir, gold))
 
 
-def ph_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.ph_series(daily(spark, data_dir))
+def ph_series(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    return dashboard.ph_series(daily(spark, data_dir, gold))
 
 
-def crop_color(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.crop_colors(daily(spark, data_dir))
+def crop_color(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    return dashboard.crop_colors(daily(spark, data_dir, gold))
 
 
-def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.map_points(daily(spark, data_dir))
+def map_points(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    return dashboard.map_points(daily(spark, data_dir, gold))
 
 
-def regional_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.regional_summary(daily(spark, data_dir), replies(spark, data_dir))
+def regional_summary(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    return dashboard.regional_summary(daily(spark, data_dir, gold), replies(spark, data_dir))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
+                      gold: str | None = None) -> DataFrame:
     root = root or workspace.run_folder(spark, "dashboard_refresh")
-    return refresh.dashboard_refresh(spark, daily(spark, data_dir), replies(spark, data_dir), root)
+    return refresh.dashboard_refresh(spark, daily(spark, data_dir, gold), replies(spark, data_dir), root)
 
 
 def climate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,9 +123,9 @@ def silver_rows(readings: DataFrame, region: str = REGION, seed: int = SEED,
 def silver_from_keyless(bronze: DataFrame, region: str = REGION, seed: int = SEED) -> DataFrame:
     """Silver for bronze rows that carry no reading id (the expanded samples).
 
-    Nothing identifies such a row, so its coordinates are keyed on the row's
-    own farm, time and measures; identical rows share a position.
+    Nothing identifies such a row, so its coordinates are keyed on its place in
+    the input, and identical rows have positions of their own. They hold as
+    long as the input's splits do; store the result before using it twice.
     """
-    refined = refine(bronze, region)
-    key = ["farm_id", "timestamp", "label", "n", "p", "k", "temperature", "humidity", "ph", "rainfall"]
-    return geotag(refined, key, seed, portable=False).select(*schemas.names(schemas.SILVER_FROM_SAMPLES))
+    placed = refine(bronze, region).withColumn("place", F.monotonically_increasing_id())
+    return geotag(placed, ["place"], seed, portable=False).select(*schemas.names(schemas.SILVER_FROM_SAMPLES))

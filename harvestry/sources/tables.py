@@ -159,10 +159,11 @@ def write_partitioned_by_value(df: DataFrame, path: str, column: str, fmt: str =
 
     The directory level is ``<column>_key``; the value itself stays in the data
     files, so it reads back exactly as written. Values with the same ``group``
-    share a directory.
+    share a directory. Rows are gathered by directory first, and large
+    directories are split, so the number of files follows the size of the data.
     """
     keyed = df.withColumn(f"{column}_key", partition_key(group(F.col(column))))
-    overwrite(keyed, path, fmt, [f"{column}_key"])
+    overwrite(keyed.hint("rebalance", f"{column}_key"), path, fmt, [f"{column}_key"])
 
 
 def read_partitioned_by_value(

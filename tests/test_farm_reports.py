@@ -1,13 +1,15 @@
 """Forecasts and crop recommendations against what the feed shows, and layers kept over several runs."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from harvestry import jobs
+from harvestry import jobs, schemas
 from harvestry.functions.time import DEFAULT_AS_OF, utc_today
 from harvestry.operators import clean, dashboard, rollups, suitability
 from harvestry.plans import layers
+from harvestry.sources import tables
 
 
 def test_forecast_is_about_as_good_as_a_plain_mean(spark, sf001):
@@ -46,3 +48,29 @@ def test_layers_do_not_depend_on_the_number_of_runs(spark, sf001, scratch):
         rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in table.dtypes]
         a, b = table.select(rounded), three[name].select(rounded)
         assert a.count() == b.count() > 0 and a.exceptAll(b).count() == 0, name
+
+
+def test_dashboard_reads_stored_gold(spark, sf001, scratch):
+    jobs.daily_stats(spark, sf001).where("date = '2026-03-05'").write.parquet(f"{scratch}/gold")
+    days = jobs.centroid(spark, sf001, gold=f"{scratch}/gold").select("date").distinct().collect()
+    assert [str(d.date) for d in days] == ["2026-03-05"]
+    assert jobs.crop_options(spark, sf001, gold=f"{scratch}/none").count() == 1  # 'All' alone
+
+
+def test_layer_report_takes_stored_layers_as_they_are(spark, sf001, scratch):
+    status = {r.layer: r.status for r in jobs.layer_report(spark, sf001, root=f"{scratch}/none").collect()}
+    assert status == {"bronze": "ok", "silver": "missing", "gold": "missing"}
+
+
+def test_identical_samples_have_positions_of_their_own(spark):
+    row = {"N": 1, "P": 2, "K": 3, "temperature": 20.0, "humidity": 50.0, "ph": 6.0, "rainfall": 1.0, "label": "rice",
+           "multiplier_id": 0, "farm_id": "FARM_0", "timestamp": datetime(2026, 3, 1)}
+    names = schemas.names(schemas.BRONZE_FROM_SAMPLES)
+    bronze = spark.createDataFrame([tuple(row[n] for n in names)] * 3, schemas.BRONZE_FROM_SAMPLES)
+    assert clean.silver_from_keyless(bronze).select("lat", "lon").distinct().count() == 3
+
+
+def test_few_files_for_each_label(spark, scratch):
+    rows = spark.range(0, 4000, 1, 16).selectExpr("id", "concat('crop', id % 4) as label")
+    tables.write_partitioned_by_value(rows, f"{scratch}/t", "label")
+    assert len(list(Path(f"{scratch}/t").glob("*/*.parquet"))) == 4
