@@ -10,7 +10,7 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body button caption c
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html label legend li main menu nav ol option p pre section
     select summary table tbody td tfoot th thead tr ul""".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN_TAGS = frozenset("head iframe noscript object script style svg template textarea title".split())
+UNSEEN_TAGS = frozenset("iframe noscript object script style svg template textarea title".split())
 # Start tags that end an open element of the same group, as browsers do.
 CLOSES = {tag: frozenset(("p",)) for tag in BLOCK_TAGS - {"button", "label", "option", "select"}}
 CLOSES |= {"li": frozenset(("li", "p")), "dt": frozenset(("dt", "dd", "p")), "dd": frozenset(("dt", "dd", "p")),
@@ -79,6 +79,8 @@ def leaf_blocks(html: str) -> list[Block]:
             flush()
         elif tag == "br":
             runs.append(" ")
+        if tag == "head":  # its end tag may be missing, and whatever it holds unseen has a tag of its own
+            continue
         if closing:
             if any(t == tag for t, _ in open_tags):
                 while open_tags.pop()[0] != tag:

@@ -22,6 +22,15 @@ def test_blocks_of_untidy_markup():
     assert leaf_blocks("") == leaf_blocks("<div><br></div>") == leaf_blocks("<script>x") == []
 
 
+def test_a_head_without_an_end_tag_hides_no_text():
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style><script>x</script>"
+    body = "<body class=b><p>First.</p><p>Second.</p></body></html>"
+    whole = leaf_blocks(f"{head}</head>{body}")
+    assert [b.text for b in whole] == ["First.", "Second."]
+    assert leaf_blocks(head + body) == whole
+    assert [b.text for b in leaf_blocks(f"{head}<p>First.<p>Second.")] == ["First.", "Second."]
+
+
 def test_page_text(spark):
     # A made-up page.
     page = """<html><head><title>T</title></head><body><nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav>
