@@ -8,7 +8,8 @@ value starts and ends, and checks it. Text without anchors costs that pass only.
 Kinds, in the order in which spans with one start are listed: email, ip
 (IPv4), card (payment cards with a valid check digit), phone (international
 numbers), address (web addresses with a user's name in them) and account (the
-value after a word such as "token" or "iban" and a separator).
+value after a word such as "token" and a separator; numbers of accounts,
+passports and the like also without one, and IBANs as they are printed).
 """
 
 from __future__ import annotations
@@ -37,6 +38,13 @@ CARD_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE_DIGITS = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 USER_AND_HOST = re.compile(r"[^\s/@\"'<>]+@[A-Za-z0-9.-]+[^\s\"'<>]*")
 ACCOUNT_VALUE = re.compile(r"(?: ?(?:number|no\.?|id))?\s{0,2}[:=#]\s{0,2}[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,})", re.IGNORECASE)
+# Numbers in groups after a separator or a word such as "number", and unbroken ones right after the cue.
+GROUPED_NUMBER = re.compile(r"(?: ?(?:number|no\.?|id)\s{0,2}[:=#]?|\s{0,2}[:=#])\s{0,2}[\"']?([0-9](?:[ -]?[0-9]){5,})(?![A-Za-z0-9])", re.IGNORECASE)
+PLAIN_NUMBER = re.compile(r"\s{1,2}([0-9](?:-?[0-9]){5,})(?![A-Za-z0-9])")
+PASSPORT_NUMBER = re.compile(r"(?: ?(?:number|no\.?|id))?\s{1,2}([A-Za-z]{1,2}[0-9]{6,9})(?![A-Za-z0-9])", re.IGNORECASE)
+IBAN = re.compile(r"(?: ?(?:number|no\.?))?[\s:=#\"']{0,5}([A-Z]{2}[0-9]{2}(?:[ \xa0-]?[A-Z0-9]){11,30})", re.IGNORECASE | re.ASCII)
+NUMBERS = {"account": (GROUPED_NUMBER, PLAIN_NUMBER), "ssn": (GROUPED_NUMBER, PLAIN_NUMBER),
+           "passport": (GROUPED_NUMBER, PLAIN_NUMBER, PASSPORT_NUMBER)}
 
 SPANS = "array<struct<start: int, kind: string, end: int>>"
 
@@ -50,7 +58,7 @@ def anchors() -> ahocorasick.Automaton:
         found.add_word(sign, (sign, len(sign)))
     for cue in IDENTIFIER_CUES:
         for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, ("cue", len(form)))
+            found.add_word(form, (cue, len(form)))
     found.make_automaton()
     return found
 
@@ -61,6 +69,31 @@ def check_digit_fits(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+def iban_at(text: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the IBAN after a cue that ends at ``at``.
+
+    Groups are read as far as they may belong to it. It ends with the last
+    group up to which length and check digits (modulo 97) are right.
+    """
+    if not (m := IBAN.match(text, at)):
+        return None
+    start = m.start(1)
+    for end in range(m.end(1), start + 14, -1):
+        if text[end - 1].isalnum() and not text[end:end + 1].isalnum():
+            plain = "".join(c for c in text[start:end] if c.isalnum())
+            if len(plain) >= 15 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+                return start, end
+    return None
+
+
+def identifier_at(text: str, at: int, cue: str) -> tuple[int, int] | None:
+    """Start and end of the value that a cue ending at ``at`` announces: the longest that one of its forms allows."""
+    if cue == "iban" and (found := iban_at(text, at)):
+        return found
+    forms = (ACCOUNT_VALUE, *NUMBERS.get(cue, ()))
+    return max((m.span(1) for form in forms if (m := form.match(text, at))), key=lambda s: s[1], default=None)
+
+
 def spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of each value in ``text``, in code points, end exclusive.
 
@@ -100,8 +133,8 @@ def spans(text: str) -> list[tuple[int, int, int]]:
                 start -= 1
             if start < at and (m := USER_AND_HOST.match(text, last + 1)):
                 keep(ADDRESS, start, m.end())
-        elif at >= free[ACCOUNT] and not (at and text[at - 1].isalpha()) and (m := ACCOUNT_VALUE.match(text, last + 1)):
-            keep(ACCOUNT, m.start(1), m.end(1), any(c in DIGITS for c in m[1]))
+        elif at >= free[ACCOUNT] and not (at and text[at - 1].isalpha()) and (value := identifier_at(text, last + 1, anchor)):
+            keep(ACCOUNT, *value, any(c in DIGITS for c in text[slice(*value)]))
     return sorted(found)
 
 

@@ -134,6 +134,27 @@ def test_personal_data_is_redacted(spark):
     assert got == ["mail <EMAIL> now", 'token = "<ACCOUNT>"', "see <ADDRESS>", "see https://ex.org/x", None, "", "plain text 12"]
 
 
+def test_printed_ibans_and_numbers_without_a_separator():
+    # Made-up texts; the IBANs are the published examples.
+    for text, value in [
+        ("IBAN: DE89 3704 0044 0532 0130 00 and thanks", "DE89 3704 0044 0532 0130 00"),
+        ("my iban is below\nIBAN GB82 WEST 1234 5698 7654 32.", "GB82 WEST 1234 5698 7654 32"),
+        ("iban=DE89370400440532013000", "DE89370400440532013000"),
+        ("iban: XX12345678", "XX12345678"),
+        ("account number 12345678", "12345678"),
+        ("Account 12345678, please", "12345678"),
+        ("account no. 1234 5678 90 is mine", "1234 5678 90"),
+        ("account: 1234 5678", "1234 5678"),
+        ("account: ab12cd34", "ab12cd34"),
+        ("passport number C0123456", "C0123456"),
+        ("SSN 078-05-1120", "078-05-1120"),
+    ]:
+        assert [text[a:b] for a, k, b in pii.spans(text) if k == pii.ACCOUNT] == [value], text
+        assert value not in pii.redact(text)
+    for text in ("an account of 12 pages", "account 2024 was good", "IBAN DE88 3704 0044 0532 0130 00", "the passport office"):
+        assert not [s for s in pii.spans(text) if s[1] == pii.ACCOUNT], text
+
+
 def test_mixture_evens_sources_out_within_the_limit(spark):
     sources = ["big"] * 600 + ["mid"] * 200 + ["small"] * 100 + [None] * 100
     docs = frame(spark, ["w " * 10] * 1000, sources).union(frame(spark, [None, ""]))
