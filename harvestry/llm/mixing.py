@@ -5,7 +5,8 @@ A source's weight is its share of all tokens, raised to an exponent from 0
 by narrowing an interval until the mixture has the entropy asked for, or is as
 even as it can be while no source is repeated more than the limit. Weights then
 become token budgets. Each pass over a source is a new random order of
-its blocks of documents, and the last pass ends where the budget does.
+its blocks of documents, and the last pass ends where the budget does. Every
+block has its own stretch of a pass, with its documents spread over it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from harvestry.llm.rows import field, free_name
 from harvestry.workspace import run_folder
 
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 18  # in a block at most, about
+LEAST_BLOCKS = 256  # of a source, however small
 STEPS = 32  # parts of the interval in one pass over the sources
 
 
@@ -27,6 +29,20 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(field(text), F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
 
 
+def turn(block: Column, blocks: Column, *keys: Column) -> Column:
+    """A block's place, from 0, in the random order of ``blocks`` blocks that ``keys`` stand for.
+
+    ``blocks`` is a power of two up to 2^30. Adding a number, multiplying by an odd one and folding
+    high bits onto low ones each keep different blocks apart, so no place is given twice.
+    """
+    for i in range(3):
+        drawn = F.xxhash64(F.lit(i), *keys)
+        factor = F.pmod(drawn, F.lit(1 << 30)) * 2 + 1
+        block = (block + F.pmod(F.shiftright(drawn, 31), blocks)) % blocks * factor % blocks
+        block = block.bitwiseXOR(F.shiftright(block, 4))
+    return block
+
+
 @dataclass(frozen=True)
 class Target:
     """What the exponent must meet: an entropy in nats, a repetition limit, or both (the limit wins)."""
@@ -87,17 +103,18 @@ def mix_sources(documents: DataFrame, target: Target, budget: int | None = None,
         .otherwise(1.0)
     # Rounding must not take a document from a source that is to be read once.
     passes = F.when(F.abs(passes - F.round(passes)) < 1e-9, F.round(passes)).otherwise(passes)
-    plan = sources.select("source", passes.alias("passes"), F.ceil((F.col("size") + 1) / BLOCK_TOKENS).alias("blocks"),
+    wanted = F.least(F.greatest(F.col("size") / BLOCK_TOKENS, F.lit(LEAST_BLOCKS)), F.lit(1 << 30))
+    blocks = F.pow(F.lit(2.0), F.ceil(F.log2(wanted))).cast("long")
+    plan = sources.select("source", passes.alias("passes"), blocks.alias("blocks"),
                           F.floor((passes - F.floor(passes)) * F.col("size")).alias("rest"))
     plan.write.parquet(f"{folder}/plan")
     plan = spark.read.parquet(f"{folder}/plan")
 
     # The last pass: whole blocks in random order, then documents of one block, while the budget lasts.
-    turn = F.xxhash64(F.lit(seed), F.floor("passes"), "source", "block")
     placed = sizes.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))) \
         .withColumn("block", F.pmod("lot", "blocks"))
-    blocks = placed.groupBy("source", "passes", "rest", "block").agg(F.sum("tokens").alias("tokens")) \
-        .withColumn("turn", turn)
+    blocks = placed.groupBy("source", "passes", "rest", "blocks", "block").agg(F.sum("tokens").alias("tokens")) \
+        .withColumn("turn", turn(F.col("block"), F.col("blocks"), F.lit(seed), F.floor("passes"), F.col("source")))
     ordered = Window.partitionBy("source").orderBy("turn", "block")
     before = F.sum("tokens").over(ordered) - F.col("tokens")
     blocks.withColumn("before", before).withColumn("left", F.col("rest") - F.col("before")) \
@@ -129,8 +146,10 @@ def mix_sources(documents: DataFrame, target: Target, budget: int | None = None,
     again = F.coalesce(F.col(mine)["lot"] <= F.col(its)["last_lot"], F.lit(False)) & (F.col(ours)["passes"] > whole)
     copies = (whole + again.cast("int")).cast("int")
     pass_no = F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1)).otherwise(F.array().cast("array<int>")))
-    chance = F.xxhash64(F.lit(seed), F.col("pass_no").cast("long"), F.col(mine)["source"], block) / F.lit(2.0 ** 64) + 0.5
+    place = turn(block, F.col(ours)["blocks"], F.lit(seed), F.col("pass_no").cast("long"), F.col(mine)["source"])
+    within = F.col(mine)["lot"] / F.lit(2.0 ** 64) + 0.5  # documents follow each other by lot, as where the last pass ends
+    reached = (place + within) / F.col(ours)["blocks"]
     rows = rows.select("*", pass_no.alias("pass_no"))
     passes = F.col(ours)["passes"]
-    return rows.withColumn("position", (F.col("pass_no") + F.least(chance, passes - F.col("pass_no"))) / passes) \
+    return rows.withColumn("position", (F.col("pass_no") + F.least(reached, passes - F.col("pass_no"))) / passes) \
         .select(*(field(c) for c in kept), "pass_no", "position")

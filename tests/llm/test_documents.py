@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from harvestry.llm import language, mixing, pii, quality, simhash
 
@@ -165,6 +166,23 @@ def test_mixture_evens_sources_out_within_the_limit(spark):
     assert got.position.between(0, 1).all()
 
 
+def test_every_stretch_of_a_mixture_holds_all_sources(spark):
+    docs = frame(spark, ["w " * 10] * 4000, ["a"] * 2000 + ["b"] * 1200 + ["c"] * 800)
+    got = mixing.mix_sources(docs, mixing.Target(repetition=1.5)).toPandas()
+    assert got.position.nunique() > 0.95 * len(got)
+    whole = got.source.value_counts(normalize=True)
+    for _, part in got.groupby((got.position * 10).clip(upper=9).astype(int)):
+        assert (part.source.value_counts(normalize=True) - whole).abs().max() < 0.12
+
+
+def test_blocks_take_every_place_once_in_each_pass(spark):
+    blocks = spark.range(4096).crossJoin(spark.range(3).toDF("pass_no"))
+    got = blocks.withColumn("turn", mixing.turn(F.col("id"), F.lit(4096), F.col("pass_no"))).toPandas()
+    orders = [tuple(p.sort_values("id").turn) for _, p in got.groupby("pass_no")]
+    assert all(sorted(o) == list(range(4096)) for o in orders) and len(set(orders)) == 3
+    assert all(abs(np.corrcoef(o, range(4096))[0, 1]) < 0.1 for o in orders)
+
+
 def test_mixture_meets_an_entropy_and_a_budget(spark):
     docs = frame(spark, ["w " * 10] * 1000, ["a"] * 900 + ["b"] * 100)
     got = mixing.mix_sources(docs, mixing.Target(entropy=0.6), budget=5000).toPandas()
