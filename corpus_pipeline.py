@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestry.llm import byte_bpe, jobs, language, mixing, pii, simhash
+from harvestry.llm import byte_bpe, jobs, language, pii, simhash
 from harvestry.llm.rows import small_batches
 from harvestry.workspace import run_folder
 
@@ -39,7 +39,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of small sources, up to twice, so that the mixture is more even; none is lost."""
-    return mixing.mix_sources(docs, jobs.MIXTURE).select(*docs.columns)
+    small_batches(spark)
+    return jobs.mix_by_tokens(spark, docs, docs.columns).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -34,10 +34,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_text.extract_text(pages).drop("html").withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def mix_by_tokens(spark: SparkSession, documents: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the documents that the mixture of sources takes, with ``pass_no`` and ``position``.
+
+    Tokens are counted once and stored with the columns. Places are drawn by id
+    and text, so documents that share an id, or have none, lie apart.
+    """
+    folder = run_folder(spark, "token_counts")
+    counted = token_counts.count_tokens(documents, tokenizer("piece_bpe_32k.model"))
+    counted.select(*columns, "n_tokens", F.xxhash64("doc_id", "text").alias("draw")).write.parquet(folder)
+    return mixing.mix_sources(spark.read.parquet(folder), MIXTURE, key="draw", tokens=F.col("n_tokens")).select(*columns, "pass_no", "position")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the mixture of sources takes, how often, and in what order."""
-    mixed = mixing.mix_sources(load(spark, data_dir, "documents"), MIXTURE)
-    return mixed.select("doc_id", "source", "pass_no", "position")
+    return mix_by_tokens(spark, load(spark, data_dir, "documents"), ["doc_id", "source"])
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
