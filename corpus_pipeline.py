@@ -17,10 +17,18 @@ from harvestry.workspace import run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; ``lang`` becomes the language found."""
+    """Drop documents without a letter; ``lang`` becomes the language found.
+
+    Languages are learned from the documents that name theirs. Where none
+    does, there is nothing to tell languages by, and ``lang`` stays as it is.
+    """
     small_batches(spark)
-    found = language.identify(docs, language.fit(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = language.fit(docs)
+    if not model.languages:
+        return written
+    found = F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred")).otherwise(F.col("lang"))
+    return language.identify(written, model).withColumn("lang", found).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

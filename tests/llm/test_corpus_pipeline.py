@@ -21,3 +21,12 @@ def test_sources_without_spaces_count_by_tokens(spark):
     rows += [(100 + i, "the cat sat on the mat " * 8, "en", "english") for i in range(100)]
     mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows), "").groupBy("source").count().collect()
     assert all(100 <= r["count"] <= 115 for r in mixed), mixed
+
+
+def test_documents_stay_where_no_language_is_named(spark):
+    docs = documents(spark, [(1, "one text", None, "a"), (2, "今天", None, "a"), (3, None, None, "a"), (4, "12 !?", None, "a")])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((d.doc_id, d.lang) for d in kept) == [(1, None), (2, None)]
+    named = docs.union(documents(spark, [(5, "one more text", "en", "a")]))
+    kept = corpus_pipeline.keep_known_languages(spark, named, "").collect()
+    assert sorted((d.doc_id, d.lang) for d in kept) == [(1, "en"), (2, "en"), (5, "en")]
