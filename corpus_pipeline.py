@@ -32,11 +32,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
+
+    A missing id comes after all others, and a digest of the whole row decides
+    between equal ones, so every group keeps exactly one row.
+    """
     small_batches(spark)
-    groups = simhash.near_duplicates(docs, words=4, distance=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    digest = F.sha2(F.to_json(F.struct(*docs.columns)), 256)
+    keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", digest.alias("digest")).alias("row"), "text")
+    groups = simhash.near_duplicates(keyed, words=4, distance=4, key="row")
+    first = groups.where(F.col("row").eqNullSafe(F.col("component_id"))).select("row.digest").distinct()
+    return docs.withColumn("digest", digest).join(first, "digest", "left_semi").dropDuplicates(["digest"]).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,3 +30,13 @@ def test_documents_stay_where_no_language_is_named(spark):
     named = docs.union(documents(spark, [(5, "one more text", "en", "a")]))
     kept = corpus_pipeline.keep_known_languages(spark, named, "").collect()
     assert sorted((d.doc_id, d.lang) for d in kept) == [(1, "en"), (2, "en"), (5, "en")]
+
+
+def test_every_group_of_near_duplicates_keeps_one_document(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcde"}
+    rows = [(None, texts["a"]), (None, texts["b"]), (7, texts["c"]), (7, texts["d"]), (7, texts["d"]),
+            (None, texts["e"]), (9, texts["e"]), (8, texts["e"])]
+    docs = documents(spark, [(i, t, "en", "a") for i, t in rows])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((d.text[0], d.doc_id) for d in kept if d.doc_id) == [("c", 7), ("d", 7), ("e", 8)]
+    assert sorted(d.text[0] for d in kept if d.doc_id is None) == ["a", "b"]
