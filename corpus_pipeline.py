@@ -1,7 +1,8 @@
 """A corpus pipeline: from raw documents to an encoded training mixture.
 
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps,
-with the columns of ``documents``; the last adds token ids. ``run`` writes each
+with the columns of ``documents``; the source mixture adds their position in
+it, and the last stage token ids. ``run`` writes each
 stage's result to the shared folder and reads it again, so that a lost executor
 costs one stage at most.
 """
@@ -52,14 +53,22 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources, up to twice, so that the mixture is more even; none is lost."""
+    """Repeat documents of small sources, up to twice, so that the mixture is more even; none is lost.
+
+    Rows come in the mixture's order, by ``position``.
+    """
     small_batches(spark)
-    return jobs.mix_by_tokens(spark, docs, docs.columns).select(*docs.columns)
+    return jobs.mix_by_tokens(spark, docs, docs.columns).select(*docs.columns, "position").orderBy("position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add every document's token ids, packed as unsigned 32-bit little-endian integers."""
+    """Add every document's token ids, packed as unsigned 32-bit little-endian integers.
+
+    Stored rows are not read in the order of their files, so those of a mixture are put in order again.
+    """
     small_batches(spark)
+    if "position" in docs.columns:
+        docs = docs.orderBy("position")
     return byte_bpe.encode(docs, jobs.tokenizer("byte_bpe_multi_50k.tiktoken"))
 
 

@@ -1,7 +1,9 @@
 """The corpus pipeline's stages on small made-up rows."""
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -40,3 +42,17 @@ def test_every_group_of_near_duplicates_keeps_one_document(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted((d.text[0], d.doc_id) for d in kept if d.doc_id) == [("c", 7), ("d", 7), ("e", 8)]
     assert sorted(d.text[0] for d in kept if d.doc_id is None) == ["a", "b"]
+
+
+@needs_tokenizers
+def test_written_files_hold_the_mixture_in_order(spark, scratch):
+    rows = [(i, f"text number {i} of the source", "en", "ab"[i // 200]) for i in range(400)]
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows), "")
+    mixed.write.parquet(f"{scratch}/mixed")
+    shuffled = spark.read.parquet(f"{scratch}/mixed").repartition(5)
+    corpus_pipeline.encode(spark, shuffled, "").write.parquet(f"{scratch}/encoded")
+    for folder in ("mixed", "encoded"):
+        files = sorted(Path(scratch, folder).glob("*.parquet"))
+        stored = [r for f in files for r in pq.read_table(f, columns=["position", "source"]).to_pylist()]
+        assert [r["position"] for r in stored] == sorted(r["position"] for r in stored)
+        assert 70 <= sum(r["source"] == "a" for r in stored[:200]) <= 130
