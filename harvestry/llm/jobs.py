@@ -1,7 +1,7 @@
 """Runnable corpus jobs over a folder of stored tables.
 
 Each function takes a Spark session and the folder holding the Parquet tables
-documents, pages and embeddings, and returns the job's result. Tokenizer files
+documents, pages, benchmark and embeddings, and returns the job's result. Tokenizer files
 are looked up in the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.llm import (
-    byte_bpe, id_files, language, mixing, page_text, pii, quality, simhash, token_counts, vector_search,
+    byte_bpe, id_files, language, licenses, manifest, mixing, page_text, pii, quality, simhash, target_sampling, token_counts,
+    vector_search,
 )
 from harvestry.workspace import run_folder
 
@@ -113,3 +114,33 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter of the documents that a draw by likeness to the benchmark texts takes, and every document's weight."""
+    drawn = target_sampling.resample(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def verified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof in the manifest, checked against copies of which half have lost their line breaks."""
+    documents = load(spark, data_dir, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    siblings = F.translate("proof", manifest.HERE + manifest.NEXT, "")
+    return manifest.manifest(documents, now={"text": text}).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or holds, and where it names them."""
+    found = licenses.scan_licenses(load(spark, data_dir, "documents"))
+    named = F.filter("licenses", lambda m: m["template"].isin(*licenses.PHRASES))
+
+    def labels(places):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda m: m["label"]))), ",")
+
+    starts = F.transform(named, lambda m: m["start"])
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(named).alias("base_labels"), labels(F.col("licenses")).alias("labels"), "score")
