@@ -20,15 +20,31 @@ KEY_MISSING = "Key Missing"
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
+# What an object with repeated keys is read by; of equal keys the last counts.
+_FIELDS = "main struct<temp: variant, humidity: variant>, weather array<struct<description: variant>>"
+_JSON_STRING = r'"[^"\\\x00-\x1f]*+(?:\\.[^"\\\x00-\x1f]*+)*+"'
+
+
 def parsed_body(body: Column) -> Column:
     """The body's JSON value, or NULL unless the whole body is one value.
 
-    Parsed as the only element of an array, since the parser takes text that
-    merely starts with a value.
+    The parser takes text that merely starts with a value. So the body is parsed
+    as the first of two elements of an array, and the second must be found as
+    well; it is drawn from the body, so no body can hold it.
+
+    Variants refuse objects that repeat a key, though such JSON is valid. Only
+    for those are the fields read one by one, after the body has passed Spark's
+    other JSON parser, which would also take single quotes and line breaks in strings.
     """
-    elements = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    alone = F.try_variant_get(elements, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(elements, "$[0]", "variant"))
+    mark = F.xxhash64(body).cast("string")
+    pair = F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]'))
+    elements = F.try_parse_json(pair)
+    whole = F.try_variant_get(elements, "$[1]", "string") == mark
+    outside = F.regexp_replace(body, _JSON_STRING, "")
+    repeats_keys = elements.isNull() & (F.json_array_length(pair) == 2) & (F.get_json_object(pair, "$[1]") == mark) \
+        & ~outside.rlike("[\"']")
+    return F.when(whole, F.try_variant_get(elements, "$[0]", "variant")).when(
+        repeats_keys, F.to_variant_object(F.from_json(body, _FIELDS)))
 
 
 def reply_status(http_status: Column, parsed: Column) -> Column:
