@@ -9,6 +9,8 @@ new folder under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,10 +201,11 @@ def crop_history(spark: SparkSession, data_dir: str, crop: str = "rice", root: s
     return refresh.crop_history(spark, target, crop)
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """All layers brought up to date in three runs."""
+def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
+                        cutoffs: tuple[datetime, ...] = layers.CUTOFFS) -> DataFrame:
+    """All layers brought up to date, in one run per cutoff, with what was sent before it."""
     root = root or workspace.run_folder(spark, "incremental_refresh")
-    return layers.incremental_refresh(spark, readings(spark, data_dir), root)
+    return layers.incremental_refresh(spark, readings(spark, data_dir), root, cutoffs)
 
 
 def status_staleness(spark: SparkSession, data_dir: str) -> DataFrame:

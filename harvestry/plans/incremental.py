@@ -34,7 +34,8 @@ from harvestry.sources import tables
 
 COMMITS = "_commits"
 SNAPSHOTS = "snapshots"
-COMMIT_SCHEMA = "batch_id bigint, day bigint, readings bigint"
+COMMIT_SCHEMA = "batch_id bigint, day bigint, content bigint"
+MERGED_DAYS = "_merged_days"
 
 
 def try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -55,13 +56,13 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted({r.batch_id for r in log.select("batch_id").distinct().collect()})
 
 
-def merged_days(spark: SparkSession, root: str) -> dict[int, int]:
-    """How many readings each delivery day had when it was last merged."""
-    log = try_read(spark, f"{root}/{COMMITS}", schemas.struct(COMMIT_SCHEMA))
-    if log is None:
+def merged_days(spark: SparkSession, log: str, order: str = "batch_id") -> dict[int, int]:
+    """What each delivery day held when it was last merged, as ``day_batches`` tells it."""
+    noted = try_read(spark, log, schemas.struct(f"{order} bigint, day bigint, content bigint"))
+    if noted is None:
         return {}
-    last = log.where("day is not null").groupBy("day").agg(F.max_by("readings", "batch_id").alias("readings"))
-    return {r.day: r.readings for r in last.collect()}
+    last = noted.where("day is not null").groupBy("day").agg(F.max_by("content", order).alias("content"))
+    return {r.day: r.content for r in last.collect()}
 
 
 def _snapshot_path(root: str, batch_id: int) -> str:
@@ -78,13 +79,13 @@ def read_state(spark: SparkSession, root: str, schema: T.StructType, before: int
 
 def merge_state(spark: SparkSession, root: str, batch_id: int, updates: DataFrame, schema: T.StructType,
                 reduce_state: Callable[[DataFrame], DataFrame], previous_id: int | None = -1,
-                day: int | None = None, readings: int | None = None) -> int:
+                day: int | None = None, content: int | None = None) -> int:
     """Commit the snapshot ``reduce_state(previous ∪ updates)`` as ``batch_id``.
 
     ``previous_id`` names the snapshot to start from when the caller already
     knows it (None for no snapshot); by default the commit log is read.
-    ``day`` and ``readings`` note which delivery day was merged, and how many
-    readings it had. Returns ``batch_id``.
+    ``day`` and ``content`` note which delivery day was merged, and what it
+    held. Returns ``batch_id``.
     """
     if previous_id == -1:
         ids = [b for b in committed_batches(spark, root) if b < batch_id]
@@ -93,19 +94,19 @@ def merge_state(spark: SparkSession, root: str, batch_id: int, updates: DataFram
     if previous_id is not None:
         merged = tables.read_table(spark, _snapshot_path(root, previous_id), schema).unionByName(merged)
     tables.overwrite(reduce_state(merged).select(*schemas.names(schema)), _snapshot_path(root, batch_id))
-    spark.createDataFrame([(batch_id, day, readings)], COMMIT_SCHEMA).write.mode("append").parquet(f"{root}/{COMMITS}")
+    spark.createDataFrame([(batch_id, day, content)], COMMIT_SCHEMA).write.mode("append").parquet(f"{root}/{COMMITS}")
     return batch_id
 
 
 def merge_status_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
-                       previous_id: int | None = -1, day: int | None = None, readings: int | None = None) -> int:
+                       previous_id: int | None = -1, day: int | None = None, content: int | None = None) -> int:
     """Merge a batch of raw readings into the current-status state.
 
     The later timestamp wins per farm and crop, NULL losing to any time; a
     late or repeated reading leaves the stored row in place.
     """
     return merge_state(spark, root, batch_id, rollups.current_status(batch), schemas.SILVER, rollups.latest_status,
-                       previous_id, day, readings)
+                       previous_id, day, content)
 
 
 def read_status(spark: SparkSession, root: str) -> DataFrame:
@@ -216,45 +217,59 @@ def read_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sent_days(readings: DataFrame) -> dict:
-    """The UTC days of delivery in order, the batches of a daily feed, with their numbers of readings."""
-    days = readings.groupBy(utc_date("sent_at").alias("day")).count().collect()
-    return {r["day"]: r["count"] for r in sorted(days, key=lambda r: r["day"])}
+    """The UTC days of delivery in order, the batches of a daily feed, each with a number for what it holds.
+
+    The number follows from the ids of all the day's rows, so it changes with
+    any row that comes or goes, also where their count stays the same. Ids are
+    added up by halves of their hashes, partially in every task.
+    """
+    mark = F.xxhash64("reading_id")
+    days = readings.groupBy(utc_date("sent_at").alias("day")).agg(
+        F.xxhash64(F.count("*"), F.sum(F.shiftright(mark, 32)), F.sum(mark.bitwiseAND(0xFFFFFFFF))).alias("content")).collect()
+    return {r["day"]: r["content"] for r in sorted(days, key=lambda r: r["day"])}
 
 
-def day_batches(readings: DataFrame):
-    """(day as yyyymmdd, its number of readings, its rows) for each UTC delivery day, in day order.
+def day_batches(readings: DataFrame, merged: dict[int, int] | None = None):
+    """(day as yyyymmdd, number for its content, its rows) for each UTC delivery day, in day order.
 
-    Each batch is a half-open ``sent_at`` range, which reaches the Parquet
-    scan, so a batch reads only the row groups of its own day.
+    Days that still hold what ``merged`` notes are left out. Each batch is a
+    half-open ``sent_at`` range, which reaches the Parquet scan, so a batch
+    reads only the row groups of its own day.
     """
-    for day, count in sent_days(readings).items():
-        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-        in_day = (F.col("sent_at") >= F.lit(start)) & (F.col("sent_at") < F.lit(start + timedelta(days=1)))
-        yield day.year * 10_000 + day.month * 100 + day.day, count, readings.where(in_day)
+    for date, content in sent_days(readings).items():
+        day = date.year * 10_000 + date.month * 100 + date.day
+        if (merged or {}).get(day) != content:
+            start = datetime(date.year, date.month, date.day, tzinfo=timezone.utc)
+            in_day = (F.col("sent_at") >= F.lit(start)) & (F.col("sent_at") < F.lit(start + timedelta(days=1)))
+            yield day, content, readings.where(in_day)
 
 
 def status_upsert(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
-    """Merge each delivery day that is new or has gained readings into the newest status.
+    """Merge each delivery day that is new or holds other readings than before into the newest status.
 
     Returns the status after the last merge. A day merged again changes nothing
     but what its new readings change, so a stopped run may simply be repeated.
     """
-    merged = merged_days(spark, root)
+    merged = merged_days(spark, f"{root}/{COMMITS}")
     last = max(committed_batches(spark, root), default=None)
-    for day, count, batch in day_batches(readings):
-        if merged.get(day) != count:
-            last = merge_status_batch(spark, batch, root, (last or 0) + 1, last, day, count)
+    for day, content, batch in day_batches(readings, merged):
+        last = merge_status_batch(spark, batch, root, (last or 0) + 1, last, day, content)
     return read_status(spark, root)
 
 
 def daily_stats_late_merge(spark: SparkSession, readings: DataFrame, root: str) -> DataFrame:
-    """Fold each delivery day into daily stats; returns the final table.
+    """Fold each delivery day that is new or holds other readings than before into daily stats.
 
-    Every day is applied in order; applying a day again changes nothing, so
-    a restart simply runs through the days once more.
+    Returns the final table. A day is noted once it has been folded in, and
+    folding it in again changes nothing, so a stopped run may simply be repeated.
     """
-    for _, _, batch in day_batches(readings):
+    log = f"{root}/{MERGED_DAYS}"
+    merged = merged_days(spark, log, order="noted_at")
+    for day, content, batch in day_batches(readings, merged):
         merge_daily_batch(spark, batch, root)
+        noted = spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("noted_at"),
+                                      F.lit(day).cast("bigint").alias("day"), F.lit(content).cast("bigint").alias("content"))
+        noted.coalesce(1).write.mode("append").parquet(log)
     return read_daily(spark, root)
 
 

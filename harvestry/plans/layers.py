@@ -19,13 +19,19 @@ RUNS = "_runs"
 CUTOFFS = tuple(datetime(2026, *at, tzinfo=timezone.utc) for at in ((4, 1), (4, 25, 12), (6, 1)))
 
 
-def _last_run(spark: SparkSession, root: str) -> tuple[int, datetime | None]:
-    """How many runs have finished, and the last one's cutoff."""
-    runs = incremental.try_read(spark, f"{root}/{RUNS}", schemas.struct("run bigint, cutoff timestamp"))
+RUN_SCHEMA = "run bigint, cutoff timestamp, layer string, row_count bigint"
+
+
+def finished_runs(spark: SparkSession, root: str) -> dict[datetime, dict[str, int]]:
+    """Every layer's row count after each finished run, by cutoff in order."""
+    runs = incremental.try_read(spark, f"{root}/{RUNS}", schemas.struct(RUN_SCHEMA))
     if runs is None:
-        return 0, None
-    last = runs.agg(F.max("run").alias("run"), F.unix_micros(F.max("cutoff")).alias("cutoff")).first()
-    return last.run, datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=last.cutoff)
+        return {}
+    found: dict[datetime, dict[str, int]] = {}
+    for r in runs.withColumn("cutoff", F.unix_micros("cutoff")).orderBy("run").collect():
+        cutoff = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=r.cutoff)
+        found.setdefault(cutoff, {})[r.layer] = r.row_count
+    return found
 
 
 def read_layers(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -43,33 +49,41 @@ def read_layers(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def update_layers(spark: SparkSession, readings: DataFrame, root: str, cutoff: datetime) -> None:
+def update_layers(spark: SparkSession, readings: DataFrame, root: str, cutoff: datetime) -> dict[str, int]:
     """Take the readings sent since the last finished run and before ``cutoff`` into every layer.
 
-    The feed must be complete up to the cutoff. Each step leaves the same table
-    when it is repeated, and a run is noted only once all have ended, so a
-    stopped run is finished by running it again, with the same cutoff or a later one.
+    Returns every layer's row count. The feed must be complete up to the cutoff.
+    Each step leaves the same table when it is repeated, and a run is noted only
+    once all have ended, so a stopped run is finished by running it again, with
+    the same cutoff or a later one. A finished run is not repeated. The layers
+    can't go back to a cutoff that lies before the last one.
     """
-    run, since = _last_run(spark, root)
-    sent = readings.where(F.col("sent_at") < F.lit(instant(cutoff)))
+    cutoff = instant(cutoff)
+    finished = finished_runs(spark, root)
+    if cutoff in finished:
+        return finished[cutoff]
+    since = max(finished, default=None)
+    if since is not None and cutoff < since:
+        raise ValueError(f"the layers already hold readings up to {since}, later than {cutoff}")
+    sent = readings.where(F.col("sent_at") < F.lit(cutoff))
     batch = sent if since is None else sent.where(F.col("sent_at") >= F.lit(since))
-    if batch.isEmpty():
-        return
-    feeds.bronze_append_batch(spark, batch, f"{root}/{refresh.BRONZE}", None)
-    incremental.merge_daily_batch(spark, batch, root, refresh.SILVER, refresh.DAILY_STATS)
-    rejected = clean.reading_quarantine(batch).withColumn("date", utc_date("timestamp"))
-    incremental.append_once(spark, rejected, f"{root}/{QUARANTINE}", "reading_id", "date", feeds.QUARANTINE_DATED,
-                            reuse=False)
-    incremental.merge_status_batch(spark, batch, f"{root}/{refresh.CURRENT_STATUS}", run + 1)
-    done = spark.range(1).select(F.lit(run + 1).cast("bigint").alias("run"), F.lit(instant(cutoff)).alias("cutoff"))
-    done.write.mode("append").parquet(f"{root}/{RUNS}")
+    run = len(finished) + 1
+    if not batch.isEmpty():
+        feeds.bronze_append_batch(spark, batch, f"{root}/{refresh.BRONZE}", None)
+        incremental.merge_daily_batch(spark, batch, root, refresh.SILVER, refresh.DAILY_STATS)
+        rejected = clean.reading_quarantine(batch).withColumn("date", utc_date("timestamp"))
+        incremental.append_once(spark, rejected, f"{root}/{QUARANTINE}", "reading_id", "date", feeds.QUARANTINE_DATED,
+                                reuse=False)
+        incremental.merge_status_batch(spark, batch, f"{root}/{refresh.CURRENT_STATUS}", run)
+    counts = {name: layer.count() for name, layer in read_layers(spark, root).items()}
+    done = spark.createDataFrame([(run, cutoff, name, count) for name, count in counts.items()], RUN_SCHEMA)
+    done.coalesce(1).write.mode("append").parquet(f"{root}/{RUNS}")
+    return counts
 
 
 def incremental_refresh(spark: SparkSession, readings: DataFrame, root: str,
                         cutoffs: tuple[datetime, ...] = CUTOFFS) -> DataFrame:
     """One run per cutoff, in order; every layer's row count after each."""
-    counts = []
-    for cutoff in cutoffs:
-        update_layers(spark, readings, root, cutoff)
-        counts += [(instant(cutoff), name, layer.count()) for name, layer in read_layers(spark, root).items()]
+    counts = [(instant(cutoff), name, count) for cutoff in cutoffs
+              for name, count in update_layers(spark, readings, root, cutoff).items()]
     return spark.createDataFrame(counts, "cutoff timestamp, layer string, row_count bigint")

@@ -3,12 +3,13 @@
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from harvestry import schemas
+from harvestry import jobs, schemas
 from harvestry.functions.text import normalize_label, one_decimal_text, round_half_up
 from harvestry.functions.weather import reply_columns, with_parsed_body
-from harvestry.operators import dashboard, rollups
+from harvestry.operators import clean, dashboard, rollups
 from harvestry.plans import incremental, refresh
 from harvestry.sources import tables
 from harvestry.streaming import feeds
@@ -38,6 +39,31 @@ def test_a_delivery_day_merged_in_two_parts_loses_nothing(spark, scratch):
     assert len(incremental.committed_batches(spark, f"{scratch}/status")) == days  # nothing new, nothing merged
 
 
+def test_a_day_that_loses_a_repeat_and_gains_a_reading_is_merged(spark, scratch):
+    before = readings(spark, (1, 1, 0, 1), (1, 1, 0, 1), (2, 2, 0, 1))
+    after = readings(spark, (1, 1, 0, 1), (2, 2, 0, 1), (3, 1, 3, 4))
+    for feed in (before, after):
+        merged = incremental.status_upsert(spark, feed, f"{scratch}/status")
+        assert same(merged, rollups.current_status(feed))
+        daily = incremental.daily_stats_late_merge(spark, feed, f"{scratch}/daily")
+        assert same(daily, rollups.daily_stats(clean.silver_rows(feed)))
+    noted = spark.read.parquet(f"{scratch}/daily/{incremental.MERGED_DAYS}").count()
+    incremental.daily_stats_late_merge(spark, after, f"{scratch}/daily")
+    assert spark.read.parquet(f"{scratch}/daily/{incremental.MERGED_DAYS}").count() == noted == 2  # nothing new, nothing merged
+
+
+def test_later_runs_take_in_later_readings(spark, scratch):
+    late = readings(spark, (1, 1, 0, 1), (2, 2, 0, 2400))
+    late.write.parquet(f"{scratch}/farm_readings.parquet")
+    run = lambda hours: {r.layer: r.row_count for r in jobs.incremental_refresh(
+        spark, scratch, f"{scratch}/lake", cutoffs=(NOON + timedelta(hours=hours),)).collect()}
+    first, second = run(24), run(2500)
+    assert (first["bronze"], second["bronze"]) == (1, 2) and second["farm_current_status"] == 2
+    assert run(24) == first and run(2500) == second  # finished runs are reported as they were
+    with pytest.raises(ValueError):
+        run(48)
+
+
 def test_a_stop_between_bronze_and_quarantine_keeps_late_readings(spark, scratch):
     batch = readings(spark, (1, 1, 0, 1), (2, 1, 0, 72), (3, 2, 0, 90))
     feeds.bronze_append_batch(spark, batch, f"{scratch}/bronze", None)  # as if stopped before the second write
