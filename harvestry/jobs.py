@@ -5,6 +5,8 @@ crop_samples, farm_readings, weather_replies and advice_requests, and returns
 the job's result as a DataFrame. Jobs that write tables put them under
 ``root``, where the next run replaces or continues them; without it they use a
 new folder under the session's shared folder (``spark.checkpoint.dir``).
+``gold`` and ``current`` name stored tables of daily stats and current status to
+work from instead of the feed, and ``as_of`` is the moment a job describes.
 """
 
 from __future__ import annotations
@@ -16,12 +18,12 @@ from pyspark.sql import functions as F
 
 from harvestry import schemas, workspace
 from harvestry.functions.time import DEFAULT_AS_OF
-from harvestry.operators import clean, dashboard, expand, profile, rollups, suitability
+from harvestry.operators import activity, clean, dashboard, expand, nearby_weather, outliers, profile, rollups, series, suitability, tiles
 from harvestry.operators import advisory as advice
 from harvestry.operators import weather as wx
 from harvestry.plans import incremental, layers, refresh
 from harvestry.sources import tables
-from harvestry.streaming import feeds
+from harvestry.streaming import feeds, history, reading_weather as matching
 
 INPUTS = {
     "crop_samples": schemas.SAMPLES,
@@ -62,11 +64,14 @@ DAILY_INPUT = ["farm_id", "temperature", "humidity"]
 def daily(spark, data_dir, gold=None):
     """Daily stats from the table stored at ``gold``, or from the feed where no table is named."""
     if gold:
-        return dashboard.load_daily_stats(spark, gold)
+        return dashboard.coerce_daily_stats(spark.read.option("mergeSchema", "true").parquet(gold))
     return rollups.daily_stats(clean.silver_rows(readings(spark, data_dir), columns=DAILY_INPUT))
 
 
-def status(spark, data_dir):
+def status(spark, data_dir, current=None):
+    """Current status from the table stored at ``current``, or from the feed where no table is named."""
+    if current:
+        return tables.read_checked(spark, current, schemas.SILVER)
     return rollups.current_status(readings(spark, data_dir))
 
 
@@ -169,15 +174,15 @@ def daily_stats_late_merge(spark: SparkSession, data_dir: str, root: str | None
     return incremental.daily_stats_late_merge(spark, readings(spark, data_dir), root)
 
 
-def historical_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_averages(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """20-day temperature and pH means per farm and crop, ending at as_of."""
-    recent = rollups.taken_within(readings(spark, data_dir), DEFAULT_AS_OF)
-    return rollups.historical_averages(rollups.daily_stats(clean.silver_rows(recent, columns=DAILY_INPUT)), DEFAULT_AS_OF)
+    recent = rollups.taken_within(readings(spark, data_dir), as_of)
+    return rollups.historical_averages(rollups.daily_stats(clean.silver_rows(recent, columns=DAILY_INPUT)), as_of)
 
 
-def nutrient_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def nutrient_levels(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each farm's soil over 20 days relative to the samples of its crops."""
-    recent = rollups.taken_within(readings(spark, data_dir), DEFAULT_AS_OF)
+    recent = rollups.taken_within(readings(spark, data_dir), as_of)
     stats = rollups.daily_stats(clean.silver_rows(recent, columns=DAILY_INPUT))
     return rollups.nutrient_levels(stats, load(spark, data_dir, "crop_samples"))
 
@@ -187,6 +192,28 @@ def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.device_outages(readings(spark, data_dir))
 
 
+def daily_series(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    """Daily stats without missing days, for charts and forecasts."""
+    return series.daily_series(daily(spark, data_dir, gold))
+
+
+def soil_trends(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    """Each farm's steady soil trends and largest lasting jumps."""
+    return series.soil_trends(daily(spark, data_dir, gold))
+
+
+def implausible_readings(spark: SparkSession, data_dir: str, max_spreads: float = outliers.MAX_SPREADS) -> DataFrame:
+    """Measures that can't be right for their crop, such as error codes."""
+    return outliers.implausible_readings(clean.clean_readings(readings(spark, data_dir)), max_spreads)
+
+
+def active_farms(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """About how many farms reported each crop in the last day, week and month, from stored summaries of each day."""
+    target = f"{root or workspace.run_folder(spark, 'active_farms')}/farm_sketches"
+    refresh.write_counted(activity.daily_farm_sketches(clean.clean_readings(readings(spark, data_dir))), target)
+    return activity.active_farms(spark.read.parquet(target))
+
+
 def crop_recommendation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The crop that suits each farm's latest reading, by a model learnt from the samples and stored."""
     root = root or workspace.run_folder(spark, "crop_recommendation")
@@ -208,9 +235,9 @@ def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = N
     return layers.incremental_refresh(spark, readings(spark, data_dir), root, cutoffs)
 
 
-def status_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_staleness(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """How long each farm and crop has been silent at as_of."""
-    return rollups.status_staleness(readings(spark, data_dir), DEFAULT_AS_OF)
+    return rollups.status_staleness(readings(spark, data_dir), as_of)
 
 
 # Profiles
@@ -240,6 +267,11 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.label_variants(clean.dedupe_readings(readings(spark, data_dir)))
 
 
+def label_corrections(spark: SparkSession, data_dir: str, crops: tuple[str, ...] = outliers.CROPS) -> DataFrame:
+    """The crops that labels naming no known crop probably mean."""
+    return outliers.label_corrections(readings(spark, data_dir), crops)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile({name: load(spark, data_dir, name) for name in INPUTS})
 
@@ -300,8 +332,9 @@ def day_crop_selection(spark: SparkSession, data_dir: str, gold: str | None = No
     return dashboard.day_crop_selection(daily(spark, data_dir, gold))
 
 
-def view_mode(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
-    return dashboard.view_mode(daily(spark, data_dir, gold))
+def view_mode(spark: SparkSession, data_dir: str, gold: str | None = None,
+              as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return dashboard.view_mode(daily(spark, data_dir, gold), as_of)
 
 
 def centroid(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
@@ -328,20 +361,30 @@ def map_points(spark: SparkSession, data_dir: str, gold: str | None = None) -> D
     return dashboard.map_points(daily(spark, data_dir, gold))
 
 
-def regional_summary(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
-    return dashboard.regional_summary(daily(spark, data_dir, gold), replies(spark, data_dir))
+def map_tiles(spark: SparkSession, data_dir: str, root: str | None = None, gold: str | None = None,
+              max_zoom: int = tiles.MAX_ZOOM) -> DataFrame:
+    """The map's points per tile and zoom level, stored for the dashboard by date."""
+    target = f"{root or workspace.run_folder(spark, 'map_tiles')}/map_tiles"
+    counted = tiles.map_tiles(dashboard.map_points(daily(spark, data_dir, gold)), max_zoom)
+    tables.overwrite(counted.hint("rebalance", "date"), target, partition_by=["date"])
+    return spark.read.parquet(target).select(*counted.columns)
+
 
+def regional_summary(spark: SparkSession, data_dir: str, gold: str | None = None,
+                     as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return dashboard.regional_summary(daily(spark, data_dir, gold), replies(spark, data_dir), as_of)
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
-                      gold: str | None = None) -> DataFrame:
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None, gold: str | None = None,
+                      as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     root = root or workspace.run_folder(spark, "dashboard_refresh")
-    return refresh.dashboard_refresh(spark, daily(spark, data_dir, gold), replies(spark, data_dir), root)
+    return refresh.dashboard_refresh(spark, daily(spark, data_dir, gold), replies(spark, data_dir), root, as_of)
 
 
-def climate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def climate_forecast(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Expected weather per crop for the ten days after as_of, from what had been delivered by then."""
-    known = readings(spark, data_dir).where(F.col("sent_at") <= F.lit(DEFAULT_AS_OF))
-    return dashboard.climate_forecast(rollups.daily_stats(clean.silver_rows(known, columns=DAILY_INPUT + ["sent_at"])))
+    known = readings(spark, data_dir).where(F.col("sent_at") <= F.lit(as_of))
+    return dashboard.climate_forecast(rollups.daily_stats(clean.silver_rows(known, columns=DAILY_INPUT + ["sent_at"])), as_of)
 
 
 # Weather
@@ -359,49 +402,58 @@ def weather_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.weather_metrics(wx.weather_fields(replies(spark, data_dir)))
 
 
-def cell_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wx.cell_weather_asof(replies(spark, data_dir))
+def cell_weather_asof(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return wx.cell_weather_asof(replies(spark, data_dir), as_of)
+
 
+def weather_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather history with the holes of failed and incomplete replies filled from nearby."""
+    return nearby_weather.repair_weather(wx.weather_fields(replies(spark, data_dir)))
 
-def attach_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wx.attach_weather(status(spark, data_dir), replies(spark, data_dir))
 
+def attach_weather(spark: SparkSession, data_dir: str, current: str | None = None,
+                   as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return wx.attach_weather(status(spark, data_dir, current), replies(spark, data_dir), as_of)
 
-def weather_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wx.weather_request(profile.distinct_locations(status(spark, data_dir)))
 
+def weather_request(spark: SparkSession, data_dir: str, current: str | None = None) -> DataFrame:
+    return wx.weather_request(profile.distinct_locations(status(spark, data_dir, current)))
 
-def fetch_weather(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+
+def fetch_weather(spark: SparkSession, data_dir: str, root: str | None = None, current: str | None = None,
+                  as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Service replies for every distinct status location, stored before use."""
     target = f"{root or workspace.run_folder(spark, 'fetch_weather')}/weather_replies"
-    locations = profile.distinct_locations(status(spark, data_dir))
-    refresh.write_counted(wx.stored_service_replies(locations, replies(spark, data_dir)), target)
+    locations = profile.distinct_locations(status(spark, data_dir, current))
+    refresh.write_counted(wx.stored_service_replies(locations, replies(spark, data_dir), as_of), target)
     return spark.read.parquet(target).select("lat", "lon", "weather_status", "body")
 
 
 # Advisory
 
 
-def advisory_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    return advice.advisory_context(status(spark, data_dir), replies(spark, data_dir)).drop("weather_status")
+def advisory_context(spark: SparkSession, data_dir: str, current: str | None = None,
+                     as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return advice.advisory_context(status(spark, data_dir, current), replies(spark, data_dir), as_of).drop("weather_status")
 
 
-def advisory_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
-    contexts = advice.advisory_context(status(spark, data_dir), replies(spark, data_dir))
+def advisory_prompt(spark: SparkSession, data_dir: str, current: str | None = None,
+                    as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    contexts = advice.advisory_context(status(spark, data_dir, current), replies(spark, data_dir), as_of)
     return advice.advisory_prompt(contexts).select("farm_id", "label", "lat", "lon", "prompt")
 
 
-def farm_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return advice.farm_lookup(requests(spark, data_dir), status(spark, data_dir))
+def farm_lookup(spark: SparkSession, data_dir: str, current: str | None = None) -> DataFrame:
+    return advice.farm_lookup(requests(spark, data_dir), status(spark, data_dir, current))
 
 
-def request_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return advice.request_match_report(requests(spark, data_dir), status(spark, data_dir))
+def request_match_report(spark: SparkSession, data_dir: str, current: str | None = None) -> DataFrame:
+    return advice.request_match_report(requests(spark, data_dir), status(spark, data_dir, current))
 
 
-def request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_backlog(spark: SparkSession, data_dir: str, current: str | None = None) -> DataFrame:
     """Advice requests per day and channel, answerable or not."""
-    return advice.request_backlog(requests(spark, data_dir), status(spark, data_dir))
+    return advice.request_backlog(requests(spark, data_dir), status(spark, data_dir, current))
 
 
 def request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,3 +511,18 @@ def stream_weather_latest(spark: SparkSession, data_dir: str, root: str | None =
     query.awaitTermination()
     return incremental.read_weather(spark, f"{root}/weather")
 
+
+def status_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every status that a farm and crop ever had, with the time it held."""
+    root = root or workspace.run_folder(spark, "status_history")
+    history.stream_status_changes(spark, stream_source(data_dir, "farm_readings"), f"{root}/changes",
+                                  f"{root}/checkpoint").awaitTermination()
+    return history.status_history(tables.read_table(spark, f"{root}/changes", history.STORED))
+
+
+def reading_weather(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each reading with the weather of its own time and place, both streamed."""
+    root = root or workspace.run_folder(spark, "reading_weather")
+    matching.stream_reading_weather(spark, stream_source(data_dir, "farm_readings"), stream_source(data_dir, "weather_replies"),
+                                    root, f"{root}/checkpoint").awaitTermination()
+    return matching.read_matches(spark, root)

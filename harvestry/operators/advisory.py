@@ -217,28 +217,23 @@ def request_match_report(requests: DataFrame, status: DataFrame) -> DataFrame:
 
 def request_advisory(requests: DataFrame, status: DataFrame, replies: DataFrame,
                      model: Callable[[str], str], store: str, as_of: datetime = DEFAULT_AS_OF,
-                     instruction: str = INSTRUCTION) -> DataFrame:
+                     instruction: str = INSTRUCTION, partitions: int = MODEL_PARTITIONS) -> DataFrame:
     """Advice for every matched request and crop.
 
     Prompts are built per status row, so requests about the same farm and
-    crop share one prompt and one model call.
+    crop share one prompt and one model call. The requests are stored with their
+    prompts before the model is asked, so every row finds the reply to its own.
     """
-    matched = farm_lookup(requests, status).select("request_id", "farm_id", "label")
-    prompts = advisory_prompt(advisory_context(status, replies, as_of), instruction)
-    pairs = matched.select(F.col("farm_id").alias("_farm"), F.col("label").alias("_label")).distinct()
-    wanted = prompts.join(
-        pairs, (prompts["farm_id"] == pairs["_farm"]) & prompts["label"].eqNullSafe(pairs["_label"]), "left_semi")
-    answers = generate_advice(wanted, model, store)
-    rows = matched.join(prompts.select("farm_id", "label", "lat", "lon", "prompt"),
-                        matched["farm_id"].eqNullSafe(prompts["farm_id"]) & matched["label"].eqNullSafe(prompts["label"]))
-    rows = rows.select("request_id", matched["farm_id"], matched["label"], "lat", "lon", "prompt")
-    return with_advice(rows, answers).select(
+    workspace.shared_folder(status.sparkSession)
+    prompts = advisory_prompt(advisory_context(status, replies, as_of), instruction).select("farm_id", "label", "lat", "lon", "prompt")
+    rows = farm_lookup(requests, prompts).drop("requested_at").checkpoint()
+    return with_advice(rows, generate_advice(rows, model, store, partitions)).select(
         "request_id", "farm_id", "label", "lat", "lon", "prompt", "advice", "advice_error")
 
 
 def advisory_smoke(status: DataFrame, replies: DataFrame, model: Callable[[str], str], store: str,
                    farm_id: str | None = None, as_of: datetime = DEFAULT_AS_OF,
-                   instruction: str = INSTRUCTION) -> DataFrame:
+                   instruction: str = INSTRUCTION, partitions: int = MODEL_PARTITIONS) -> DataFrame:
     """Advice for every crop of one farm, by default the farm of the first
     status row; an unknown farm gives no rows."""
     if farm_id is None:
@@ -246,7 +241,7 @@ def advisory_smoke(status: DataFrame, replies: DataFrame, model: Callable[[str],
         chosen = status.join(first.select("farm_id"), "farm_id", "left_semi")
     else:
         chosen = status.where(F.col("farm_id") == F.lit(farm_id))
-    return farm_advisory(chosen, replies, model, store, as_of, instruction)
+    return farm_advisory(chosen, replies, model, store, as_of, instruction, partitions)
 
 
 def request_backlog(requests: DataFrame, status: DataFrame) -> DataFrame:

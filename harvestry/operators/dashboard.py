@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry import schemas
 from harvestry.functions.colors import crop_color
 from harvestry.functions.text import round_half_up, without_nan
 from harvestry.functions.time import DEFAULT_AS_OF, utc_today
+from harvestry.operators.numbering import number_rows
 from harvestry.operators.weather import attach_cell_weather, cell_weather_asof
 from harvestry.sources import tables
 
@@ -28,12 +29,17 @@ FORECAST, NO_DATA, LIVE, PAST = "Forecast", "No data", "Live", "Historical"
 SELECTION = ["date", "crop"]
 
 
+def crop_names(daily: DataFrame) -> DataFrame:
+    """'All' and the distinct non-NULL labels, in any order."""
+    labels = daily.where(F.col("label").isNotNull()).select(F.col("label").alias("crop")).distinct()
+    return labels.unionByName(daily.sparkSession.createDataFrame([(ALL,)], "crop string"))
+
+
 def crop_options(daily: DataFrame) -> DataFrame:
     """'All' at position 0, then the distinct non-NULL labels in code-point order."""
     labels = daily.where(F.col("label").isNotNull()).select(F.col("label").alias("crop")).distinct()
-    ranked = labels.withColumn("position", F.row_number().over(Window.orderBy(F.col("crop").asc())).cast("int"))
-    first = daily.sparkSession.createDataFrame([(0, ALL)], "position int, crop string")
-    return first.unionByName(ranked.select("position", "crop"))
+    ranked = number_rows(labels, "crop").select(F.col("position").cast("int").alias("position"), "crop")
+    return daily.sparkSession.createDataFrame([(0, ALL)], "position int, crop string").unionByName(ranked)
 
 
 def date_spine(as_of: datetime = DEFAULT_AS_OF, days: int = DAYS_AROUND) -> list:
@@ -83,7 +89,7 @@ def historical_weather(daily: DataFrame) -> DataFrame:
 def _spine_options(daily: DataFrame, as_of: datetime, days: int) -> DataFrame:
     """Every (date, option) of the spine, generated per option without a join."""
     dates = F.array(*[F.lit(d) for d in date_spine(as_of, days)])
-    return crop_options(daily).select(F.explode(dates).alias("date"), "crop")
+    return crop_names(daily).select(F.explode(dates).alias("date"), "crop")
 
 
 def _mode(today) -> F.Column:
@@ -157,8 +163,7 @@ def climate_forecast(daily: DataFrame, as_of: datetime = DEFAULT_AS_OF, days: in
 
     levels = past.groupBy("crop").agg(expected("temperature"), expected("humidity"))
     ahead = F.array(*[F.lit(today + timedelta(days=i)) for i in range(1, days + 1)])
-    options = crop_options(daily).select("crop")
-    return options.join(levels, "crop", "left").select(F.explode(ahead).alias("date"), "crop", "temperature", "humidity")
+    return crop_names(daily).join(levels, "crop", "left").select(F.explode(ahead).alias("date"), "crop", "temperature", "humidity")
 
 
 def nutrient_series(daily: DataFrame) -> DataFrame:

@@ -148,47 +148,65 @@ def stored_service_replies(locations: DataFrame, replies: DataFrame, as_of: date
                          F.when(status == F.lit(W.OK), F.col("body")).alias("body"))
 
 
-def fetch_live_weather(locations: DataFrame, fetch: Callable[[float, float], tuple[int, str]] | None,
-                       partitions: int = 8) -> DataFrame:
-    """Call a weather client once per location, in ``partitions`` parallel tasks.
+def ask_weather(locations: DataFrame, fetch: Callable[[float, float], tuple[int, str]] | None,
+                max_per_second: int | None = None, tasks: int = 8) -> DataFrame:
+    """The weather service's answer for each of ``locations`` (lat, lon), asked in ``tasks`` parallel tasks.
 
     ``fetch(lat, lon)`` returns (HTTP status, body text) or raises. No client
     (no key configured) gives ``Key Missing`` without a call; a status other
     than 200 gives ``API Error``; an exception or a body that is not JSON
     gives ``Connection Error``. The key stays inside the client and never
-    enters a column. Spark may rerun a task, so calls are at least once;
-    store the result before reusing it.
+    enters a column. ``asked_at`` is the time of the call.
+
+    With ``max_per_second``, no second holds more calls, whatever the number of
+    tasks that run at once: each task keeps its equal share by itself, also
+    before its first call. Spark may run a task again, so calls are at least
+    once; store the result before reusing it.
     """
     ok, api_error, connection_error, key_missing = W.OK, W.API_ERROR, W.CONNECTION_ERROR, W.KEY_MISSING
     if fetch is None:
-        return locations.select("lat", "lon", F.lit(key_missing).alias("weather_status"),
-                                F.lit(None).cast("string").alias("body"))
+        return locations.select("lat", "lon", F.lit(None).cast("timestamp").alias("asked_at"),
+                                F.lit(key_missing).alias("weather_status"), F.lit(None).cast("string").alias("body"))
+    if max_per_second is not None:
+        tasks = min(tasks, max_per_second)
+    # A hundredth more than the share needs, so that both ends of a second can't count.
+    pause = 0.0 if max_per_second is None else 1.01 / (max_per_second // tasks)
+
+    def answer(lat: float, lon: float) -> tuple[str, str | None]:
+        import json
+
+        try:
+            code, body = fetch(lat, lon)
+            if code != 200:
+                return api_error, None
+            json.loads(body)
+            return ok, body
+        except Exception:
+            return connection_error, None
 
     def call(batches):
-        import json
+        import time
 
         import pandas as pd
 
+        due = time.monotonic() + pause
         for batch in batches:
-            statuses, bodies = [], []
+            rows = []
             for lat, lon in zip(batch["lat"], batch["lon"]):
-                try:
-                    code, body = fetch(float(lat), float(lon))
-                    if code != 200:
-                        statuses.append(api_error)
-                        bodies.append(None)
-                        continue
-                    json.loads(body)
-                    statuses.append(ok)
-                    bodies.append(body)
-                except Exception:
-                    statuses.append(connection_error)
-                    bodies.append(None)
-            yield pd.DataFrame({"lat": batch["lat"], "lon": batch["lon"],
-                                "weather_status": statuses, "body": bodies})
-
-    spread = locations.select("lat", "lon").repartition(partitions)
-    return spread.mapInPandas(call, "lat double, lon double, weather_status string, body string")
+                time.sleep(max(due - time.monotonic(), 0))
+                due = time.monotonic() + pause
+                rows.append((lat, lon, time.time_ns() // 1000, *answer(float(lat), float(lon))))
+            yield pd.DataFrame(rows, columns=["lat", "lon", "micros", "weather_status", "body"])
+
+    asked = locations.select("lat", "lon").repartition(tasks).mapInPandas(
+        call, "lat double, lon double, micros bigint, weather_status string, body string")
+    return asked.select("lat", "lon", F.timestamp_micros("micros").alias("asked_at"), "weather_status", "body")
+
+
+def fetch_live_weather(locations: DataFrame, fetch: Callable[[float, float], tuple[int, str]] | None,
+                       partitions: int = 8) -> DataFrame:
+    """The service's answers of ``ask_weather`` without a limit and without the times of the calls."""
+    return ask_weather(locations, fetch, tasks=partitions).drop("asked_at")
 
 
 def reply_values(fetched: DataFrame) -> DataFrame:
