@@ -3,6 +3,8 @@
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from harvestry import jobs, schemas
@@ -54,7 +56,8 @@ def test_dashboard_reads_stored_gold(spark, sf001, scratch):
     jobs.daily_stats(spark, sf001).where("date = '2026-03-05'").write.parquet(f"{scratch}/gold")
     days = jobs.centroid(spark, sf001, gold=f"{scratch}/gold").select("date").distinct().collect()
     assert [str(d.date) for d in days] == ["2026-03-05"]
-    assert jobs.crop_options(spark, sf001, gold=f"{scratch}/none").count() == 1  # 'All' alone
+    with pytest.raises(AnalysisException):  # a misspelt location is no empty dashboard
+        jobs.crop_options(spark, sf001, gold=f"{scratch}/none")
 
 
 def test_layer_report_takes_stored_layers_as_they_are(spark, sf001, scratch):
