@@ -10,6 +10,7 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body button caption c
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html label legend li main menu nav ol option p pre section
     select summary table tbody td tfoot th thead tr ul""".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+NEVER_TEXT = frozenset(("iframe", "textarea", "title"))
 UNSEEN_TAGS = frozenset("iframe noscript object script style svg template textarea title".split())
 # Start tags that end an open element of the same group, as browsers do.
 CLOSES = {tag: frozenset(("p",)) for tag in BLOCK_TAGS - {"button", "label", "option", "select"}}
@@ -18,7 +19,12 @@ CLOSES |= {"li": frozenset(("li", "p")), "dt": frozenset(("dt", "dd", "p")), "dd
            "option": frozenset(("option",))}
 HOLDERS = frozenset("ul ol dl table td th div section article aside main nav header footer form body blockquote".split())
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]++|"[^"]*+"|'[^']*+')*+)>""", re.DOTALL)
+# A tag's attributes end at the first ">" outside quotes, and quotes count only right after "=". Where a quote is never
+# closed, the tag ends at the next ">".
+_VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)"""
+TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]*+[^\s/>][^\s/>=]*+(?:{_VALUE})?+)*+)[\s/]*+>")
+LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
+COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/[^a-zA-Z>])[^>]*+(?:>|\Z)|</>", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -41,24 +47,62 @@ def marks(tag: str, attributes: str) -> frozenset[str]:
     return frozenset({tag, *words, *(("hidden",) if HIDDEN.search(attributes) else ())})
 
 
+class Elements:
+    """The open elements around a place in a page.
+
+    Each knows what all elements around it tell together, and the places of
+    every tag are kept, so that no step takes longer in deeply nested pages.
+    """
+
+    def __init__(self):
+        self.open: list[tuple[str, frozenset[str], str, bool]] = [("", frozenset(), "", False)]  # tag, marks, block, in a link
+        self.places: dict[str, list[int]] = {}
+        self.holders = [0]
+
+    def start(self, tag: str, attributes: str) -> None:
+        ends = max((self.places[t][-1] for t in CLOSES.get(tag, ()) if self.places.get(t)), default=0)
+        if ends >= self.holders[-1] and ends:
+            self.cut(ends)
+        _, around, block, linked = self.open[-1]
+        new = marks(tag, attributes)
+        self.places.setdefault(tag, []).append(len(self.open))
+        if tag in HOLDERS:
+            self.holders.append(len(self.open))
+        self.open.append((tag, around if new <= around else around | new, tag if tag in BLOCK_TAGS else block, linked or tag == "a"))
+
+    def end(self, tag: str) -> None:
+        if self.places.get(tag):
+            self.cut(self.places[tag][-1])
+
+    def cut(self, place: int) -> None:
+        while len(self.open) > place:
+            tag = self.open.pop()[0]
+            self.places[tag].pop()
+            if tag in HOLDERS:
+                self.holders.pop()
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks of a page in page order, white space tidied, references decoded, empty ones left out.
 
     Tags left open, closed twice or cut off are taken as browsers take them;
-    scripts, styles and other elements whose text isn't shown have no blocks.
+    scripts, styles and other elements whose text isn't shown have no blocks. Of
+    such an element without an end tag, only scripts and styles hide the rest of
+    the page. The time grows in proportion to the page.
     """
     blocks: list[Block] = []
-    open_tags: list[tuple[str, frozenset[str]]] = []
+    elements = Elements()
     runs: list[str] = []
+    never_ended: set[str] = set()
+    last_end = html.rfind(">")
     linked = at = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(runs).split())
         if text:
-            around = frozenset().union(*(m for _, m in open_tags))
-            parent = next((t for t, _ in reversed(open_tags) if t in BLOCK_TAGS), "")
-            blocks.append(Block(text, around, parent, min(linked, len(text))))
+            _, around, block, _ = elements.open[-1]
+            blocks.append(Block(text, around, block, min(linked, len(text))))
         runs.clear()
         linked = 0
 
@@ -66,15 +110,20 @@ def leaf_blocks(html: str) -> list[Block]:
         nonlocal linked
         if text:
             runs.append(unescape(text) if "&" in text else text)
-            if any(t == "a" for t, _ in open_tags):
+            if elements.open[-1][3]:
                 linked += len(runs[-1])
 
-    while found := MARKUP.search(html, at):
-        add(html[at:found.start()])
-        at = found.end()
-        closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
-        if not tag:
+    text_from = 0
+    while (at := html.find("<", at)) >= 0:
+        found = COMMENT.match(html, at) or (at < last_end and (TAG.match(html, at) or LOOSE_TAG.match(html, at))) or None
+        if not found:
+            at += 1
+            continue
+        add(html[text_from:at])
+        at = text_from = found.end()
+        if found.re is COMMENT:
             continue
+        closing, tag, attributes = found[1], found[2].lower(), found[3]
         if tag in BLOCK_TAGS:
             flush()
         elif tag == "br":
@@ -82,20 +131,21 @@ def leaf_blocks(html: str) -> list[Block]:
         if tag == "head":  # its end tag may be missing, and whatever it holds unseen has a tag of its own
             continue
         if closing:
-            if any(t == tag for t, _ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
+            elements.end(tag)
         elif tag in UNSEEN_TAGS:
-            if not attributes.endswith("/"):
-                end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
-                at = end.end() if end else len(html)
+            if not html.endswith("/>", 0, at) and tag not in never_ended:
+                end = re.compile(rf"</{tag}(?=[\s/>])[^>]*+>", re.IGNORECASE).search(html, at)
+                if end:
+                    at = text_from = end.end()
+                elif tag in ("script", "style"):
+                    at = text_from = len(html)
+                else:
+                    never_ended.add(tag)
+            if tag in never_ended and tag in NEVER_TEXT:
+                next_tag = html.find("<", at)
+                at = text_from = next_tag if next_tag >= 0 else len(html)
         elif tag not in VOID_TAGS:
-            for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth][0] in CLOSES.get(tag, ()):
-                    del open_tags[depth:]
-                elif open_tags[depth][0] in HOLDERS:
-                    break
-            open_tags.append((tag, marks(tag, attributes)))
-    add(html[at:])
+            elements.start(tag, attributes)
+    add(html[text_from:])
     flush()
     return blocks

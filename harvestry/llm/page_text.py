@@ -20,7 +20,7 @@ from harvestry.llm.page_blocks import Block, leaf_blocks
 from harvestry.llm.rows import field
 from harvestry.llm.training_pages import MAIN, labelled_page
 
-TRAINING_PAGES = 400
+TRAINING_PAGES = 1000
 PASSES = 5
 
 Field = dict[str, float]  # weights in favour of main text; "->01" and the like for neighbours

@@ -1,11 +1,15 @@
 """Main text of web pages and exact vector search."""
 
 import math
+import time
+from itertools import product
 
 import numpy as np
+import pytest
 
 from harvestry.llm import page_text, vector_search
 from harvestry.llm.page_blocks import leaf_blocks
+from tests.llm import written_pages
 
 
 def test_held_out_pages_are_labelled_right():
@@ -22,6 +26,45 @@ def test_blocks_of_untidy_markup():
     assert leaf_blocks("") == leaf_blocks("<div><br></div>") == leaf_blocks("<script>x") == []
 
 
+@pytest.mark.parametrize("pages, least", [(written_pages.PAGES, 1.0), (written_pages.UNSEEN, 0.95)])
+def test_pages_written_by_hand(pages, least):
+    right = []
+    for html, text in pages.values():
+        blocks = leaf_blocks(html)
+        right += [main == (b.text in text) for b, main in zip(blocks, page_text.decode(blocks, page_text.trained()))]
+        assert set(text) <= {b.text for b in blocks}
+    assert sum(right) >= least * len(right)
+
+
+def test_the_labelling_is_the_best_of_all():
+    weights = page_text.trained()
+    for page, _ in page_text.labelled(range(60_000, 60_030)):
+        blocks = page[:9]
+        alone = [sum(weights.get(f, 0.0) for f in page_text.features(b)) for b in blocks]
+
+        def score(labels):
+            return sum(s for s, l in zip(alone, labels) if l) + sum(weights.get(f"->{a}{b}", 0.0) for a, b in zip(labels, labels[1:]))
+
+        best = max(map(score, product((0, 1), repeat=len(blocks))))
+        assert math.isclose(score(list(map(int, page_text.decode(blocks, weights)))), best, rel_tol=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("html, texts", [
+    ("<p title='don't'>One's<p>Two's", ["One's", "Two's"]), ('<p class="a"">First.<p>Second.', ["First.", "Second."]),
+    ("<p>a<!-->b<p>c", ["ab", "c"]), ("<noscript><p>y</p>z", ["y", "z"]), ('<p a="x>One<p>Two', ["One", "Two"]),
+    ("<title>x<p>y", ["y"]), ("1 < 2 <3 a<", ["1 < 2 <3 a<"]), ("a<b x='1>2'>c</b>", ["ac"]), ("<p>a</ p>b</>c", ["abc"]),
+])
+def test_broken_markup_loses_no_text(html, texts):
+    assert [b.text for b in leaf_blocks(html)] == texts
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<a x='", "<b><p>", "<noscript>", "<!--", "<", "<p x=", "<li><b>x", "</a"])
+def test_a_megabyte_of_broken_tags_takes_seconds(piece):
+    started = time.process_time()
+    leaf_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 20
+
+
 def test_a_head_without_an_end_tag_hides_no_text():
     head = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style><script>x</script>"
     body = "<body class=b><p>First.</p><p>Second.</p></body></html>"
