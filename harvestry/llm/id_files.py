@@ -25,9 +25,9 @@ import pandas as pd
 import regex
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, LongType, NumericType, StructField, StructType
 from tokenizers import Tokenizer
 
 from harvestry.llm.byte_bpe import PATTERN
@@ -80,6 +80,11 @@ def train_dictionary(documents: DataFrame, tokenizer_path: str, text: str, sampl
         return (b"".join(samples) + bytes(8))[:DICTIONARY_BYTES]
 
 
+def without_nulls(value: Column, kind: DataType) -> Column:
+    """``value`` with 0 for null if it is a number: next to a null, pandas would turn whole numbers into fractions."""
+    return F.coalesce(value, F.lit(0).cast(kind)) if isinstance(kind, NumericType) else value
+
+
 def write_ids(documents: DataFrame, folder: str, tokenizer_path: str, key: str = "doc_id", text: str = "text",
               end_id: int = 0) -> None:
     """Write the ids of every text to ``folder``, in ascending order of ``key``.
@@ -96,6 +101,7 @@ def write_ids(documents: DataFrame, folder: str, tokenizer_path: str, key: str =
     schema = StructType([
         StructField("part", LongType()), StructField("seq", LongType()), StructField("first", LongType()),
         StructField("total", LongType()), *StructType.fromDDL("dictionary string").fields,
+        StructField("first_key", documents.schema[key].dataType), StructField("last_key", documents.schema[key].dataType),
         StructField("keys", ArrayType(documents.schema[key].dataType)), StructField("n_tokens", ArrayType(LongType())),
         StructField("offsets", ArrayType(LongType())), StructField("frames", BinaryType()),
     ])
@@ -108,14 +114,15 @@ def write_ids(documents: DataFrame, folder: str, tokenizer_path: str, key: str =
 
         def pack() -> pd.DataFrame:
             return pd.DataFrame({"part": [part], "seq": [seq], "first": [first], "total": [sum(counts)],
-                                 "dictionary": [digest], "keys": [keys], "n_tokens": [counts],
+                                 "dictionary": [digest], "first_key": [next((k for k in keys if k is not None), None)],
+                                 "last_key": [keys[-1]], "keys": [keys], "n_tokens": [counts],
                                  "offsets": [offsets], "frames": [b"".join(frames)]})
 
         for batch in batches:
-            for name, t in zip(batch["key"].astype(object), batch["text"]):
+            for name, missing, t in zip(batch["key"].astype(object), batch["missing"], batch["text"]):
                 ids = (words.encode(t) if t else b"") + end
                 frames.append(compressor.compress(ids))
-                keys.append(None if pd.isna(name) else name)
+                keys.append(None if missing else name)
                 counts.append(len(ids) // 4)
                 offsets.append(offsets[-1] + len(frames[-1]))
                 if offsets[-1] >= PACK_BYTES:
@@ -125,8 +132,10 @@ def write_ids(documents: DataFrame, folder: str, tokenizer_path: str, key: str =
         if keys:
             yield pack()
 
-    rows = documents.select(field(key).alias("key"), field(text).alias("text"))
-    order = [F.col("key"), F.xxhash64("text")]
+    name = field(key)
+    rows = documents.select(without_nulls(name, documents.schema[key].dataType).alias("key"), name.isNull().alias("missing"),
+                            field(text).alias("text"))
+    order = [F.desc("missing"), F.col("key"), F.xxhash64("text")]
     rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(packs, schema).write.parquet(f"{folder}/packs")
 
     # One row for each task that wrote: small, whatever the corpus holds.
@@ -148,8 +157,11 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.parquet(f"{folder}/dictionary").first()
     digest, content = stored.hash, bytes(stored.content)
     packs = spark.read.parquet(f"{folder}/packs")
+    kind = packs.schema["keys"].dataType.elementType
+    packs = packs.withColumn("missing", F.transform("keys", lambda k: k.isNull())) \
+        .withColumn("keys", F.transform("keys", lambda k: without_nulls(k, kind)))
     starts = spark.read.parquet(f"{folder}/starts")
-    schema = StructType([StructField("key", packs.schema["keys"].dataType.elementType), StructField("start", LongType()),
+    schema = StructType([StructField("key", kind), StructField("start", LongType()),
                          StructField("n_tokens", LongType()), StructField("token_ids", BinaryType())])
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,12 +173,37 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
                 at = pack.offsets
                 ids = [decompress(pack.frames[a:b]) for a, b in zip(at[:-1], at[1:])]
                 counts = np.asarray(pack.n_tokens)
-                yield pd.DataFrame({"key": pack.keys, "start": pack.start + pack.first + counts.cumsum() - counts,
+                keys = np.where(pack.missing, None, pack.keys) if pack.missing.any() else pack.keys
+                yield pd.DataFrame({"key": keys, "start": pack.start + pack.first + counts.cumsum() - counts,
                                     "n_tokens": counts, "token_ids": ids})
 
     return packs.join(F.broadcast(starts), "part").mapInPandas(documents, schema)
 
 
+def read_document(spark: SparkSession, folder: str, key) -> DataFrame:
+    """The documents stored under ``key``, usually one: key, n_tokens and token_ids.
+
+    Packs say which keys they lie between, so the scan passes over all others,
+    and the offsets in a pack lead to the one part that has to be decompressed.
+    """
+    stored = spark.read.parquet(f"{folder}/dictionary").first()
+    content = bytes(stored.content)
+    packs = spark.read.parquet(f"{folder}/packs").where((F.col("first_key") <= F.lit(key)) & (F.col("last_key") >= F.lit(key)))
+    checked = F.when(F.col("dictionary") == stored.hash, F.col("frames")).otherwise(
+        F.raise_error(F.lit(f"{folder}: a pack needs another dictionary")).cast("binary"))
+    places = F.filter(F.sequence(F.lit(0), F.size("keys") - 1), lambda i: F.get("keys", i) == F.lit(key))
+    start, end = F.get("offsets", F.col("at")), F.get("offsets", F.col("at") + 1)
+
+    @F.pandas_udf("binary")
+    def decompressed(frames: pd.Series) -> pd.Series:
+        decompress = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content)).decompress
+        return pd.Series([decompress(f) for f in frames], dtype=object)
+
+    found = packs.select("keys", "n_tokens", "offsets", checked.alias("frames"), F.explode(places).alias("at"))
+    return found.select(F.get("keys", F.col("at")).alias("key"), F.get("n_tokens", F.col("at")).alias("n_tokens"),
+                        decompressed(F.substring("frames", (start + 1).cast("int"), (end - start).cast("int"))).alias("token_ids"))
+
+
 def checksums(ids: DataFrame) -> DataFrame:
     """``ids`` with ``ids_crc32``, the unsigned CRC-32 of the packed ids, in place of the ids."""
     return ids.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")

@@ -83,7 +83,8 @@ def mix_sources(documents: DataFrame, target: Target, budget: int | None = None,
     Sorting by ``position`` (0 to 1) gives the mixture, with every source's
     share about the same throughout. ``budget`` is the mixture's size in
     tokens; without one it is the least size that uses every document at least
-    once. ``tokens`` counts a document's tokens, by default its words. A null
+    once. A mixture ends before its budget where a source would otherwise be
+    read more often than the target's repetition limit. ``tokens`` counts a document's tokens, by default its words. A null
     source is a source of its own, and documents without tokens go with their
     blocks. Input columns named ``pass_no`` or ``position`` are replaced.
     """
@@ -96,9 +97,12 @@ def mix_sources(documents: DataFrame, target: Target, budget: int | None = None,
     total = sources.agg(F.sum("size")).first()[0] or 0
     filled = sources.where("size > 0").withColumn("share", F.col("size") / F.lit(max(total, 1)))
     exponent = target.exponent(filled)
-    row = filled.agg(F.sum(F.col("share") ** exponent), F.max(F.col("share") ** (1 - exponent))).first()
-    scale, rarest = row[0] or 1.0, row[1] or 1.0
+    spared = F.col("share") ** (1 - exponent)
+    row = filled.agg(F.sum(F.col("share") ** exponent), F.max(spared), F.min(spared)).first()
+    scale, rarest, soonest = row[0] or 1.0, row[1] or 1.0, row[2] or 1.0
     mixture = budget if budget is not None else total * scale * rarest
+    if budget is not None and target.repetition is not None:
+        mixture = min(mixture, target.repetition * total * scale * soonest)  # the smallest source is used up first
     passes = F.when(F.col("size") > 0, F.lit(float(mixture)) * (F.col("size") / max(total, 1)) ** exponent / scale / F.col("size")) \
         .otherwise(1.0)
     # Rounding must not take a document from a source that is to be read once.

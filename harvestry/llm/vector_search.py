@@ -30,7 +30,7 @@ def scaled(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
     """One row per key, ``id`` and ``x``: its vector times ``scale``, rounded down, as packed doubles.
 
     Vectors that are null or hold a null or a value that isn't finite are left
-    out. A repeated key stands for one vector, the first by packed value.
+    out, as are those without a key. A repeated key stands for one vector, the first by packed value.
     """
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
 
@@ -39,7 +39,7 @@ def scaled(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
         return pd.Series([np.floor(scale * np.asarray(v, float)).tobytes() for v in values], dtype=object)
 
     whole = vectors.select(field(key).alias("id"), field(vector).alias("v")).where(F.col("v").isNotNull() & F.forall("v", finite))
-    return whole.select("id", pack("v").alias("x")).groupBy("id").agg(F.min("x").alias("x"))
+    return whole.where(F.col("id").isNotNull()).select("id", pack("v").alias("x")).groupBy("id").agg(F.min("x").alias("x"))
 
 
 def matrix(packed: pd.Series, width: int) -> np.ndarray:

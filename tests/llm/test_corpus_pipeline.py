@@ -56,3 +56,35 @@ def test_written_files_hold_the_mixture_in_order(spark, scratch):
         stored = [r for f in files for r in pq.read_table(f, columns=["position", "source"]).to_pylist()]
         assert [r["position"] for r in stored] == sorted(r["position"] for r in stored)
         assert 70 <= sum(r["source"] == "a" for r in stored[:200]) <= 130
+
+
+def test_personal_data_goes_and_lengths_follow(spark):
+    # Made-up addresses.
+    docs = documents(spark, [(1, "Write to ann@example.org today", "en", "a"), (2, None, "en", "a"), (3, "nothing", "en", "a")])
+    got = {d.doc_id: (d.text, d.n_chars) for d in corpus_pipeline.redact_personal_data(spark, docs, "").collect()}
+    assert got == {1: ("Write to <EMAIL> today", 22), 2: (None, None), 3: ("nothing", 7)}
+    assert corpus_pipeline.redact_personal_data(spark, docs.drop("n_chars"), "").columns == docs.drop("n_chars").columns
+
+
+CLASHING = "score double, digest string, n_tokens string, draw int, position string, pass_no int, lang_pred string, `a.b` int, row string"
+
+
+def clashing(spark, rows):
+    """Documents with columns named like those that stages add, whose values must come out as they went in."""
+    made = [(i, t, "en", s, i / 2, f"d{i}", f"n{i}", i, f"p{i}", -i, "xx", i, f"r{i}") for i, t, s in rows]
+    return spark.createDataFrame(made, f"doc_id long, text string, lang string, source string, {CLASHING}")
+
+
+@needs_tokenizers
+@pytest.mark.parametrize("count", [60, 0])
+def test_the_whole_pipeline_keeps_other_columns(spark, scratch, count):
+    texts = [" ".join(f"{chr(97 + i % 26)}{i}x{j}" for j in range(40)) for i in range(max(count, 1))]
+    rows = [(i, texts[i], "ab"[i % 2]) for i in range(count)] + ([(500, texts[0], "a"), (501, None, "b"), (502, "12 !", "b")] if count else [])
+    clashing(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    out = corpus_pipeline.run(spark, scratch)
+    wanted = {d.doc_id: d for d in clashing(spark, rows).collect() if d.doc_id < 500}
+    got = out.collect()
+    assert {d.doc_id for d in got} == set(wanted)
+    others = [c for c in clashing(spark, rows).columns if c != "lang"]
+    assert all(d[c] == wanted[d.doc_id][c] for d in got for c in others)
+    assert out.columns == [*clashing(spark, rows).columns, "_position", "token_ids"] and all(d.token_ids for d in got)

@@ -189,3 +189,11 @@ def test_mixture_meets_an_entropy_and_a_budget(spark):
     shares = got.source.value_counts(normalize=True)
     assert abs(-(shares * np.log(shares)).sum() - 0.6) < 0.01 and 495 <= len(got) <= 500
     assert mixing.mix_sources(docs.where("doc_id < 0"), mixing.Target(repetition=2.0)).count() == 0
+
+
+def test_a_large_budget_does_not_lift_the_repetition_limit(spark):
+    docs = frame(spark, ["w " * 10] * 1000, ["a"] * 900 + ["b"] * 100)
+    got = mixing.mix_sources(docs, mixing.Target(repetition=2.0), budget=100_000).toPandas()
+    assert got.groupby("doc_id").size().max() == 2 and 180 <= (got.source == "b").sum() <= 200
+    small = mixing.mix_sources(docs, mixing.Target(repetition=2.0), budget=2000).toPandas()
+    assert 190 <= len(small) <= 200  # a small budget still counts

@@ -106,3 +106,10 @@ def test_few_or_no_vectors(spark):
     got = sorted(tuple(r) for r in vector_search.nearest(vectors, vectors).collect())
     assert got == [(0, 1, 50, 131072), (50, 1, 0, 131072)]
     assert vector_search.nearest(vectors.where("vec_id < 0"), vectors).count() == 0
+
+
+def test_vectors_without_a_key_take_no_part(spark):
+    large = 9007199254740993
+    rows = spark.createDataFrame([(None, [9.0]), (large, [1.0]), (large + 1, [2.0])], "vec_id long, embedding array<double>")
+    got = vector_search.nearest(rows, rows.where(f"vec_id = {large}")).collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in got] == [(large, large + 1, 256 * 512)]

@@ -75,3 +75,21 @@ def test_repeated_rows_and_null_keys_stay(spark, scratch):
     got = id_files.read_ids(spark, f"{scratch}/ids").orderBy("start").collect()
     assert [(r.key, r.start) for r in got] == [(None, 0), (1, 3), (1, 5), (1, 7)]
     assert byte_bpe.encode(rows, RANKS).agg(F.count("token_ids")).first()[0] == 4
+
+
+def test_large_keys_stay_exact_beside_missing_ones(spark, scratch):
+    large = 9007199254740993
+    rows = spark.createDataFrame([(None, "a b"), (large, "c d"), (large + 1, "e"), (-5, "f")], "doc_id long, text string")
+    id_files.write_ids(rows.coalesce(1), f"{scratch}/ids", LIBRARY)
+    got = id_files.read_ids(spark, f"{scratch}/ids").orderBy("start").collect()
+    assert [r.key for r in got] == [None, -5, large, large + 1]
+    assert [bytes(r.token_ids) for r in id_files.read_document(spark, f"{scratch}/ids", large).collect()] == [bytes(got[2].token_ids)]
+
+
+def test_single_documents_are_read_by_key(spark, documents, scratch):
+    id_files.write_ids(documents, f"{scratch}/ids", LIBRARY)
+    stored = {r.key: bytes(r.token_ids) for r in id_files.read_ids(spark, f"{scratch}/ids").collect()}
+    for key in [*sorted(stored)[:3], max(stored)]:
+        one = id_files.read_document(spark, f"{scratch}/ids", key).collect()
+        assert [(r.key, r.n_tokens, bytes(r.token_ids)) for r in one] == [(key, len(stored[key]) // 4, stored[key])]
+    assert id_files.read_document(spark, f"{scratch}/ids", max(stored) + 1).count() == 0
