@@ -9,14 +9,29 @@ costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.llm import byte_bpe, jobs, language, pii, simhash
-from harvestry.llm.rows import small_batches
+from harvestry.llm.rows import free_name, small_batches
 from harvestry.workspace import run_folder
 
 
+USED = ("doc_id", "text", "lang", "source", "n_chars")
+ASIDE = "other_columns"
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns that no stage uses packed into one, so that none can clash with what a stage adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in USED]
+    return docs.select(*(c for c in docs.columns if c in USED), *([F.struct(*others).alias(ASIDE)] if others else []))
+
+
+def put_back(docs: DataFrame, columns: list[str], *added: Column) -> DataFrame:
+    """The columns that ``set_aside`` was given, in their order, and ``added``."""
+    return docs.select(*(F.col(c) if c in USED else F.col(ASIDE).getField(c).alias(c) for c in columns), *added)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter; ``lang`` becomes the language found.
 
@@ -29,7 +44,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if not model.languages:
         return written
     found = F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred")).otherwise(F.col("lang"))
-    return language.identify(written, model).withColumn("lang", found).select(*docs.columns)
+    return put_back(language.identify(set_aside(written), model).withColumn("lang", found), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,26 +54,38 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     between equal ones, so every group keeps exactly one row.
     """
     small_batches(spark)
-    digest = F.sha2(F.to_json(F.struct(*docs.columns)), 256)
+    digest = F.sha2(F.to_json(F.struct(*(F.col(f"`{c}`") for c in docs.columns))), 256)
     keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", digest.alias("digest")).alias("row"), "text")
     groups = simhash.near_duplicates(keyed, words=4, distance=4, key="row")
     first = groups.where(F.col("row").eqNullSafe(F.col("component_id"))).select("row.digest").distinct()
-    return docs.withColumn("digest", digest).join(first, "digest", "left_semi").dropDuplicates(["digest"]).select(*docs.columns)
+    name = free_name(docs, "digest")
+    return docs.withColumn(name, digest).join(first.withColumnRenamed("digest", name), name, "left_semi") \
+        .dropDuplicates([name]).drop(name)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by its kind; ``n_chars`` follows the new text."""
+    """Replace personal data by its kind; ``n_chars``, if there, follows the new text."""
     small_batches(spark)
-    return pii.redact_personal_data(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    redacted = pii.redact_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+
+
+PLACE = "position"
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat documents of small sources, up to twice, so that the mixture is more even; none is lost.
 
-    Rows come in the mixture's order, by ``position``.
+    Rows come in the mixture's order, by ``position``. If the documents have a
+    column of that name, it stays, and the new one gets an underscore in front.
     """
     small_batches(spark)
-    return jobs.mix_by_tokens(spark, docs, docs.columns).select(*docs.columns, "position").orderBy("position")
+    packed = set_aside(docs)
+    mixed = jobs.mix_by_tokens(spark, packed, packed.columns)
+    place = free_name(docs, PLACE)
+    return put_back(mixed, docs.columns, F.col(PLACE).alias(place)).orderBy(place)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -67,8 +94,9 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     Stored rows are not read in the order of their files, so those of a mixture are put in order again.
     """
     small_batches(spark)
-    if "position" in docs.columns:
-        docs = docs.orderBy("position")
+    places = [c for c in docs.columns if c.lstrip("_") == PLACE]
+    if places:
+        docs = docs.orderBy(max(places, key=len))
     return byte_bpe.encode(docs, jobs.tokenizer("byte_bpe_multi_50k.tiktoken"))
 
 
