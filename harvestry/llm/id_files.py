@@ -15,6 +15,7 @@ packed in key order:
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -48,7 +49,10 @@ class Encoder:
         kind = repr(library.pre_tokenizer)
         if not re.match(r"ByteLevel\(add_prefix_space=False.*use_regex=True\)", kind) or library.normalizer:
             raise ValueError(f"{path}: words can be encoded alone only with plain byte-level splitting, not {kind}")
-        ids = lambda string: array("I", library.encode(string, add_special_tokens=False).ids).tobytes()
+        # Without offsets, which only a batch can leave out; one string gives the library's threads nothing to share.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encode = library.encode_batch_fast
+        ids = lambda string: array("I", encode([string], add_special_tokens=False)[0].ids).tobytes()
         pieces = Kept(ids)
         split = regex.compile(PATTERN).findall
         special = re.compile("|".join(re.escape(t.content) for t in library.get_added_tokens_decoder().values()) or "(?!)").search
