@@ -81,6 +81,7 @@ def stream_reading_weather(spark: SparkSession, readings: str, replies: str, roo
 
 
 def read_matches(spark: SparkSession, root: str) -> DataFrame:
-    """One row per clean reading: the match with the newest reply found for it."""
-    matches = tables.read_table(spark, f"{root}/matches", MATCHES)
+    """One row per clean reading: the match with the newest reply found for it; none before the first batch."""
+    stored = try_read(spark, f"{root}/matches", MATCHES)
+    matches = tables.empty(spark, MATCHES) if stored is None else stored
     return rollups.latest_per_key(matches, ["reading_id"], "fetched_at", ()).select(*schemas.names(READING), *schemas.names(WEATHER))

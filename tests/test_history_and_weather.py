@@ -98,6 +98,10 @@ def test_streamed_weather_equals_the_match_over_whole_tables(spark, small, scrat
     assert sum(v[0] is None for v in wanted.values()) and sum(v[0] is not None for v in wanted.values())
 
 
+def test_no_matches_before_the_first_batch(spark, scratch):
+    assert reading_weather.read_matches(spark, f"{scratch}/none").count() == 0
+
+
 def test_exactly_the_greatest_age_still_counts(spark):
     at = lambda **age: NOON - timedelta(**age)
     fields = spark.createDataFrame([(20, 78, at(hours=3), "OK", 1.0, 2.0, "d")], schemas.WEATHER_FIELDS)
