@@ -40,6 +40,17 @@ SAMPLE_BYTES = 8 * 1024  # of one document's ids, for the dictionary alone
 PACK_BYTES = 4 * 1024 * 1024
 
 
+def byte_characters() -> dict[int, int]:
+    """The character by which byte-level vocabularies write each byte.
+
+    Printable Latin-1 characters stand for themselves, the other bytes in turn
+    for the characters from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+
+
 class Encoder:
     """A tokenizer file's ids of whole texts, packed; words are encoded as they turn up."""
 
@@ -49,7 +60,10 @@ class Encoder:
         if not re.match(r"ByteLevel\(add_prefix_space=False.*use_regex=True\)", kind) or library.normalizer:
             raise ValueError(f"{path}: words can be encoded alone only with plain byte-level splitting, not {kind}")
         ids = lambda string: array("I", library.encode(string, add_special_tokens=False).ids).tobytes()
-        pieces = Kept(ids)
+        # A piece needs no more splitting, so it goes to the library's model as that splitting would hand it over.
+        tokenize, characters = library.model.tokenize, byte_characters()
+        spelt = lambda piece: piece.encode().decode("latin-1").translate(characters)
+        pieces = Kept(lambda piece: array("I", [token.id for token in tokenize(spelt(piece))]).tobytes())
         split = regex.compile(PATTERN).findall
         special = re.compile("|".join(re.escape(t.content) for t in library.get_added_tokens_decoder().values()) or "(?!)").search
         self.encode = Words(lambda w: ids(w) if special(w) else b"".join(map(pieces.__getitem__, split(w))), b"".join)

@@ -93,3 +93,11 @@ def test_single_documents_are_read_by_key(spark, documents, scratch):
         one = id_files.read_document(spark, f"{scratch}/ids", key).collect()
         assert [(r.key, r.n_tokens, bytes(r.token_ids)) for r in one] == [(key, len(stored[key]) // 4, stored[key])]
     assert id_files.read_document(spark, f"{scratch}/ids", max(stored) + 1).count() == 0
+
+
+def test_every_character_is_encoded_as_the_library_does():
+    library, encode = Tokenizer.from_file(LIBRARY), id_files.encoder(LIBRARY).encode
+    alone = [chr(c) for c in range(0x3100) if c not in range(0xD800, 0xE000)]
+    texts = ["".join(alone), " ".join(alone), "don't <|endoftext|> go", "\x00a\x7f\xadb  \U0001F642\U0001F3FD\n", "x" * 5_000]
+    for text in texts:
+        assert encode(text) == packed(library.encode(text, add_special_tokens=False).ids)
