@@ -56,6 +56,28 @@ def test_bronze_noise_bounds_and_times(spark, sf001, scratch):
     assert back.columns == schemas.names(schemas.BRONZE_FROM_SAMPLES) and back.count() == written
 
 
+def test_copies_are_written_without_a_shuffle_of_their_own(spark, sf001, scratch, monkeypatch):
+    plans, write = [], tables.overwrite
+
+    def noting(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(tables, "overwrite", noting)
+    refresh.bronze_ingest(spark, jobs.path(sf001, "crop_samples"), f"{scratch}/bronze", copies=3)
+    copied, shuffled = plans[0].index("Generate explode"), plans[0].index("Exchange")
+    assert copied < shuffled and plans[0].count("Exchange") == 1  # a plan names its last step first
+
+
+def test_partitioned_writes_do_not_sort_all_rows(spark, scratch):
+    rows = spark.range(40).selectExpr("id", "id % 4 AS part")
+    order = []
+    for folder in ("first", "second"):
+        tables.overwrite(rows.coalesce(1), f"{scratch}/{folder}", partition_by=["part"])
+        order.append(spark.read.parquet(f"{scratch}/{folder}").where("part = 1").count())
+    assert order == [10, 10] and spark.conf.get(tables.WRITERS_SETTING) == "0"
+
+
 def test_column_profile_matches_brute_force(spark, odd):
     stored = {name: jobs.load(spark, odd, name) for name in ("crop_samples", "advice_requests")}
     got = {(r.table_name, r.column_name): r for r in profile.column_profile(stored).collect()}
