@@ -88,3 +88,17 @@ def test_status_is_unique_per_key_under_any_partitioning(spark, sf001):
     many = rollups.latest_status(silver.repartition(7, "reading_id"))
     assert one.groupBy("farm_id", "label").count().where("count > 1").count() == 0
     assert one.exceptAll(many).count() == 0
+
+
+def test_status_without_ids_ranks_only_rows_that_may_be_latest(spark, scratch):
+    nan = float("nan")
+    # farm, crop, minute, temperature, humidity
+    made = [("A", "rice", 5, 21.0, 60.0), ("A", "rice", 5, 20.0, 70.0), ("A", "rice", 5, 20.0, 65.0), ("A", "rice", 4, 1.0, 1.0),
+            ("A", None, None, 9.0, 1.0), ("A", None, 1, None, 3.0), ("A", None, 1, nan, 2.0), ("B", "rice", None, None, 4.0)]
+    rows = spark.createDataFrame(made, "farm_id string, label string, minute int, temperature double, humidity double")
+    silver = rows.select(*[F.col(f.name) if f.name in rows.columns else
+                           F.timestamp_seconds(F.col("minute") * 60).alias("timestamp") if f.name == "timestamp" else
+                           F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.SILVER_FROM_SAMPLES.fields])
+    assert rollups.may_be_latest(silver).count() == 4
+    got = {(r.farm_id, r.label): r.humidity for r in rollups.latest_status(silver).collect()}
+    assert got == {("A", "rice"): 65.0, ("A", None): 2.0, ("B", "rice"): 4.0}
