@@ -31,6 +31,7 @@ from harvestry import schemas
 from harvestry.functions.time import utc_date
 from harvestry.operators import clean, rollups
 from harvestry.sources import tables
+from harvestry.workspace import run_folder
 
 COMMITS = "_commits"
 SNAPSHOTS = "snapshots"
@@ -143,6 +144,16 @@ def without_known(rows: DataFrame, known: DataFrame | None, partition: str, key:
     return rows.join(known, same, "left_anti")
 
 
+def append_by(rows: DataFrame, partition: str, path: str) -> None:
+    """Append ``rows`` to a table laid out by ``partition``, with about one file per partition and batch.
+
+    Rows are gathered first: otherwise every task adds a file to every partition,
+    and later batches spend their time opening small files.
+    """
+    with tables.open_partitions(rows.sparkSession):
+        rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
+
+
 def append_once(spark: SparkSession, rows: DataFrame, path: str, key: str, partition: str,
                 schema: T.StructType, reuse: bool = True) -> DataFrame:
     """Append the rows whose ``key`` the table does not hold yet.
@@ -152,12 +163,12 @@ def append_once(spark: SparkSession, rows: DataFrame, path: str, key: str, parti
     keys already stored. With ``reuse`` the appended rows are checkpointed
     and returned, so they stay the same after the write.
     """
-    rows = rows.select(*schemas.names(schema)).distinct()
+    rows = rows.select(*schemas.names(schema))
     values = [r[0] for r in rows.select(partition).distinct().collect()]
-    fresh = without_known(rows, stored_keys(spark, path, schema, partition, values, key), partition, key)
+    fresh = without_known(rows.distinct(), stored_keys(spark, path, schema, partition, values, key), partition, key)
     if reuse:
         fresh = fresh.checkpoint()
-    fresh.write.mode("append").partitionBy(partition).parquet(path)
+    append_by(fresh, partition, path)
     return fresh
 
 
@@ -194,7 +205,7 @@ def _merge_daily_rows(spark: SparkSession, silver: DataFrame, history_path: str,
     if not dates:
         return
     known = stored_keys(spark, history_path, schemas.SILVER, "date", dates, "reading_id")
-    without_known(silver, known, "date", "reading_id").write.mode("append").partitionBy("date").parquet(history_path)
+    append_by(without_known(silver, known, "date", "reading_id"), "date", history_path)
     touched = silver.select(*rollups.DAILY_KEYS).distinct()
     history = tables.read_table(spark, history_path, schemas.SILVER).where(in_values("date", dates))
     stored = try_read(spark, daily_path, schemas.DAILY_STATS)
@@ -206,7 +217,10 @@ def _merge_daily_rows(spark: SparkSession, silver: DataFrame, history_path: str,
         kept_keys = keep.select(*rollups.DAILY_KEYS)
         changed = history.join(kept_keys, _null_safe_keys(history, kept_keys, rollups.DAILY_KEYS), "left_anti")
         part = keep.unionByName(rollups.daily_stats(changed))
-    snapshot = part.checkpoint()
+    # Written once elsewhere, since the new rows come from the partitions they replace.
+    merged = run_folder(spark, "merged_days")
+    part.hint("rebalance", "date").write.parquet(merged)
+    snapshot = tables.read_table(spark, merged, schemas.DAILY_STATS).hint("rebalance", "date")
     (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(daily_path))
 

@@ -52,6 +52,13 @@ def test_a_day_that_loses_a_repeat_and_gains_a_reading_is_merged(spark, scratch)
     assert spark.read.parquet(f"{scratch}/daily/{incremental.MERGED_DAYS}").count() == noted == 2  # nothing new, nothing merged
 
 
+def test_a_batch_adds_one_file_to_each_day(spark, scratch):
+    batch = readings(spark, *((i, i % 5, 24 * (i % 3), 72) for i in range(60))).repartition(6)
+    incremental.merge_daily_batch(spark, batch, scratch)
+    for table in (incremental.HISTORY, incremental.DAILY):
+        assert len(list(Path(scratch, table).glob("date=*/*.parquet"))) == 3, table
+
+
 def test_later_runs_take_in_later_readings(spark, scratch):
     late = readings(spark, (1, 1, 0, 1), (2, 2, 0, 2400))
     late.write.parquet(f"{scratch}/farm_readings.parquet")
