@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -51,40 +53,52 @@ EACH_SIDE = 5
 EQUAL = 1e-9
 
 
-def trend(days: np.ndarray, values: np.ndarray) -> float:
-    """The median change per day over all pairs of days, which no single day can sway."""
-    first, second = np.triu_indices(len(days), 1)
-    return float(np.median((values[second] - values[first]) / (days[second] - days[first])))
+PAIRS_AT_ONCE = 2_000_000  # differences held in memory, unless one series has more
+
+
+def trends(days: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row, the median change per day over all pairs of days, which no single day can sway."""
+    first, second = np.triu_indices(days.shape[1], 1)
+    return np.median((values[:, second] - values[:, first]) / (days[:, second] - days[:, first]), axis=1)
+
 
+def largest_jumps(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, where the median of what follows differs most from that of what went before, and by how much."""
+    places = range(EACH_SIDE, values.shape[1] - EACH_SIDE + 1)
+    jumps = np.stack([np.median(values[:, i:], axis=1) - np.median(values[:, :i], axis=1) for i in places], axis=1)
+    size = np.abs(jumps)
+    first = (size >= size.max(axis=1, keepdims=True) - EQUAL).argmax(axis=1)
+    return first + EACH_SIDE, jumps[np.arange(len(jumps)), first]
 
-def largest_jump(values: np.ndarray) -> tuple[int | None, float | None]:
-    """Where the median of what follows differs most from that of what went before, and by how much."""
-    jumps = [(i, float(np.median(values[i:]) - np.median(values[:i]))) for i in range(EACH_SIDE, len(values) - EACH_SIDE + 1)]
-    if not jumps:
-        return None, None
-    most = max(abs(jump) for _, jump in jumps)
-    return next((i, jump) for i, jump in jumps if abs(jump) >= most - EQUAL)
+
+def describe_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The trend and largest jump of each row's series, worked out together for series of one length."""
+    for batch in batches:
+        for length, alike in batch.groupby(batch["days"].map(len)):
+            most = max(1, PAIRS_AT_ONCE // (length * (length - 1) // 2))
+            for start in range(0, len(alike), most):
+                part = alike.iloc[start:start + most]
+                days, values = np.stack(part["days"].to_list()), np.stack(part["found"].to_list())
+                out = part[[*GROUP, "measure"]].assign(days=length, slope=trends(days, values), jump_day=None, jump=None)
+                if length >= 2 * EACH_SIDE:
+                    at, jump = largest_jumps(values)
+                    out = out.assign(jump_day=days[np.arange(len(days)), at], jump=jump)
+                yield out
 
 
 def soil_trends(daily: DataFrame) -> DataFrame:
     """How each soil measure of a farm and crop changes: its trend per day and its largest lasting jump.
 
     One row per measure with values on at least two dates. A jump needs five
-    values on each side. A group holds one value per day, so it stays small
+    values on each side. A series holds one value per day, so it stays small
     however many readings a farm sends.
     """
     measured = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), without_nan(c).alias("value")) for m, c in SOIL.items()]))
     values = daily.where(F.col("date").isNotNull()).select(*GROUP, F.unix_date("date").alias("day"), measured.alias("of")) \
         .select(*GROUP, "of.measure", "day", "of.value").where(F.col("value").isNotNull())
-
-    def describe(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("day")
-        days, found = group["day"].to_numpy(), group["value"].to_numpy()
-        slope = trend(days, found) if len(days) > 1 else None
-        at, jump = largest_jump(found)
-        return pd.DataFrame([(*key, len(days), slope, None if at is None else int(days[at]), jump)], dtype=object)
-
-    described = values.groupBy(*GROUP, "measure").applyInPandas(
-        describe, "farm_id string, label string, measure string, days bigint, slope double, jump_day int, jump double")
-    return described.where("days > 1").select(*GROUP, "measure", "days", F.round("slope", 9).alias("slope"),
+    in_order = F.array_sort(F.collect_list(F.struct("day", "value")))
+    series = values.groupBy(*GROUP, "measure").agg(in_order.alias("series")).where(F.size("series") > 1)
+    described = series.select(*GROUP, "measure", F.col("series.day").alias("days"), F.col("series.value").alias("found")).mapInPandas(
+        describe_series, "farm_id string, label string, measure string, days bigint, slope double, jump_day int, jump double")
+    return described.select(*GROUP, "measure", "days", F.round("slope", 9).alias("slope"),
                             F.date_from_unix_date("jump_day").alias("jump_date"), F.round("jump", 9).alias("jump"))
