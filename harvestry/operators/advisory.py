@@ -21,7 +21,7 @@ from harvestry.functions.time import DEFAULT_AS_OF, utc_date
 from harvestry.operators.asof import latest_known
 from harvestry.operators.clean import geotag, refine
 from harvestry.operators.rollups import historical_averages
-from harvestry.operators.weather import CELL_KEYS, LAT_CELLS, LON_CELLS, attach_weather, cell, weather_fields
+from harvestry.operators.weather import attach_weather, attach_weather_when
 from harvestry.sources.tables import overwrite
 
 INSTRUCTION = (
@@ -167,13 +167,7 @@ def request_replay(requests: DataFrame, readings: DataFrame, replies: DataFrame)
                          [F.col("timestamp"), -F.col("reading_id")]).where(F.col("fact").isNotNull())
     status = geotag(found.select("request_id", "requested_at", "farm_id", "label", "fact.reading_id", "fact.timestamp",
                                  "fact.temperature", "fact.ph"), ["reading_id"])
-    located = status.withColumn("grid_lat", cell("lat", LAT_CELLS)).withColumn("grid_lon", cell("lon", LON_CELLS))
-    answered = latest_known(located, weather_fields(replies), CELL_KEYS, "requested_at", "fetched_at",
-                            [F.col("fetched_at")])
-    return answered.select(
-        *status.columns, F.coalesce("fact.weather_status", F.lit(W.CONNECTION_ERROR)).alias("weather_status"),
-        F.col("fact.temp").alias("live_temp"), F.col("fact.humidity").alias("live_humidity"),
-        F.col("fact.description").alias("conditions"))
+    return attach_weather_when(status, replies, "requested_at", requests)
 
 
 def requests_once(requests: DataFrame) -> DataFrame:

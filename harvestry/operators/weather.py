@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from harvestry.functions import weather as W
 from harvestry.functions.text import round_half_up, shortest_decimal_text
 from harvestry.functions.time import DEFAULT_AS_OF, instant, utc_date
+from harvestry.operators.asof import latest_known
 
 CELL_KEYS = ["grid_lat", "grid_lon"]
 REQUEST_TEMPLATE = "weather?lat={lat}&lon={lon}&units=metric"
@@ -113,6 +114,35 @@ def attach_weather(status: DataFrame, replies: DataFrame, as_of: datetime = DEFA
     return attach_cell_weather(status, cell_weather_asof(replies, as_of))
 
 
+def attach_weather_when(rows: DataFrame, replies: DataFrame, at: str, times: DataFrame) -> DataFrame:
+    """Rows with the weather that was known at their own location at their own time ``at``.
+
+    ``times`` holds, in a column of the same name, at least one time of every UTC
+    day on which there are rows. For each of those days and every cell, the reply
+    that stood when the day began and the day's own replies form one row, so the
+    rows meet a small table once, however many they are.
+    """
+    fields = weather_fields(replies)
+    reply = F.struct("fetched_at", "weather_status", "temp", "humidity", "description")
+    days = times.select(utc_date(at).alias("_day")).distinct().withColumn(
+        "_start", F.timestamp_seconds(F.unix_date("_day").cast("bigint") * 86_400))
+    begun = latest_known(replies.select(*CELL_KEYS).distinct().crossJoin(days), fields, CELL_KEYS, "_start", "fetched_at",
+                         [F.col("fetched_at")]).select(*CELL_KEYS, "_day", F.col("fact").alias("_begun"))
+    during = fields.groupBy(*CELL_KEYS, utc_date("fetched_at").alias("_day")).agg(
+        F.sort_array(F.collect_list(reply), asc=False).alias("_during"))
+    known = begun.join(during, [*CELL_KEYS, "_day"], "left").withColumnsRenamed({"grid_lat": "_glat", "grid_lon": "_glon"})
+
+    keyed = rows.withColumn("_glat", cell("lat", LAT_CELLS)).withColumn("_glon", cell("lon", LON_CELLS)).withColumn(
+        "_day", utc_date(at))
+    today = F.get(F.filter("_during", lambda r: r["fetched_at"] <= F.col(at)), F.lit(0))
+    found = keyed.join(known, ["_glat", "_glon", "_day"], "left").select(
+        *rows.columns, F.coalesce(today, F.col("_begun")).alias("_reply"))
+    return found.select(
+        *rows.columns, F.coalesce("_reply.weather_status", F.lit(W.CONNECTION_ERROR)).alias("weather_status"),
+        F.col("_reply.temp").alias("live_temp"), F.col("_reply.humidity").alias("live_humidity"),
+        F.col("_reply.description").alias("conditions"))
+
+
 def weather_request(locations: DataFrame, template: str = REQUEST_TEMPLATE) -> DataFrame:
     """The request text for each location; the caller adds base address and key."""
     before, rest = template.split("{lat}", 1)
