@@ -175,6 +175,11 @@ def requests_once(requests: DataFrame) -> DataFrame:
     return requests.distinct()
 
 
+def _same_crop(label: F.Column) -> F.Column:
+    """Whether a request's crop, in ``_label``, is ``label``; without one it is about every crop."""
+    return F.col("_label").isNull() | (F.col("_label") == label)
+
+
 def farm_lookup(requests: DataFrame, status: DataFrame) -> DataFrame:
     """The status rows each request is about.
 
@@ -187,8 +192,7 @@ def farm_lookup(requests: DataFrame, status: DataFrame) -> DataFrame:
         "request_id", "requested_at", F.col("farm_id").alias("_farm"),
         normalize_label("label").alias("_label"))
     status_cols = status.columns
-    same_crop = F.col("_label").isNull() | (F.col("_label") == status["label"])
-    matched = reqs.join(status, (F.col("_farm") == status["farm_id"]) & same_crop)
+    matched = reqs.join(status, (F.col("_farm") == status["farm_id"]) & _same_crop(status["label"]))
     return matched.select("request_id", "requested_at", *status_cols)
 
 
@@ -215,13 +219,18 @@ def request_advisory(requests: DataFrame, status: DataFrame, replies: DataFrame,
     """Advice for every matched request and crop.
 
     Prompts are built per status row, so requests about the same farm and
-    crop share one prompt and one model call. The requests are stored with their
-    prompts before the model is asked, so every row finds the reply to its own.
+    crop share one prompt and one model call. The requests and the prompts they
+    ask for are stored before the model is asked, so every row finds the reply to
+    its own. Prompts meet their replies before they meet the requests: a farm with
+    many requests would otherwise have the long texts sorted once per request.
     """
     workspace.shared_folder(status.sparkSession)
+    received = requests_once(requests).checkpoint()
+    asked = received.select(F.col("farm_id").alias("_farm"), normalize_label("label").alias("_label")).distinct()
     prompts = advisory_prompt(advisory_context(status, replies, as_of), instruction).select("farm_id", "label", "lat", "lon", "prompt")
-    rows = farm_lookup(requests, prompts).drop("requested_at").checkpoint()
-    return with_advice(rows, generate_advice(rows, model, store, partitions)).select(
+    wanted = prompts.join(asked, (F.col("_farm") == F.col("farm_id")) & _same_crop(prompts["label"]), "left_semi").checkpoint()
+    answered = with_advice(wanted, generate_advice(wanted, model, store, partitions))
+    return farm_lookup(received, answered).select(
         "request_id", "farm_id", "label", "lat", "lon", "prompt", "advice", "advice_error")
 
 

@@ -187,3 +187,15 @@ def test_request_matching(spark, entered, label, outcome, matches):
     report = advisory.request_match_report(requests, _status(spark)).collect()
     assert [(r.outcome, r.matches) for r in report] == [(outcome, matches)]
     assert advisory.farm_lookup(requests, _status(spark)).count() == matches
+
+
+def test_requests_share_the_prompt_of_their_farm_and_crop(spark, scratch, monkeypatch):
+    asked, ask = [], advisory.generate_advice
+    monkeypatch.setattr(advisory, "generate_advice", lambda prompts, *rest: asked.append(prompts.count()) or ask(prompts, *rest))
+    requests = spark.createDataFrame(
+        [(i, "FARM_0", label, T0, "sms") for i, label in enumerate((None, "rice", " Rice ", "cotton", "rice", "rice"))]
+        + [(1, "FARM_0", "rice", T0, "sms")], schemas.ADVICE_REQUESTS)
+    out = advisory.request_advisory(requests, _status(spark), _replies(spark), _flaky_model(), f"{scratch}/advice", T0)
+    got = [(r.request_id, r.label, r.advice) for r in out.orderBy("request_id", "label").collect()]
+    assert got == [(0, None, "advice for Crop: N/A"), *[(i, "rice", "advice for Crop: rice") for i in (0, 1, 2, 4, 5)]]
+    assert asked == [2]  # one prompt per farm and crop, however many requests there are
