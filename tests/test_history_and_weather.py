@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,3 +165,20 @@ def test_lost_and_repeated_readings_are_found_without_moving_bronze(spark, small
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange ") == 1  # of the feed alone
     spark.sql("DROP TABLE audited_bronze")
+
+
+def test_farms_of_one_group_keep_their_own_status():
+    class State:  # stands in for the state store
+        exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def passed(*rows):
+        frame = pd.DataFrame(rows, columns=["name", "sent", "taken", "reading"])
+        return {r for found in history.possible_changes((0,), [frame], state) for r in found["reading"]}
+
+    state = State()
+    assert passed(("a", 5, 50, "a1"), ("b", 6, 9, "b1"), ("a", 7, 40, "older"), ("c", 1, history.NEVER, "c1")) == {"a1", "b1", "c1"}
+    assert passed(("b", 8, 10, "b2"), ("a", 8, 45, "older"), ("a", 3, 20, "sent earlier"), ("c", 2, history.NEVER, "still no time"),
+                  ("c", 3, 1, "c2")) == {"b2", "sent earlier", "c2"}
