@@ -147,6 +147,13 @@ def test_the_service_is_asked_once_per_location_and_never_too_often(spark, scrat
         3: ("Connection Error", None), 4: ("API Error", None), 5: ("OK", '{"at": 5.0}')}
 
 
+def test_calls_use_the_whole_limit_on_any_number_of_cores(spark, scratch):
+    places = spark.range(480).select(F.col("id").cast("double").alias("lat"), F.lit(1.5).alias("lon"))
+    weather.ask_weather(places, lambda lat, lon: (200, "{}"), max_per_second=120).write.parquet(f"{scratch}/asked")
+    first, last = spark.read.parquet(f"{scratch}/asked").agg(F.min("asked_at"), F.max("asked_at")).first()
+    assert 3.9 <= (last - first).total_seconds() < 6  # 480 calls at 120 a second
+
+
 def test_lost_and_repeated_readings_are_found_without_moving_bronze(spark, small, scratch):
     feed = jobs.readings(spark, small)
     once, silver, quarantine = clean.dedupe_readings(feed), clean.silver_rows(feed), clean.reading_quarantine(feed)
