@@ -128,13 +128,29 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Colum
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def stored_keys(spark: SparkSession, path: str, schema: T.StructType, partition: str, values: list,
+def touched_partitions(rows: DataFrame, partition: str) -> tuple[list, Column]:
+    """The values of ``partition`` among ``rows``, and a condition for the time span in which the rows were sent."""
+    found = rows.groupBy(partition).agg(
+        F.unix_micros(F.min("sent_at")).alias("first"), F.unix_micros(F.max("sent_at")).alias("last")).collect()
+    first = min((r["first"] for r in found if r["first"] is not None), default=0)
+    last = max((r["last"] for r in found if r["last"] is not None), default=0)
+    span = F.col("sent_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    return [r[partition] for r in found], span | F.col("sent_at").isNull()
+
+
+def stored_keys(spark: SparkSession, path: str, schema: T.StructType, partition: str, values: list, sent: Column,
                 key: str) -> DataFrame | None:
-    """(partition, key) pairs already stored in the given partitions, or None."""
+    """(partition, key) pairs of stored rows that a batch may repeat, or None if there are none.
+
+    A repeat is an exact copy, so it lies in one of the batch's partitions and
+    was sent in its time span. Only a batch that was taken in before, wholly or
+    in part, usually finds any, and the others need no join.
+    """
     stored = try_read(spark, path, schema)
     if stored is None or not values:
         return None
-    return stored.where(in_values(partition, values)).select(partition, key)
+    keys = stored.where(in_values(partition, values) & sent).select(partition, key)
+    return None if keys.isEmpty() else keys
 
 
 def without_known(rows: DataFrame, known: DataFrame | None, partition: str, key: str) -> DataFrame:
@@ -164,8 +180,8 @@ def append_once(spark: SparkSession, rows: DataFrame, path: str, key: str, parti
     and returned, so they stay the same after the write.
     """
     rows = rows.select(*schemas.names(schema))
-    values = [r[0] for r in rows.select(partition).distinct().collect()]
-    fresh = without_known(rows.distinct(), stored_keys(spark, path, schema, partition, values, key), partition, key)
+    values, sent = touched_partitions(rows, partition)
+    fresh = without_known(rows.distinct(), stored_keys(spark, path, schema, partition, values, sent, key), partition, key)
     if reuse:
         fresh = fresh.checkpoint()
     append_by(fresh, partition, path)
@@ -177,7 +193,7 @@ DAILY = "daily_stats"
 
 
 def merge_daily_batch(spark: SparkSession, batch: DataFrame, root: str, history: str = HISTORY,
-                      daily: str = DAILY) -> None:
+                      daily: str = DAILY, repeats: bool = True) -> None:
     """Fold a batch of raw readings into daily stats kept under ``root``.
 
     The batch's new clean readings join the silver history first. Then every
@@ -187,41 +203,32 @@ def merge_daily_batch(spark: SparkSession, batch: DataFrame, root: str, history:
     not touch keep their stored row, and a group missing from the store
     (after an interrupted write) is recomputed. The touched groups come from
     the batch itself, not from what was new, so running a batch again, after
-    a stop at any point, leaves the same table.
+    a stop at any point, leaves the same table. ``repeats`` is as in ``clean_readings``.
     """
     history_path, daily_path = f"{root}/{history}", f"{root}/{daily}"
-    # The batch's rows depend only on its input slice, never on the tables
-    # this batch writes, so keeping them in memory is safe: a lost block is
-    # recomputed from the same input.
-    silver = clean.silver_rows(batch).persist()
-    try:
-        _merge_daily_rows(spark, silver, history_path, daily_path)
-    finally:
-        silver.unpersist()
-
-
-def _merge_daily_rows(spark: SparkSession, silver: DataFrame, history_path: str, daily_path: str) -> None:
-    dates = [r[0] for r in silver.select("date").distinct().collect()]
+    # Read again for each use: its days and groups need few columns, while
+    # keeping whole rows would cost more than reading them.
+    kept = clean.refine(batch)
+    dates, sent = touched_partitions(kept, "date")
     if not dates:
         return
-    known = stored_keys(spark, history_path, schemas.SILVER, "date", dates, "reading_id")
-    append_by(without_known(silver, known, "date", "reading_id"), "date", history_path)
-    touched = silver.select(*rollups.DAILY_KEYS).distinct()
+    known = stored_keys(spark, history_path, schemas.SILVER, "date", dates, sent, "reading_id")
+    append_by(without_known(clean.silver_rows(batch, repeats=repeats), known, "date", "reading_id"), "date", history_path)
+    touched = kept.select(*rollups.DAILY_KEYS).distinct()
     history = tables.read_table(spark, history_path, schemas.SILVER).where(in_values("date", dates))
+    # Readings of one group lie together, so adding them up first leaves far fewer rows to match than the history has.
+    part = rollups.daily_stats(history)
     stored = try_read(spark, daily_path, schemas.DAILY_STATS)
-    if stored is None:
-        part = rollups.daily_stats(history)
-    else:
+    if stored is not None:
         stored_part = stored.where(in_values("date", dates))
         keep = stored_part.join(touched, _null_safe_keys(stored_part, touched, rollups.DAILY_KEYS), "left_anti")
         kept_keys = keep.select(*rollups.DAILY_KEYS)
-        changed = history.join(kept_keys, _null_safe_keys(history, kept_keys, rollups.DAILY_KEYS), "left_anti")
-        part = keep.unionByName(rollups.daily_stats(changed))
-    # Written once elsewhere, since the new rows come from the partitions they replace.
-    merged = run_folder(spark, "merged_days")
-    part.hint("rebalance", "date").write.parquet(merged)
-    snapshot = tables.read_table(spark, merged, schemas.DAILY_STATS).hint("rebalance", "date")
-    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        changed = part.join(kept_keys, _null_safe_keys(part, kept_keys, rollups.DAILY_KEYS), "left_anti")
+        # Written once elsewhere, since the kept rows come from the partitions they replace.
+        merged = run_folder(spark, "merged_days")
+        keep.unionByName(changed).write.parquet(merged)
+        part = tables.read_table(spark, merged, schemas.DAILY_STATS)
+    (part.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(daily_path))
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +52,18 @@ def read_layers(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run steps that don't need each other at the same time, so that one uses the cores another leaves idle.
+
+    All have ended when this returns or raises the first failure.
+    """
+    # Set around all of them, since each step puts the setting back as it found it.
+    with tables.open_partitions(spark), ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in started:
+        step.result()
+
+
 def update_layers(spark: SparkSession, readings: DataFrame, root: str, cutoff: datetime) -> dict[str, int]:
     """Take the readings sent since the last finished run and before ``cutoff`` into every layer.
 
@@ -70,11 +85,15 @@ def update_layers(spark: SparkSession, readings: DataFrame, root: str, cutoff: d
     run = len(finished) + 1
     if not batch.isEmpty():
         feeds.bronze_append_batch(spark, batch, f"{root}/{refresh.BRONZE}", None)
-        incremental.merge_daily_batch(spark, batch, root, refresh.SILVER, refresh.DAILY_STATS)
-        rejected = clean.reading_quarantine(batch).withColumn("date", utc_date("timestamp"))
-        incremental.append_once(spark, rejected, f"{root}/{QUARANTINE}", "reading_id", "date", feeds.QUARANTINE_DATED,
-                                reuse=False)
-        incremental.merge_status_batch(spark, batch, f"{root}/{refresh.CURRENT_STATUS}", run)
+        # Bronze holds each reading once, so the other layers need not look for repeats again.
+        taken = feeds.read_bronze_sent(spark, f"{root}/{refresh.BRONZE}", since, cutoff)
+        rejected = clean.reading_quarantine(taken).withColumn("date", utc_date("timestamp"))
+        together(
+            spark,
+            lambda: incremental.merge_daily_batch(spark, taken, root, refresh.SILVER, refresh.DAILY_STATS, repeats=False),
+            lambda: incremental.append_once(spark, rejected, f"{root}/{QUARANTINE}", "reading_id", "date",
+                                            feeds.QUARANTINE_DATED, reuse=False),
+            lambda: incremental.merge_status_batch(spark, taken, f"{root}/{refresh.CURRENT_STATUS}", run))
     counts = {name: layer.count() for name, layer in read_layers(spark, root).items()}
     done = spark.createDataFrame([(run, cutoff, name, count) for name, count in counts.items()], RUN_SCHEMA)
     done.coalesce(1).write.mode("append").parquet(f"{root}/{RUNS}")

@@ -10,7 +10,7 @@ from harvestry import jobs, schemas
 from harvestry.functions.text import normalize_label, one_decimal_text, round_half_up
 from harvestry.functions.weather import reply_columns, with_parsed_body
 from harvestry.operators import clean, dashboard, rollups
-from harvestry.plans import incremental, refresh
+from harvestry.plans import incremental, layers, refresh
 from harvestry.sources import tables
 from harvestry.streaming import feeds
 
@@ -120,3 +120,23 @@ def test_current_status_takes_one_shuffle(spark, scratch):
     plan = status._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
     assert [r.reading_id for r in status.collect()] == [2]
+
+
+def test_a_batch_sent_after_the_stored_ones_is_not_compared_with_them(spark, scratch):
+    early, late = readings(spark, (1, 1, 0, 1), (2, 1, 1, 2)), readings(spark, (3, 1, 2, 30), (3, 1, 2, 30))
+    incremental.merge_daily_batch(spark, early, scratch)
+    stored = lambda batch: incremental.stored_keys(
+        spark, f"{scratch}/{incremental.HISTORY}", schemas.SILVER, "date",
+        *incremental.touched_partitions(clean.refine(batch), "date"), "reading_id")
+    assert stored(late) is None and sorted(r.reading_id for r in stored(early).collect()) == [1, 2]
+    for batch in (late, early, late):
+        incremental.merge_daily_batch(spark, batch, scratch)
+    assert same(incremental.read_daily(spark, scratch), rollups.daily_stats(clean.silver_rows(early.union(late))))
+
+
+def test_a_stopped_refresh_is_finished_without_repeats(spark, scratch):
+    feed = readings(spark, (1, 1, 0, 1), (1, 1, 0, 1), (2, 2, 0, 2), (3, 1, 3, 30))
+    feeds.bronze_append_batch(spark, feed.where("reading_id = 1"), f"{scratch}/bronze", None)  # as if stopped here
+    incremental.merge_daily_batch(spark, feed.where("reading_id = 1"), scratch, refresh.SILVER, refresh.DAILY_STATS)
+    counts = layers.update_layers(spark, feed, scratch, NOON + timedelta(hours=48))
+    assert counts == {"bronze": 3, "silver": 3, "quarantine": 0, "farm_daily_stats": 2, "farm_current_status": 2}
